@@ -106,18 +106,28 @@ class MergeCounts:
     rows_after: int
 
 
-def merge_counts(target: DataFrame, source: DataFrame, key: str) -> MergeCounts:
+def merge_counts(
+    target: DataFrame,
+    source: DataFrame,
+    key: str,
+    source_rows: int | None = None,
+    target_rows: int | None = None,
+) -> MergeCounts:
     """What merging the reduced ``source`` into ``target`` inserts, replaces and keeps.
 
-    Reads only the key column of the target: one aggregation of target rows
-    per matched key after a (size-checked) broadcast semi-join.
+    Reads only the key column of the target: one aggregation of the target
+    rows whose key is in the source, after a size-checked broadcast of the
+    source keys.  Row counts already known (from a commit log or a write's
+    metrics) can be passed in to skip counting.
     """
     spark = target.sparkSession
-    source_rows = source.count()
+    if source_rows is None:
+        source_rows = source.count()
     skeys = source.where(F.col(key).isNotNull()).select(key)
     hits = target.select(key).join(broadcast_if_small(skeys, source_rows, spark), key, "inner")
     agg = hits.agg(F.count(F.lit(1)).alias("updated"), F.count_distinct(key).alias("matched")).first()
-    target_rows = target.count()
+    if target_rows is None:
+        target_rows = target.count()
     updated = agg["updated"] or 0
     matched = agg["matched"] or 0
     return MergeCounts(
@@ -193,7 +203,7 @@ class IncrementalLoader:
     # -- state -------------------------------------------------------------
     def mark(self):
         head = self.table.latest()
-        if head is None:
+        if head is None or self.cursor is None:
             return None
         if head.cursor == self.cursor:
             return head.mark
@@ -206,14 +216,23 @@ class IncrementalLoader:
         head = self.table.latest()
         return 0 if head is None else head.version + 1
 
+    def _run_metrics(self) -> list:
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if self.cursor is not None:
+            metrics.append(F.max(self.cursor).alias("mark"))
+        return metrics
+
+    def _passing(self, df: DataFrame, mark) -> DataFrame:
+        if self.cursor is None:
+            return df
+        return cursor_filter(df, self.cursor, mark, self.lookback)
+
     # -- runs --------------------------------------------------------------
     def full_refresh(self, df: DataFrame, source: str = "full_refresh") -> RunReport:
         """Replace the table with ``df`` as it is (a new version)."""
         version = self._next_version()
         obs = Observation(f"refresh_{version}")
-        self.table.write_version(
-            df.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(self.cursor).alias("mark")), version
-        )
+        self.table.write_version(df.observe(obs, *self._run_metrics()), version)
         m = obs.get
         rows = int(m.get("rows", 0) or 0)
         self.table.commit(version, source, self.cursor, m.get("mark"), rows)
@@ -231,10 +250,11 @@ class IncrementalLoader:
         read_obs = Observation(f"read_{version}")
         pass_obs = Observation(f"pass_{version}")
         counted = source_df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        passing = cursor_filter(counted, self.cursor, mark, self.lookback).observe(
+        passing = self._passing(counted, mark).observe(
             pass_obs, F.count(F.lit(1)).alias("rows")
         )
-        reduced = reduce_source(passing, self.key, self.tie_break)
+        reduced_obs = Observation(f"reduced_{version}")
+        reduced = reduce_source(passing, self.key, self.tie_break).observe(reduced_obs, F.count(F.lit(1)).alias("rows"))
         reduced.write.mode("overwrite").parquet(staging)
         rows_read = int(read_obs.get.get("rows", 0) or 0)
         rows_past = int(pass_obs.get.get("rows", 0) or 0)
@@ -243,12 +263,12 @@ class IncrementalLoader:
 
         increment = self.spark.read.parquet(staging)
         target = self.table.read(head.version)
-        counts = merge_counts(target, increment, self.key)
+        counts = merge_counts(
+            target, increment, self.key, int(reduced_obs.get.get("rows", 0) or 0), head.rows
+        )
         merged = merge_upsert(target, increment, self.key, counts.source_rows, self.add_new_columns)
         out_obs = Observation(f"merge_{version}")
-        self.table.write_version(
-            merged.observe(out_obs, F.count(F.lit(1)).alias("rows"), F.max(self.cursor).alias("mark")), version
-        )
+        self.table.write_version(merged.observe(out_obs, *self._run_metrics()), version)
         m = out_obs.get
         return PreparedRun(
             version=version,

@@ -138,7 +138,7 @@ def suite_passed(report: DataFrame) -> bool:
 
 def broken_rules(rules: list[Rule]) -> Column:
     """Names of the rules a row breaks, in suite order (empty when none)."""
-    return F.array_compact(F.array(*[F.when(r.violation(), F.lit(r.name)) for r in rules]))
+    return F.array_compact(F.array(*[F.when(r.violation(), F.lit(r.name)) for r in rules])).cast("array<string>")
 
 
 def flag_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
@@ -190,7 +190,9 @@ def gate(df: DataFrame, rules: list[Rule], out_dir: str, max_reject_ratio: float
 
 def read_gate_part(spark, path: str, like: DataFrame, with_rules: bool) -> DataFrame:
     """Read one side of a gate's output (empty with the right schema if absent)."""
-    schema = flag_rows(like, []).schema
+    from pyspark.sql import types as T
+
+    schema = T.StructType(like.schema.fields + [T.StructField("broken_rules", T.ArrayType(T.StringType(), True))])
     df = spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
     return df if with_rules else df.drop("broken_rules")
 

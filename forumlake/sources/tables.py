@@ -23,7 +23,15 @@ from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
+    """True when ``path`` exists, asked of the path's Hadoop file system.
+
+    Sessions without JVM access fall back to resolving the path as Parquet.
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None)
+    if jvm is not None:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath))
     try:
         spark.read.parquet(path).schema
         return True
@@ -84,12 +92,23 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
+        # The log as last read or written by this writer; a new instance reads it afresh.
+        self._commits: list[Commit] | None = None
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/run-{version:06d}"
 
     def commits(self) -> list[Commit]:
         """Committed runs in version order (one row per run, the log is tiny)."""
+        if self._commits is None:
+            self._commits = self._read_log()
+        return list(self._commits)
+
+    def refresh(self) -> None:
+        """Forget the cached log (another writer may have committed)."""
+        self._commits = None
+
+    def _read_log(self) -> list[Commit]:
         if not path_exists(self.spark, self.log_path):
             return []
         rows = (
@@ -128,4 +147,7 @@ class VersionedTable:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         entry = self.spark.createDataFrame([(version, now, source, cursor, mark, rows)], COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return Commit(version, source, cursor, mark, rows)
+        commit = Commit(version, source, cursor, mark, rows)
+        if self._commits is not None:
+            self._commits = sorted([c for c in self._commits if c.version != version] + [commit], key=lambda c: c.version)
+        return commit
