@@ -311,3 +311,196 @@ def silver_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = silver_posts_load(spark, data_dir)
     latest = stage_posts(dedupe_latest_version(spark, data_dir).select(*POST_COLUMNS))
     return drift_report(staged, latest)
+
+
+# --- reference SQL -------------------------------------------------------------
+#
+# With a strict cursor the mark before batch k is the greatest cursor of the
+# starting table and of every earlier batch, and a key ends as the reduced
+# row of the last batch in which it passed.  That closed form states the
+# replayed loads without recursion.
+
+from forumlake.plans.sqlparts import STAGED_CTE, staged_from  # noqa: E402
+
+_STAGED_LIST = ", ".join(STAGED_COLUMNS)
+_TIE_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ["LastActivityDate", "Score", *[c for c in STAGED_COLUMNS if c not in ("LastActivityDate", "Score")]]
+)
+
+
+def _replay_sql(
+    cursor: str | None,
+    initial: str,
+    first_batch: int,
+    last_batch: int | None = None,
+    lookback_days: int = 0,
+    gated: bool = False,
+    extra_cols: str = "",
+) -> str:
+    """SQL of the table after replaying extract batches above ``first_batch``."""
+    cols = _STAGED_LIST + (f", {extra_cols}" if extra_cols else "")
+    init_cols = _STAGED_LIST + (", " + ", ".join(f"NULL AS {c}" for c in extra_cols.split(", ")) if extra_cols else "")
+    return _replay_ctes(cursor, initial, first_batch, last_batch, lookback_days, gated, extra_cols) + f"""
+SELECT {init_cols} FROM init WHERE PostId IS NULL OR PostId NOT IN (SELECT PostId FROM latest)
+UNION ALL SELECT {cols} FROM latest
+UNION ALL SELECT {cols} FROM nullrows
+"""
+
+
+def _replay_ctes(
+    cursor: str | None,
+    initial: str,
+    first_batch: int,
+    last_batch: int | None = None,
+    lookback_days: int = 0,
+    gated: bool = False,
+    extra_cols: str = "",
+) -> str:
+    """The WITH clause of a replay: staged extracts, marks, passing, reduced and latest rows."""
+    gate = (
+        " WHERE Id IS NOT NULL AND CreationDate IS NOT NULL AND CreationDate <= extracted_at"
+        " AND PostTypeId IN (1, 2, 3, 4)"
+        if gated
+        else ""
+    )
+    upper = f" AND batch_id <= {last_batch}" if last_batch is not None else ""
+    if cursor is None:
+        marks = "marks AS (SELECT DISTINCT batch_id, CAST(NULL AS TIMESTAMP) AS mark FROM sv)"
+        passing = "passing AS (SELECT sv.* FROM sv)"
+    else:
+        back = f" - INTERVAL {lookback_days} DAY" if lookback_days else ""
+        marks = f"""bm AS (SELECT batch_id, max({cursor}) AS m FROM sv GROUP BY batch_id),
+marks AS (
+  SELECT b.batch_id,
+         greatest((SELECT max({cursor}) FROM init),
+                  (SELECT max(m) FROM bm p WHERE p.batch_id < b.batch_id)) AS mark
+  FROM bm b
+)"""
+        passing = f"""passing AS (
+  SELECT sv.* FROM sv JOIN marks USING (batch_id)
+  WHERE marks.mark IS NULL OR sv.{cursor} > marks.mark{back}
+)"""
+    cols = _STAGED_LIST + (f", {extra_cols}" if extra_cols else "")
+    return f"""
+WITH sv AS (
+  SELECT * FROM ({staged_from('post_versions', 'batch_id, extracted_at')}{gate.replace('Id IS', 'PostId IS')})
+  WHERE batch_id > {first_batch}{upper}
+),
+init AS ({initial}),
+{marks},
+{passing},
+reduced AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id, PostId ORDER BY {_TIE_ORDER}) AS rn
+    FROM passing WHERE PostId IS NOT NULL
+  ) WHERE rn = 1
+),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY PostId ORDER BY batch_id DESC) AS r2 FROM reduced)
+  WHERE r2 = 1
+),
+nullrows AS (SELECT DISTINCT batch_id, {cols} FROM passing WHERE PostId IS NULL)
+"""
+
+
+_SNAPSHOT = staged_from("posts")
+_FIRST_EXTRACT = f"SELECT * FROM ({staged_from('post_versions', 'batch_id')}) WHERE batch_id = 1"
+
+INCREMENTAL_LOAD_BY_ACTIVITY_SQL = _replay_sql("LastActivityDate", _SNAPSHOT, 0)
+RERUN_SAME_EXTRACT_SQL = INCREMENTAL_LOAD_BY_ACTIVITY_SQL
+SILVER_RESTART_AFTER_STOP_SQL = INCREMENTAL_LOAD_BY_ACTIVITY_SQL
+PARTITIONED_UPSERT_SQL = INCREMENTAL_LOAD_BY_ACTIVITY_SQL
+SNAPSHOT_READ_SQL = _replay_sql("LastActivityDate", _SNAPSHOT, 0, last_batch=6)
+GATED_INCREMENTAL_LOAD_SQL = _replay_sql("LastActivityDate", _SNAPSHOT, 0, gated=True)
+SILVER_POSTS_LOAD_SQL = _replay_sql("CreationDate", f"SELECT {_STAGED_LIST} FROM ({_FIRST_EXTRACT})", 1)
+INCREMENTAL_LOAD_LOOKBACK_SQL = _replay_sql(
+    "CreationDate", f"SELECT {_STAGED_LIST} FROM ({_FIRST_EXTRACT})", 1, lookback_days=60
+)
+MERGE_UPSERT_SQL = _replay_sql(None, _SNAPSHOT, 0, last_batch=1)
+UPSERT_SCHEMA_EVOLUTION_SQL = _replay_sql(None, _SNAPSHOT, 0, last_batch=1, extra_cols="batch_id, extracted_at").replace(
+    "SELECT DISTINCT batch_id, " + _STAGED_LIST + ", batch_id, extracted_at", "SELECT DISTINCT " + _STAGED_LIST + ", batch_id, extracted_at"
+)
+
+_VERSION_TIE = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["batch_id", "LastActivityDate", "Score", *[c for c in ["extracted_at", *POST_COLUMNS] if c not in ("LastActivityDate", "Score")]]
+)
+DEDUPE_LATEST_VERSION_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY {_VERSION_TIE}) AS rn
+  FROM post_versions WHERE Id IS NOT NULL
+) WHERE rn = 1
+"""
+
+_BATCH_TIE = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ["LastActivityDate", "Score", *[c for c in POST_COLUMNS if c not in ("LastActivityDate", "Score")]]
+)
+POST_HISTORY_SCD2_SQL = f"""
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY Id, batch_id ORDER BY {_BATCH_TIE}) AS rn
+    FROM post_versions WHERE Id IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT batch_id, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY Id ORDER BY batch_id) AS valid_to,
+       lead(extracted_at) OVER (PARTITION BY Id ORDER BY batch_id) IS NULL AS is_current,
+       {", ".join(POST_COLUMNS)}
+FROM v
+"""
+
+_SAME = " AND ".join(f"s.{c} IS NOT DISTINCT FROM l.{c}" for c in STAGED_COLUMNS)
+SILVER_DRIFT_REPORT_SQL = f"""
+WITH staged AS ({SILVER_POSTS_LOAD_SQL}),
+latest_raw AS ({DEDUPE_LATEST_VERSION_SQL}),
+l AS ({staged_from('latest_raw')}),
+cmp AS (
+  SELECT l.PostId, max(CASE WHEN {_SAME} THEN 0 ELSE 1 END) AS differs, max(s.LastActivityDate) AS staged_activity
+  FROM l JOIN staged s ON s.PostId = l.PostId GROUP BY l.PostId
+)
+SELECT l.PostId,
+       CASE WHEN cmp.differs IS NULL THEN 'missing' ELSE 'stale' END AS status,
+       l.LastActivityDate AS latest_activity,
+       cmp.staged_activity
+FROM l LEFT JOIN cmp ON l.PostId = cmp.PostId
+WHERE cmp.differs IS NULL OR cmp.differs = 1
+"""
+
+UPSERT_METRICS_SQL = _replay_ctes(None, _SNAPSHOT, 0, last_batch=1) + """,
+src AS (SELECT PostId FROM reduced UNION ALL SELECT PostId FROM nullrows),
+m AS (SELECT count(*) AS matched FROM reduced WHERE PostId IN (SELECT PostId FROM init WHERE PostId IS NOT NULL)),
+u AS (SELECT count(*) AS updated FROM init WHERE PostId IN (SELECT PostId FROM reduced)),
+t AS (SELECT count(*) AS total FROM init),
+n AS (SELECT count(*) AS source_rows FROM src)
+SELECT source_rows, source_rows - matched AS inserted_rows, matched AS matched_keys, updated AS updated_rows,
+       total - updated AS untouched_rows, total - updated + source_rows AS rows_after
+FROM n, m, u, t
+"""
+
+INCREMENTAL_LOAD_AUDIT_SQL = _replay_ctes("LastActivityDate", _SNAPSHOT, 0) + """,
+src AS (
+  SELECT batch_id, count(*) AS n
+  FROM (SELECT batch_id FROM reduced UNION ALL SELECT batch_id FROM nullrows) GROUP BY batch_id
+),
+hits AS (
+  SELECT r.batch_id, r.PostId,
+         CASE WHEN EXISTS (SELECT 1 FROM reduced r0 WHERE r0.PostId = r.PostId AND r0.batch_id < r.batch_id) THEN 1
+              ELSE (SELECT count(*) FROM init i WHERE i.PostId = r.PostId) END AS tgt_rows
+  FROM reduced r
+),
+per AS (
+  SELECT batch_id, count(*) FILTER (WHERE tgt_rows > 0) AS matched, sum(tgt_rows) AS updated
+  FROM hits GROUP BY batch_id
+),
+reads AS (SELECT batch_id, count(*) AS rows_read FROM sv GROUP BY batch_id),
+past AS (SELECT batch_id, count(*) AS n FROM passing GROUP BY batch_id)
+SELECT reads.batch_id, marks.mark AS mark_before, reads.rows_read,
+       coalesce(past.n, 0) AS rows_past_cursor,
+       coalesce(src.n, 0) - coalesce(per.matched, 0) AS inserted_rows,
+       CAST(coalesce(per.updated, 0) AS BIGINT) AS updated_rows,
+       CAST((SELECT count(*) FROM init)
+            + sum(coalesce(src.n, 0) - coalesce(per.updated, 0)) OVER (ORDER BY reads.batch_id) AS BIGINT) AS rows_after,
+       coalesce(past.n, 0) > 0 AS wrote
+FROM reads JOIN marks USING (batch_id)
+LEFT JOIN past USING (batch_id) LEFT JOIN src USING (batch_id) LEFT JOIN per USING (batch_id)
+"""
