@@ -20,6 +20,7 @@ from forumlake.operators.staging import stage_posts
 from forumlake.plans import inputs
 from forumlake.plans.ingest import load_dump
 from forumlake.plans.quality import record_batch_reports, validate_extracts
+from forumlake.plans.sqlparts import staged_from
 from forumlake.runtime import work_dir
 from forumlake.schemas import POST_COLUMNS, POST_FIELDS, STAGED_COLUMNS, USER_COLUMNS, USER_FIELDS
 from forumlake.sources.tables import VersionedTable
@@ -320,7 +321,6 @@ def silver_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # row of the last batch in which it passed.  That closed form states the
 # replayed loads without recursion.
 
-from forumlake.plans.sqlparts import STAGED_CTE, staged_from  # noqa: E402
 
 _STAGED_LIST = ", ".join(STAGED_COLUMNS)
 _TIE_ORDER = ", ".join(
