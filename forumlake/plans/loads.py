@@ -210,7 +210,7 @@ def posts_dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the weekly extracts, apply each monthly posts dump file as a further run."""
     loader, _, _ = _activity_load(spark, data_dir, "silver_dumps")
     dumps = load_dump(inputs.post_dump_lines(spark, data_dir), POST_FIELDS, work_dir(spark, "raw_posts_dumps"))
-    parsed = spark.read.parquet(dumps.table_path)
+    parsed = dumps.records(spark)
     files = [r[0] for r in parsed.select("dump_file").distinct().orderBy("dump_file").collect()]
     for name in files:
         rows = parsed.where(F.col("dump_file") == F.lit(name)).select(*POST_COLUMNS)
@@ -238,8 +238,7 @@ def users_dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the users table up to date from the users dump files, one row per dumped id."""
     root = work_dir(spark, "users_upsert")
     dumps = load_dump(inputs.user_dump_lines(spark, data_dir), USER_FIELDS, f"{root}/raw_user_dumps")
-    records = spark.read.parquet(dumps.table_path)
-    source = reduce_user_records(records)
+    source = reduce_user_records(dumps.records(spark))
     table = VersionedTable(spark, f"{root}/users")
     loader = I.IncrementalLoader(table, key="Id", cursor=None)
     loader.full_refresh(inputs.users(spark, data_dir).select(*USER_COLUMNS), "stored")
