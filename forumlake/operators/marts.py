@@ -16,8 +16,37 @@ from forumlake.operators.ranking import top_ranks
 from forumlake.runtime import broadcast_if_small
 from forumlake.schemas import POST_COLUMNS, USER_COLUMNS
 
-# Relative standard error of the approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.05
+# Relative standard error of the sketches used for large groups (HyperLogLog++).
+APPROX_RSD = 0.02
+# Groups with fewer non-null ids than this are counted exactly.
+EXACT_BELOW = 10_000
+
+
+def estimate_distinct(pairs: DataFrame, group: str, id_col: str, out: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+    """Estimated distinct non-null ``id_col`` per ``group`` value, exact for small groups.
+
+    A HyperLogLog++ sketch is exact in expectation but a small group can lose
+    ids to register collisions (two ids of a two-post tag landing in one
+    register read as one).  So, much like the sketch's own sparse mode:
+
+    * one pass computes per group the non-null id count (an upper bound on
+      the distinct count) and a sketch; sketches merge map-side;
+    * groups with at least ``exact_below`` ids are "large": at most
+      rows / ``exact_below`` of them exist, so their key list has a proven
+      size bound and is broadcast to exclude them;
+    * all other groups are counted exactly with a distinct aggregation that
+      never sees a large group, so no task receives a hot group.
+    """
+    stats = pairs.groupBy(group).agg(
+        F.count(id_col).alias("_ids"), F.approx_count_distinct(id_col, rsd).alias("_estimate")
+    )
+    large = stats.where(F.col("_ids") >= exact_below).select(group)
+    n_large = large.count()
+    small_pairs = pairs.join(broadcast_if_small(large, n_large), group, "left_anti")
+    exact = small_pairs.groupBy(group).agg(F.count_distinct(id_col).alias("_exact"))
+    return stats.join(exact, group, "left").select(
+        group, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias(out)
+    )
 
 
 def explode_tags(staged: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -31,8 +60,8 @@ def explode_tags(staged: DataFrame, extra: list[str] | None = None) -> DataFrame
 def tag_post_counts(staged: DataFrame, exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
     """Distinct non-null PostIds per tag, most popular first, ties by tag.
 
-    ``exact=False`` estimates with HyperLogLog++ sketches, which merge
-    map-side and keep a fixed small buffer per tag.
+    ``exact=False`` estimates large tags with HyperLogLog++ sketches and
+    counts small tags exactly (see :func:`estimate_distinct`).
     """
     pairs = explode_tags(staged)
     if exact:
@@ -40,9 +69,7 @@ def tag_post_counts(staged: DataFrame, exact: bool = True, rsd: float = APPROX_R
             F.count_distinct("PostId").alias("tags_count")
         )
     else:
-        counts = pairs.groupBy("tag_exploded").agg(
-            F.approx_count_distinct("PostId", rsd).alias("tags_count")
-        )
+        counts = estimate_distinct(pairs, "tag_exploded", "PostId", "tags_count", rsd)
     return counts.orderBy(F.desc("tags_count"), F.asc("tag_exploded"))
 
 
@@ -195,10 +222,10 @@ def user_signups_monthly(users: DataFrame) -> DataFrame:
     return monthly.withColumn("cumulative_users", F.sum("signups").over(w).cast("bigint"))
 
 
-def tag_authors_approx(staged: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def tag_authors_approx(staged: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
     """Estimated distinct non-null authors per tag (0 when none)."""
     rows = staged.select("OwnerUserId", F.explode("TagsArray").alias("tag_exploded"))
-    return rows.groupBy("tag_exploded").agg(F.approx_count_distinct("OwnerUserId", rsd).alias("authors"))
+    return estimate_distinct(rows, "tag_exploded", "OwnerUserId", "authors", rsd, exact_below)
 
 
 def user_engagement(posts: DataFrame) -> DataFrame:
