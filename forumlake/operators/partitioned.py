@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from forumlake.operators.incremental import (
     DEFAULT_TIE_BREAK,
+    MergeCounts,
     RunReport,
     cursor_filter,
-    merge_counts,
     merge_upsert,
     month_key,
     reduce_source,
@@ -29,6 +29,8 @@ from forumlake.runtime import broadcast_if_small
 from forumlake.sources.tables import VersionedTable
 
 PARTITION_COLUMN = "creation_month"
+# Stands for a NULL month inside collected sets (collect_set drops NULLs).
+_NULL_MONTH = "__null__"
 
 
 class PartitionedUpsertLoader:
@@ -53,6 +55,10 @@ class PartitionedUpsertLoader:
         self.tie_break = tie_break
         self._schema: T.StructType | None = None
 
+    # Partitioned writes carry a REBALANCE hint on the month: AQE shuffles rows
+    # to their month, merges small month partitions and splits a large one, so
+    # each month gets a few right-sized files instead of one per task.
+
     def _with_month(self, df: DataFrame) -> DataFrame:
         return df.withColumn(PARTITION_COLUMN, month_key(self.month_of))
 
@@ -72,6 +78,7 @@ class PartitionedUpsertLoader:
         self._schema = T.StructType(staged.schema.fields)
         (
             staged.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(self.cursor).alias("mark"))
+            .hint("rebalance", PARTITION_COLUMN)
             .write.mode("overwrite")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.data_path)
@@ -91,35 +98,47 @@ class PartitionedUpsertLoader:
         mark = head.mark
         staging = f"{self.path}/_staging/run-{version:06d}"
 
-        rows_read = source_df.count()
-        passing = cursor_filter(source_df, self.cursor, mark)
-        if passing.isEmpty():
-            return RunReport(source, mark, rows_read, 0, 0, 0, head.rows or 0, False, None)
+        read_obs = Observation(f"pread_{version}")
         pass_obs = Observation(f"ppass_{version}")
-        reduce_source(passing.observe(pass_obs, F.count(F.lit(1)).alias("rows")), self.key, self.tie_break).write.mode(
+        reduced_obs = Observation(f"preduced_{version}")
+        counted = source_df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+        passing = cursor_filter(counted, self.cursor, mark).observe(pass_obs, F.count(F.lit(1)).alias("rows"))
+        reduce_source(passing, self.key, self.tie_break).observe(reduced_obs, F.count(F.lit(1)).alias("rows")).write.mode(
             "overwrite"
         ).parquet(f"{staging}/increment")
+        rows_read = int(read_obs.get.get("rows", 0) or 0)
         rows_past = int(pass_obs.get.get("rows", 0) or 0)
+        if rows_past == 0:
+            return RunReport(source, mark, rows_read, 0, 0, 0, head.rows or 0, False, None)
+        source_rows = int(reduced_obs.get.get("rows", 0) or 0)
         increment = self._with_month(self.spark.read.parquet(f"{staging}/increment"))
 
         target = self.read_partitioned()
-        counts = merge_counts(target.drop(PARTITION_COLUMN), increment.drop(PARTITION_COLUMN), self.key)
-        keys = broadcast_if_small(
-            increment.where(F.col(self.key).isNotNull()).select(self.key), counts.source_rows, self.spark
+        keys = broadcast_if_small(increment.where(F.col(self.key).isNotNull()).select(self.key), source_rows, self.spark)
+        # One pass over the target's key and month columns gives the replaced
+        # rows, the matched keys and the months they live in (one value per
+        # calendar month, so the collected set is small).
+        hits = target.select(self.key, PARTITION_COLUMN).join(keys, self.key, "inner").agg(
+            F.count(F.lit(1)).alias("updated"),
+            F.count_distinct(self.key).alias("matched"),
+            F.collect_set(F.coalesce(F.col(PARTITION_COLUMN), F.lit(_NULL_MONTH))).alias("months"),
+        ).first()
+        updated, matched = int(hits["updated"] or 0), int(hits["matched"] or 0)
+        months = {None if m == _NULL_MONTH else m for m in hits["months"] or []}
+        months |= {r[0] for r in increment.select(PARTITION_COLUMN).distinct().collect()}
+        target_rows = head.rows if head.rows is not None else target.count()
+        counts = MergeCounts(
+            source_rows, source_rows - matched, matched, updated, target_rows - updated, target_rows - updated + source_rows
         )
-        # Months to rewrite: those of the increment and those of the rows it replaces.
-        # One value per calendar month, so the list is small.
-        months = {r[0] for r in increment.select(PARTITION_COLUMN).distinct().collect()}
-        months |= {
-            r[0] for r in target.select(self.key, PARTITION_COLUMN).join(keys, self.key, "left_semi").select(PARTITION_COLUMN).distinct().collect()
-        }
         named = sorted(m for m in months if m is not None)
         in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
         if None in months:
             in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
         affected = target.where(in_touched)
         merged = merge_upsert(affected, increment, self.key, counts.source_rows)
-        merged.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(f"{staging}/months")
+        merged.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
+            f"{staging}/months"
+        )
 
         rewritten = self.spark.read.option("basePath", f"{staging}/months").schema(self._schema).parquet(f"{staging}/months")
         obs = Observation(f"pmerge_{version}")

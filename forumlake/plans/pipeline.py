@@ -15,7 +15,7 @@ from forumlake.plans.ingest import load_dump
 from forumlake.plans.quality import SNAPSHOT_BOUND, validate_posts
 from forumlake.runtime import work_dir
 from forumlake.schemas import POST_FIELDS, USER_FIELDS
-from forumlake.sources.tables import VersionedTable, replace_table
+from forumlake.sources.tables import VersionedTable, replace_table, save_as_table
 
 
 def refresh(
@@ -25,6 +25,7 @@ def refresh(
     warehouse: str,
     as_of: dt.datetime = SNAPSHOT_BOUND,
     run_label: str = "refresh",
+    table_prefix: str = "",
 ) -> DataFrame:
     """Run every stage once and return one summary row per stage.
 
@@ -34,7 +35,9 @@ def refresh(
     3. silver: the raw posts staged and upserted into the staged table
        (creation-date cursor; the first run is a full refresh);
     4. gold: the tag popularity mart and the one-big-table mart rebuilt from
-       the current staged table and the raw users.
+       the current staged table and the raw users, and registered in the
+       catalog (as ``<table_prefix>marts_top_tags`` and
+       ``<table_prefix>marts_posts_users``) at their explicit locations.
     """
     posts_load = load_dump(post_lines, POST_FIELDS, f"{warehouse}/bronze/posts")
     users_load = load_dump(user_lines, USER_FIELDS, f"{warehouse}/bronze/users")
@@ -48,8 +51,12 @@ def refresh(
     run = loader.apply(stage_posts(raw_posts), run_label, once=False)
     staged = loader.table.read()
 
-    top_tags = replace_table(M.tag_post_counts(staged, exact=False), f"{warehouse}/gold/marts_top_tags")
-    wide = replace_table(M.posts_users_wide(staged, raw_users), f"{warehouse}/gold/marts_posts_users")
+    top_tags = save_as_table(
+        M.tag_post_counts(staged, exact=False), f"{table_prefix}marts_top_tags", f"{warehouse}/gold/marts_top_tags"
+    )
+    wide = save_as_table(
+        M.posts_users_wide(staged, raw_users), f"{table_prefix}marts_posts_users", f"{warehouse}/gold/marts_posts_users"
+    )
 
     rows = [
         ("bronze", "raw_posts", raw_posts.count(), posts_load.rejects(spark).count()),
@@ -72,4 +79,5 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.post_dump_lines(spark, data_dir),
         inputs.user_dump_lines(spark, data_dir),
         work_dir(spark, "warehouse"),
+        table_prefix="qa_",
     )

@@ -64,6 +64,13 @@ def save_as_table(df: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name)
 
 
+def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
+    """A table by catalog name when the catalog knows it, else a Parquet path."""
+    if "/" not in name_or_path and spark.catalog.tableExists(name_or_path):
+        return spark.table(name_or_path)
+    return spark.read.parquet(name_or_path)
+
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),

@@ -71,3 +71,9 @@ def test_week_start_is_monday(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 7, 7, 23, 0),), (dt.datetime(2024, 7, 8, 0, 0),)], "t timestamp_ntz")
     got = [r.w for r in df.select(week_start("t").alias("w")).collect()]
     assert got == [dt.datetime(2024, 7, 1), dt.datetime(2024, 7, 8)]
+
+
+def test_dimension_join_is_broadcast(spark):
+    df = spark.range(10).select(F.col("id").alias("PostTypeId"))
+    plan = join_post_types(df, post_type_dimension(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
