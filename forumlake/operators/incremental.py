@@ -168,6 +168,7 @@ class PreparedRun:
     inserted_rows: int
     updated_rows: int
     rows_after: int
+    manifest: dict | None = None
 
 
 class IncrementalLoader:
@@ -239,33 +240,36 @@ class IncrementalLoader:
         return RunReport(source, None, rows, rows, rows, 0, rows, True, version)
 
     def prepare(self, source_df: DataFrame, source: str) -> PreparedRun | None:
-        """Write one run's output without committing it; None when nothing passes."""
+        """Write one run's output without committing it."""
         head = self.table.latest()
         if head is None:
             raise FileNotFoundError("target table missing: run a full refresh first")
         mark = self.mark()
         version = head.version + 1
-        staging = f"{self.table.path}/_staging/run-{version:06d}"
+        increment, rows_read, rows_past, source_rows = self._stage_increment(source_df, version, mark)
+        if rows_past == 0:
+            return PreparedRun(version, source, mark, mark, rows_read, 0, 0, 0, head.rows or 0)
+        return self._merge_and_write(head, version, source, mark, increment, rows_read, rows_past, source_rows)
 
+    def _stage_increment(self, source_df: DataFrame, version: int, mark):
+        """Filter by the cursor, reduce to one row per key and write the result
+        to a staging folder (cutting the lineage); counts come from the write."""
+        staging = f"{self.table.path}/_staging/run-{version:06d}"
         read_obs = Observation(f"read_{version}")
         pass_obs = Observation(f"pass_{version}")
-        counted = source_df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        passing = self._passing(counted, mark).observe(
-            pass_obs, F.count(F.lit(1)).alias("rows")
-        )
         reduced_obs = Observation(f"reduced_{version}")
+        counted = source_df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
+        passing = self._passing(counted, mark).observe(pass_obs, F.count(F.lit(1)).alias("rows"))
         reduced = reduce_source(passing, self.key, self.tie_break).observe(reduced_obs, F.count(F.lit(1)).alias("rows"))
         reduced.write.mode("overwrite").parquet(staging)
         rows_read = int(read_obs.get.get("rows", 0) or 0)
         rows_past = int(pass_obs.get.get("rows", 0) or 0)
-        if rows_past == 0:
-            return PreparedRun(version, source, mark, mark, rows_read, 0, 0, 0, head.rows or 0)
+        source_rows = int(reduced_obs.get.get("rows", 0) or 0)
+        return self.spark.read.parquet(staging), rows_read, rows_past, source_rows
 
-        increment = self.spark.read.parquet(staging)
+    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows) -> PreparedRun:
         target = self.table.read(head.version)
-        counts = merge_counts(
-            target, increment, self.key, int(reduced_obs.get.get("rows", 0) or 0), head.rows
-        )
+        counts = merge_counts(target, increment, self.key, source_rows, head.rows)
         merged = merge_upsert(target, increment, self.key, counts.source_rows, self.add_new_columns)
         out_obs = Observation(f"merge_{version}")
         self.table.write_version(merged.observe(out_obs, *self._run_metrics()), version)
@@ -285,7 +289,7 @@ class IncrementalLoader:
     def commit(self, run: PreparedRun) -> RunReport:
         wrote = run.rows_past_cursor > 0
         if wrote:
-            self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after)
+            self._publish(run)
         return RunReport(
             run.source,
             run.mark_before,
@@ -298,6 +302,9 @@ class IncrementalLoader:
             run.version if wrote else None,
         )
 
+    def _publish(self, run: PreparedRun) -> None:
+        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after)
+
     def apply(self, source_df: DataFrame, source: str, once: bool = True) -> RunReport | None:
         """One run; None when ``once`` and this source was already committed."""
         if once and source in self.applied_sources():

@@ -1,39 +1,36 @@
-"""Incremental upserts into a table partitioned by creation month.
+"""Incremental upserts into a table stored by creation month.
 
 For large tables a run should rewrite only what it touches.  The table is
-stored partitioned by the calendar month of its creation date; a run merges
-only the months that hold a passing source row (or a target row that a
-source row replaces), writes those months to a staging folder, and then
-replaces exactly those partitions with a dynamic partition overwrite.  Files
-of every other month are left as they are.  The run log (marks, row counts)
-is kept as in the versioned store; unlike that store, a run here is not
-atomic across partitions and no history is kept.
+a :class:`~forumlake.sources.tables.PartitionedVersionedTable` partitioned by
+the calendar month of the creation date.  A run reads only the key and date
+columns of the table to find the rows its increment replaces, reads the
+months concerned (those of the increment and of the replaced rows), merges
+them and writes just those months into its own folder; the commit entry
+points every other month at its existing files.  Runs stay atomic, older
+versions stay readable, and the cost of a run follows the months it
+touches, not the size of the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumlake.operators.incremental import (
     DEFAULT_TIE_BREAK,
-    MergeCounts,
+    IncrementalLoader,
+    PreparedRun,
     RunReport,
-    cursor_filter,
     merge_upsert,
     month_key,
-    reduce_source,
 )
 from forumlake.runtime import broadcast_if_small
-from forumlake.sources.tables import VersionedTable
+from forumlake.sources.tables import NULL_PART, PartitionedVersionedTable
 
 PARTITION_COLUMN = "creation_month"
-# Stands for a NULL month inside collected sets (collect_set drops NULLs).
-_NULL_MONTH = "__null__"
 
 
-class PartitionedUpsertLoader:
+class PartitionedUpsertLoader(IncrementalLoader):
     """Cursor-based upserts that rewrite only the touched creation months."""
 
     def __init__(
@@ -45,114 +42,63 @@ class PartitionedUpsertLoader:
         month_of: str = "CreationDate",
         tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK,
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.data_path = f"{self.path}/data"
-        self.log = VersionedTable(spark, self.path)
-        self.key = key
-        self.cursor = cursor
+        super().__init__(PartitionedVersionedTable(spark, path, PARTITION_COLUMN), key, cursor, None, tie_break)
         self.month_of = month_of
-        self.tie_break = tie_break
-        self._schema: T.StructType | None = None
 
-    # Partitioned writes carry a REBALANCE hint on the month: AQE shuffles rows
-    # to their month, merges small month partitions and splits a large one, so
-    # each month gets a few right-sized files instead of one per task.
+    def _month(self):
+        return month_key(self.month_of)
 
-    def _with_month(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(PARTITION_COLUMN, month_key(self.month_of))
-
-    def read(self) -> DataFrame:
-        """The table's rows (without the partition column)."""
-        return self.read_partitioned().drop(PARTITION_COLUMN)
-
-    def read_partitioned(self) -> DataFrame:
-        reader = self.spark.read.option("basePath", self.data_path)
-        if self._schema is not None:
-            reader = reader.schema(self._schema)
-        return reader.parquet(self.data_path)
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.table.read(version)
 
     def full_refresh(self, df: DataFrame, source: str = "full_refresh") -> RunReport:
-        obs = Observation("partitioned_refresh")
-        staged = self._with_month(df)
-        self._schema = T.StructType(staged.schema.fields)
-        (
-            staged.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(self.cursor).alias("mark"))
-            .hint("rebalance", PARTITION_COLUMN)
-            .write.mode("overwrite")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.data_path)
-        )
+        version = self._next_version()
+        obs = Observation(f"partitioned_refresh_{version}")
+        parts = self.table.write_parts(df.observe(obs, *self._run_metrics()), version, self._month())
         m = obs.get
         rows = int(m.get("rows", 0) or 0)
-        self.log.commit(0, source, self.cursor, m.get("mark"), rows)
-        return RunReport(source, None, rows, rows, rows, 0, rows, True, 0)
+        self.table.commit_parts(version, source, self.cursor, m.get("mark"), rows, {p: version for p in parts})
+        return RunReport(source, None, rows, rows, rows, 0, rows, True, version)
 
-    def apply(self, source_df: DataFrame, source: str) -> RunReport:
-        head = self.log.latest()
-        if head is None:
-            return self.full_refresh(source_df, source)
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(self.data_path).schema
-        version = head.version + 1
-        mark = head.mark
-        staging = f"{self.path}/_staging/run-{version:06d}"
-
-        read_obs = Observation(f"pread_{version}")
-        pass_obs = Observation(f"ppass_{version}")
-        reduced_obs = Observation(f"preduced_{version}")
-        counted = source_df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        passing = cursor_filter(counted, self.cursor, mark).observe(pass_obs, F.count(F.lit(1)).alias("rows"))
-        reduce_source(passing, self.key, self.tie_break).observe(reduced_obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "overwrite"
-        ).parquet(f"{staging}/increment")
-        rows_read = int(read_obs.get.get("rows", 0) or 0)
-        rows_past = int(pass_obs.get.get("rows", 0) or 0)
-        if rows_past == 0:
-            return RunReport(source, mark, rows_read, 0, 0, 0, head.rows or 0, False, None)
-        source_rows = int(reduced_obs.get.get("rows", 0) or 0)
-        increment = self._with_month(self.spark.read.parquet(f"{staging}/increment"))
-
-        target = self.read_partitioned()
+    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows) -> PreparedRun:
+        manifest = self.table.manifest(head.version)
         keys = broadcast_if_small(increment.where(F.col(self.key).isNotNull()).select(self.key), source_rows, self.spark)
-        # One pass over the target's key and month columns gives the replaced
-        # rows, the matched keys and the months they live in (one value per
-        # calendar month, so the collected set is small).
-        hits = target.select(self.key, PARTITION_COLUMN).join(keys, self.key, "inner").agg(
-            F.count(F.lit(1)).alias("updated"),
-            F.count_distinct(self.key).alias("matched"),
-            F.collect_set(F.coalesce(F.col(PARTITION_COLUMN), F.lit(_NULL_MONTH))).alias("months"),
-        ).first()
-        updated, matched = int(hits["updated"] or 0), int(hits["matched"] or 0)
-        months = {None if m == _NULL_MONTH else m for m in hits["months"] or []}
-        months |= {r[0] for r in increment.select(PARTITION_COLUMN).distinct().collect()}
-        target_rows = head.rows if head.rows is not None else target.count()
-        counts = MergeCounts(
-            source_rows, source_rows - matched, matched, updated, target_rows - updated, target_rows - updated + source_rows
-        )
-        named = sorted(m for m in months if m is not None)
-        in_touched = F.col(PARTITION_COLUMN).isin(named) if named else F.lit(False)
-        if None in months:
-            in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
-        affected = target.where(in_touched)
-        merged = merge_upsert(affected, increment, self.key, counts.source_rows)
-        merged.hint("rebalance", PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(
-            f"{staging}/months"
-        )
-
-        rewritten = self.spark.read.option("basePath", f"{staging}/months").schema(self._schema).parquet(f"{staging}/months")
-        obs = Observation(f"pmerge_{version}")
-        (
-            rewritten.observe(obs, F.max(self.cursor).alias("mark"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.data_path)
+        # One pass over the table's key and date columns: the replaced rows,
+        # the matched keys, and the months holding them (a small set).
+        target = self.table.read(head.version)
+        hits = (
+            target.select(self.key, F.coalesce(self._month(), F.lit(NULL_PART)).alias("_part"))
+            .join(keys, self.key, "inner")
+            .agg(
+                F.count(F.lit(1)).alias("updated"),
+                F.count_distinct(self.key).alias("matched"),
+                F.collect_set("_part").alias("parts"),
+            )
+            .first()
         )
+        updated, matched = int(hits["updated"] or 0), int(hits["matched"] or 0)
+        touched = set(hits["parts"] or [])
+        touched |= {r[0] for r in increment.select(F.coalesce(self._month(), F.lit(NULL_PART))).distinct().collect()}
+        affected = self.table.read(head.version, parts={None if p == NULL_PART else p for p in touched})
+        merged = merge_upsert(affected, increment, self.key, source_rows)
+        obs = Observation(f"partitioned_merge_{version}")
+        written = self.table.write_parts(merged.observe(obs, F.max(self.cursor).alias("mark")), version, self._month())
+        new_manifest = {p: r for p, r in manifest.items() if p not in touched}
+        new_manifest.update({p: version for p in written})
         new_mark = obs.get.get("mark")
-        mark_after = max([m for m in (mark, new_mark) if m is not None], default=None)
-        rows_after = counts.rows_after
-        self.log.commit(version, source, self.cursor, mark_after, rows_after)
-        return RunReport(
-            source, mark, rows_read, rows_past, counts.inserted_rows, counts.updated_rows, rows_after, True, version
+        rows_after = (head.rows or 0) - updated + source_rows
+        return PreparedRun(
+            version=version,
+            source=source,
+            mark_before=mark,
+            mark_after=max([m for m in (mark, new_mark) if m is not None], default=None),
+            rows_read=rows_read,
+            rows_past_cursor=rows_past,
+            inserted_rows=source_rows - matched,
+            updated_rows=updated,
+            rows_after=rows_after,
+            manifest=new_manifest,
         )
+
+    def _publish(self, run: PreparedRun) -> None:
+        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows_after, run.manifest or {})

@@ -60,11 +60,35 @@ def replay_extracts(
     return reports
 
 
+# Row count from which the staged table is stored by creation month, so a run
+# rewrites only the months it touches instead of the whole table.
+MONTHLY_LAYOUT_ROWS = 50_000_000
+
+
+def monthly_layout(spark: SparkSession, rows: int) -> bool:
+    """Whether a staged table of ``rows`` rows is kept in the month-partitioned layout."""
+    limit = spark.conf.get("forumlake.load.monthlyLayoutRows", None)
+    return rows >= (int(limit) if limit is not None else MONTHLY_LAYOUT_ROWS)
+
+
+def activity_loader(spark: SparkSession, path: str, monthly: bool) -> I.IncrementalLoader:
+    """The LastActivityDate-cursor loader over the staged table at ``path``.
+
+    Small tables are rewritten whole each run (one version folder per run);
+    large ones use the month-partitioned layout, where a run writes only its
+    months.  Both commit atomically through the table's log.
+    """
+    if monthly:
+        return PartitionedUpsertLoader(spark, path, key="PostId", cursor="LastActivityDate")
+    return I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor="LastActivityDate")
+
+
 def _activity_load(spark: SparkSession, data_dir: str, name: str, audit_path: str | None = None):
     """Staged posts as run 0, then every extract with the LastActivityDate cursor."""
-    table = VersionedTable(spark, f"{work_dir(spark, name)}/stg_posts")
-    loader = I.IncrementalLoader(table, key="PostId", cursor="LastActivityDate")
-    loader.full_refresh(inputs.staged_posts(spark, data_dir), "snapshot")
+    snapshot = inputs.staged_posts(spark, data_dir)
+    monthly = monthly_layout(spark, inputs.posts(spark, data_dir).count())
+    loader = activity_loader(spark, f"{work_dir(spark, name)}/stg_posts", monthly)
+    loader.full_refresh(snapshot, "snapshot")
     versions = inputs.post_versions(spark, data_dir)
     reports = replay_extracts(loader, versions, audit_path=audit_path)
     return loader, versions, reports
@@ -120,13 +144,14 @@ def silver_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'silver_restart')}/stg_posts"
     versions = inputs.post_versions(spark, data_dir)
     batches = batch_ids(versions)
-    first = I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor="LastActivityDate")
+    monthly = monthly_layout(spark, inputs.posts(spark, data_dir).count())
+    first = activity_loader(spark, path, monthly)
     first.full_refresh(inputs.staged_posts(spark, data_dir), "snapshot")
     half = len(batches) // 2
     replay_extracts(first, versions, batches[:half])
     if half < len(batches):
         first.prepare(extract_batch(versions, batches[half]), str(batches[half]))  # stopped before its commit
-    resumed = I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor="LastActivityDate")
+    resumed = activity_loader(spark, path, monthly)
     replay_extracts(resumed, versions, batches)
     return resumed.table.read()
 
@@ -192,8 +217,9 @@ def gated_incremental_load(spark: SparkSession, data_dir: str, max_reject_ratio:
     in the history table, and only passing rows reach the cursor and merge.
     """
     root = work_dir(spark, "silver_gated")
-    table = VersionedTable(spark, f"{root}/stg_posts")
-    loader = I.IncrementalLoader(table, key="PostId", cursor="LastActivityDate")
+    monthly = monthly_layout(spark, inputs.posts(spark, data_dir).count())
+    loader = activity_loader(spark, f"{root}/stg_posts", monthly)
+    table = loader.table
     loader.full_refresh(inputs.staged_posts(spark, data_dir), "snapshot")
     versions = inputs.post_versions(spark, data_dir)
     for b in batch_ids(versions):

@@ -158,3 +158,125 @@ class VersionedTable:
         if self._commits is not None:
             self._commits = sorted([c for c in self._commits if c.version != version] + [commit], key=lambda c: c.version)
         return commit
+
+
+MONTH_COMMIT_SCHEMA = T.StructType(
+    COMMIT_SCHEMA.fields
+    + [
+        T.StructField(
+            "manifest",
+            T.ArrayType(T.StructType([T.StructField("part", T.StringType()), T.StructField("run", T.LongType())])),
+        )
+    ]
+)
+
+# Stands for the partition of rows whose partition value is NULL.
+NULL_PART = "__null__"
+
+
+@dataclass(frozen=True)
+class PartCommit(Commit):
+    manifest: tuple[tuple[str, int], ...] = ()
+
+
+class PartitionedVersionedTable(VersionedTable):
+    """A versioned table stored by partition, where a run rewrites only its partitions.
+
+    Run N writes just the partitions it changes, to ``<path>/run-N/part=<value>``.
+    Its commit entry carries a manifest: for every partition of the table,
+    the run whose folder holds its current files.  Readers take the manifest
+    of a committed version and read exactly those folders, so untouched
+    partitions keep their files, every committed version stays readable, a
+    run is atomic (nothing is visible before its commit entry), and reads can
+    be pruned to the partitions they need.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_column: str):
+        super().__init__(spark, path)
+        self.partition_column = partition_column
+        self._schema: T.StructType | None = None
+
+    def _read_log(self) -> list[Commit]:
+        if not path_exists(self.spark, self.log_path):
+            return []
+        rows = (
+            self.spark.read.schema(MONTH_COMMIT_SCHEMA)
+            .parquet(self.log_path)
+            .dropDuplicates(["version"])
+            .orderBy("version")
+            .collect()
+        )
+        return [
+            PartCommit(r.version, r.source, r.cursor, r.mark, r.rows, tuple((m.part, m.run) for m in (r.manifest or [])))
+            for r in rows
+        ]
+
+    def part_path(self, run: int, part: str) -> str:
+        return f"{self.version_path(run)}/{self.partition_column}={part}"
+
+    def manifest(self, version: int | None = None) -> dict[str, int]:
+        commits = self.commits()
+        if not commits:
+            return {}
+        chosen = commits[-1] if version is None else next(c for c in commits if c.version == version)
+        return dict(chosen.manifest)
+
+    def read(self, version: int | None = None, parts: set | None = None) -> DataFrame:
+        """The rows of a committed version, optionally only of the given partitions."""
+        head = self.latest()
+        if head is None:
+            raise FileNotFoundError(f"no committed run in {self.path}")
+        if version is not None and version not in {c.version for c in self.commits()}:
+            raise FileNotFoundError(f"run {version} of {self.path} was never committed")
+        manifest = self.manifest(version)
+        wanted = [
+            self.part_path(run, part)
+            for part, run in sorted(manifest.items())
+            if parts is None or (None if part == NULL_PART else part) in parts
+        ]
+        schema = self._data_schema()
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*wanted)
+
+    def _data_schema(self) -> T.StructType:
+        if self._schema is None:
+            part, run = next(iter(sorted(self.manifest().items())))
+            self._schema = self.spark.read.parquet(self.part_path(run, part)).schema
+        return self._schema
+
+    def write_parts(self, df: DataFrame, version: int, part_value) -> list[str]:
+        """Write ``df`` into run ``version``'s folder, one folder per partition value.
+
+        ``part_value`` is the Column giving each row's partition; the written
+        partitions are returned (NULL as the NULL marker).  A REBALANCE hint
+        lets AQE size the files of each partition.
+        """
+        keyed = df.withColumn(self.partition_column, F.coalesce(part_value, F.lit(NULL_PART)))
+        keyed.hint("rebalance", self.partition_column).write.mode("overwrite").partitionBy(self.partition_column).parquet(
+            self.version_path(version)
+        )
+        self._schema = T.StructType([f for f in keyed.schema.fields if f.name != self.partition_column])
+        return self._written_parts(version)
+
+    def _written_parts(self, version: int) -> list[str]:
+        """Partition folders of a run, listed from the file system (one name per partition)."""
+        prefix = f"{self.partition_column}="
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+    def commit_parts(
+        self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, manifest: dict[str, int]
+    ) -> Commit:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame(
+            [(version, now, source, cursor, mark, rows, [(p, r) for p, r in sorted(manifest.items())])], MONTH_COMMIT_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        commit = PartCommit(version, source, cursor, mark, rows, tuple(sorted(manifest.items())))
+        if self._commits is not None:
+            self._commits = sorted([c for c in self._commits if c.version != version] + [commit], key=lambda c: c.version)
+        return commit

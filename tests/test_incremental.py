@@ -121,7 +121,7 @@ def test_partitioned_run_leaves_other_months_untouched(spark):
 
     def listing():
         out = {}
-        for root, _, files in os.walk(loader.data_path):
+        for root, _, files in os.walk(loader.table.path):
             for f in files:
                 if f.endswith(".parquet"):
                     p = os.path.join(root, f)
@@ -175,3 +175,14 @@ def test_dump_upserts_run_after_the_extracts(spark, data_root):
     stored = inputs.users(spark, data)
     assert users.columns == stored.columns
     assert ids.join(stored.groupBy("Id").count().withColumnRenamed("count", "n"), "Id").where("count > n").count() == 0
+
+
+@pytest.mark.parametrize("name", ["incremental_load_by_activity", "incremental_load_audit", "snapshot_read", "silver_restart_after_stop"])
+def test_loads_in_monthly_layout_match_reference_sql(spark, data_root, name):
+    data = os.path.join(data_root, "sf0.001")
+    spark.conf.set("forumlake.load.monthlyLayoutRows", "0")
+    try:
+        df = getattr(P, name)(spark, data)
+        assert_same(df, data, getattr(P, name.upper() + "_SQL"))
+    finally:
+        spark.conf.unset("forumlake.load.monthlyLayoutRows")
