@@ -39,11 +39,19 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-def broadcast_if_small(df: DataFrame, rows: int, spark: SparkSession | None = None) -> DataFrame:
+# Row limit for broadcasting whole wide rows (such as user records with
+# profile text) rather than keys.
+WIDE_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(
+    df: DataFrame, rows: int, spark: SparkSession | None = None, limit: int | None = None
+) -> DataFrame:
     """Hint a broadcast only when the measured row count is within the limit.
 
-    Above the limit the side is left to a shuffle join (and to AQE, which may
-    still convert it at run time from real sizes).
+    ``limit`` overrides the session's key-side limit for wide rows.  Above
+    the limit the side is left to a shuffle join (and to AQE, which may
+    still convert it at run time from measured sizes).
     """
-    limit = broadcast_rows(spark or df.sparkSession)
-    return F.broadcast(df) if rows <= limit else df
+    cap = broadcast_rows(spark or df.sparkSession) if limit is None else limit
+    return F.broadcast(df) if rows <= cap else df

@@ -77,3 +77,14 @@ def test_dimension_join_is_broadcast(spark):
     df = spark.range(10).select(F.col("id").alias("PostTypeId"))
     plan = join_post_types(df, post_type_dimension(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_broadcast_hint_respects_measured_size(spark):
+    from forumlake.runtime import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(10)
+    left = spark.range(1000)
+    hinted = left.join(broadcast_if_small(small, 10, spark, limit=100), "id")._jdf.queryExecution().optimizedPlan().toString()
+    plain = left.join(broadcast_if_small(big, 1000, spark, limit=100), "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
