@@ -359,3 +359,20 @@ def month_key(c: Column | str) -> Column:
     """Partition value of the creation month: 'yyyy-MM', NULL for a NULL date."""
     col = F.col(c) if isinstance(c, str) else c
     return F.date_format(col, "yyyy-MM")
+
+
+def incremental_upsert(
+    table: VersionedTable,
+    df: DataFrame,
+    unique_key: str,
+    updated_at: str,
+    full_refresh: bool = False,
+    source: str = "load",
+) -> RunReport:
+    """One load of ``df`` into ``table``: a full refresh when the table has no
+    committed run or when asked, else a cursor-filtered merge on ``unique_key``
+    (nothing is written when no row is newer than the table's mark)."""
+    loader = IncrementalLoader(table, key=unique_key, cursor=updated_at)
+    if full_refresh or not table.exists():
+        return loader.full_refresh(df, source)
+    return loader.commit(loader.prepare(df, source))

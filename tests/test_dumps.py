@@ -149,3 +149,38 @@ def test_inferred_read_drops_prefix(spark):
     df = D.read_dump_inferred(spark, folder)
     assert "Id" in df.columns and not any(c.startswith("_") for c in df.columns)
     assert df.where(F.col("Id").isNotNull()).count() >= 5
+
+
+def test_xml_round_trip_of_stored_posts(spark, sf001):
+    from forumlake.schemas import POST_COLUMNS
+
+    posts = spark.read.parquet(os.path.join(sf001, "posts.parquet")).select(*POST_COLUMNS)
+    # Dump timestamps carry milliseconds; keep the stored values at that precision.
+    ms = posts.select(
+        *[
+            F.date_trunc("millisecond", F.col(n)).cast("timestamp_ntz").alias(n) if t == "timestamp_ntz" else F.col(n)
+            for n, t in POST_FIELDS
+        ]
+    )
+    folder = f"{work_dir(spark, 'test_xml')}/posts_dump"
+    D.write_dump_xml(ms, folder, "posts", POST_FIELDS)
+    back = D.read_dump_xml(spark, folder, POST_FIELDS)
+    assert back.where(F.col("reason").isNotNull()).count() == 0
+    assert Counter(map(tuple, back.select(*POST_COLUMNS).collect())) == Counter(map(tuple, ms.collect()))
+
+
+def test_incremental_upsert_one_call(spark):
+    from forumlake.operators.incremental import incremental_upsert
+    from forumlake.sources.tables import VersionedTable
+
+    table = VersionedTable(spark, f"{work_dir(spark, 'test_one_call')}/t")
+    schema = "PostId bigint, CreationDate timestamp_ntz, LastActivityDate timestamp_ntz, Score bigint"
+    t = dt.datetime(2024, 1, 1)
+    first = spark.createDataFrame([(1, t, t, 1), (2, t, t, 1)], schema)
+    incremental_upsert(table, first, "PostId", "CreationDate")
+    later = spark.createDataFrame([(2, t, t, 5), (3, t + dt.timedelta(days=1), t, 1)], schema)
+    report = incremental_upsert(table, later, "PostId", "CreationDate")
+    assert report.rows_past_cursor == 1 and report.inserted_rows == 1
+    assert sorted((r.PostId, r.Score) for r in table.read().collect()) == [(1, 1), (2, 1), (3, 1)]
+    incremental_upsert(table, later, "PostId", "CreationDate", full_refresh=True)
+    assert table.read().count() == 2
