@@ -383,8 +383,8 @@ def _replay_ctes(
 ) -> str:
     """The WITH clause of a replay: staged extracts, marks, passing, reduced and latest rows."""
     gate = (
-        " WHERE Id IS NOT NULL AND CreationDate IS NOT NULL AND CreationDate <= extracted_at"
-        " AND PostTypeId IN (1, 2, 3, 4)"
+        " WHERE PostId IS NOT NULL AND CreationDate IS NOT NULL AND CreationDate <= extracted_at"
+        " AND (PostTypeId IS NULL OR PostTypeId IN (1, 2, 3, 4))"
         if gated
         else ""
     )
@@ -408,7 +408,7 @@ marks AS (
     cols = _STAGED_LIST + (f", {extra_cols}" if extra_cols else "")
     return f"""
 WITH sv AS (
-  SELECT * FROM ({staged_from('post_versions', 'batch_id, extracted_at')}{gate.replace('Id IS', 'PostId IS')})
+  SELECT * FROM ({staged_from('post_versions', 'batch_id, extracted_at')}{gate})
   WHERE batch_id > {first_batch}{upper}
 ),
 init AS ({initial}),

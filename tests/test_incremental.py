@@ -186,3 +186,9 @@ def test_loads_in_monthly_layout_match_reference_sql(spark, data_root, name):
         assert_same(df, data, getattr(P, name.upper() + "_SQL"))
     finally:
         spark.conf.unset("forumlake.load.monthlyLayoutRows")
+
+
+def test_gated_load_keeps_rows_with_null_type(spark, data_root):
+    # The set rule skips NULLs: a post without a type passes the gate.
+    data = os.path.join(data_root, "odd")
+    assert_same(P.gated_incremental_load(spark, data), data, P.GATED_INCREMENTAL_LOAD_SQL)
