@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions import post_type_label, split_tags
+from forumlake.runtime import broadcast_if_small
 from forumlake.schemas import POST_COLUMNS, POST_TYPES, STAGED_COLUMNS
 
 
@@ -33,14 +34,14 @@ def post_type_dimension(spark: SparkSession) -> DataFrame:
 def join_post_types(df: DataFrame, dimension: DataFrame) -> DataFrame:
     """Left join a post type dimension table, keeping the input's column order.
 
-    The dimension is broadcast: a code table is bounded by design (its codes
-    are distinct small integers), so every task gets a copy instead of
-    shuffling the posts.
+    A code table is small, so it is broadcast and every task gets a copy
+    instead of shuffling the posts; its row count is measured first, and a
+    dimension too large to broadcast is joined by shuffle instead.
     """
     dim = dimension.select(
         F.col("PostTypeId").cast("bigint").alias("_type_key"), F.col("PostType")
     )
-    out = df.join(F.broadcast(dim), df["PostTypeId"] == dim["_type_key"], "left")
+    out = df.join(broadcast_if_small(dim, dim.count()), df["PostTypeId"] == dim["_type_key"], "left")
     return out.drop("_type_key")
 
 

@@ -312,8 +312,11 @@ def drift_report(staged: DataFrame, latest: DataFrame) -> DataFrame:
     """Posts whose latest version is missing from, or differs from, the staged table.
 
     ``latest`` has one staged row per PostId.  A staged PostId with several
-    rows is stale when any of them differs (NULL equals NULL).
+    rows is stale when any of them differs (NULL equals NULL).  Identical
+    staged copies are collapsed first (map-side), so a post stored many
+    times is one row per distinct version in the join.
     """
+    staged = staged.where(F.col("PostId").isNotNull()).dropDuplicates()
     same = None
     for c in STAGED_COLUMNS:
         eq = F.col(f"s.{c}").eqNullSafe(F.col(f"l.{c}"))
