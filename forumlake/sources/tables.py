@@ -39,6 +39,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path`` (names only, no data read)."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+    return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Overwrite the Parquet table at ``path`` with ``df`` and return a reader of it.
 
@@ -261,12 +273,7 @@ class PartitionedVersionedTable(VersionedTable):
 
     def _written_parts(self, version: int) -> list[str]:
         """Partition folders of a run, listed from the file system (one name per partition)."""
-        prefix = f"{self.partition_column}="
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.version_path(version))
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-        return [n[len(prefix):] for n in names if n.startswith(prefix)]
+        return partition_values(self.spark, self.version_path(version), self.partition_column)
 
     def commit_parts(
         self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, manifest: dict[str, int]
