@@ -3,8 +3,10 @@
 The versioned store keeps every committed run of a table readable:
 
 * each run writes its complete output to ``<path>/run-NNNNNN``;
-* the run becomes visible only when one row is appended to the commit log
-  ``<path>/_commits`` (a Parquet table), after the data write succeeded.
+* the run becomes visible only when its commit entry, a small JSON file
+  ``<path>/_commits/<version>.json``, is created after the data write
+  succeeded.  Entries are created put-if-absent, so two writers can never
+  both commit the same version.
 
 Readers resolve the current version from the log, so output of a run that
 stopped before its commit is never read, a retried run simply overwrites its
@@ -14,6 +16,7 @@ own uncommitted folder, and any earlier run stays readable by number.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -39,6 +42,52 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def create_text_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small UTF-8 file at ``path`` unless it exists (put-if-absent).
+
+    Returns False when the file was already there; on file systems with
+    atomic create this makes the first writer of a name the only one.
+    """
+    hpath, fs = _fs_path(spark, path)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    hpath, fs = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Names of the files directly under ``path`` ending with ``suffix`` (sorted)."""
+    hpath, fs = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile() and st.getPath().getName().endswith(suffix))
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``path`` (names only, no data read)."""
     if not path_exists(spark, path):
@@ -83,16 +132,12 @@ def read_table(spark: SparkSession, name_or_path: str) -> DataFrame:
     return spark.read.parquet(name_or_path)
 
 
-COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType(), False),
-        T.StructField("committed_at", T.TimestampNTZType(), True),
-        T.StructField("source", T.StringType(), True),
-        T.StructField("cursor", T.StringType(), True),
-        T.StructField("mark", T.TimestampNTZType(), True),
-        T.StructField("rows", T.LongType(), True),
-    ]
-)
+def _iso(value) -> str | None:
+    return value.isoformat() if value is not None else None
+
+
+def _ts(value: str | None) -> dt.datetime | None:
+    return dt.datetime.fromisoformat(value) if value else None
 
 
 @dataclass(frozen=True)
@@ -127,17 +172,18 @@ class VersionedTable:
         """Forget the cached log (another writer may have committed)."""
         self._commits = None
 
+    def _entry_path(self, version: int) -> str:
+        return f"{self.log_path}/{version:010d}.json"
+
+    def _read_entries(self) -> list[dict]:
+        names = list_files(self.spark, self.log_path, ".json")
+        return [json.loads(read_text(self.spark, f"{self.log_path}/{n}")) for n in names]
+
     def _read_log(self) -> list[Commit]:
-        if not path_exists(self.spark, self.log_path):
-            return []
-        rows = (
-            self.spark.read.schema(COMMIT_SCHEMA)
-            .parquet(self.log_path)
-            .dropDuplicates(["version"])
-            .orderBy("version")
-            .collect()
-        )
-        return [Commit(r.version, r.source, r.cursor, r.mark, r.rows) for r in rows]
+        return [
+            Commit(e["version"], e.get("source"), e.get("cursor"), _ts(e.get("mark")), e.get("rows"))
+            for e in sorted(self._read_entries(), key=lambda e: e["version"])
+        ]
 
     def latest(self) -> Commit | None:
         commits = self.commits()
@@ -162,25 +208,22 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(self.version_path(version))
 
     def commit(self, version: int, source: str | None, cursor: str | None, mark, rows: int | None) -> Commit:
-        """Publish a written run by appending its entry to the commit log."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(version, now, source, cursor, mark, rows)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        """Publish a written run by creating its commit entry."""
+        self._create_entry({"version": version, "source": source, "cursor": cursor, "mark": _iso(mark), "rows": rows})
         commit = Commit(version, source, cursor, mark, rows)
-        if self._commits is not None:
-            self._commits = sorted([c for c in self._commits if c.version != version] + [commit], key=lambda c: c.version)
+        self._remember(commit)
         return commit
 
+    def _create_entry(self, entry: dict) -> None:
+        entry["committed_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
+        if not create_text_once(self.spark, self._entry_path(entry["version"]), json.dumps(entry)):
+            existing = json.loads(read_text(self.spark, self._entry_path(entry["version"])))
+            if existing.get("source") != entry.get("source"):
+                raise RuntimeError(f"run {entry['version']} of {self.path} was committed by another writer")
 
-MONTH_COMMIT_SCHEMA = T.StructType(
-    COMMIT_SCHEMA.fields
-    + [
-        T.StructField(
-            "manifest",
-            T.ArrayType(T.StructType([T.StructField("part", T.StringType()), T.StructField("run", T.LongType())])),
-        )
-    ]
-)
+    def _remember(self, commit: Commit) -> None:
+        if self._commits is not None:
+            self._commits = sorted([c for c in self._commits if c.version != commit.version] + [commit], key=lambda c: c.version)
 
 # Stands for the partition of rows whose partition value is NULL.
 NULL_PART = "__null__"
@@ -209,18 +252,16 @@ class PartitionedVersionedTable(VersionedTable):
         self._schema: T.StructType | None = None
 
     def _read_log(self) -> list[Commit]:
-        if not path_exists(self.spark, self.log_path):
-            return []
-        rows = (
-            self.spark.read.schema(MONTH_COMMIT_SCHEMA)
-            .parquet(self.log_path)
-            .dropDuplicates(["version"])
-            .orderBy("version")
-            .collect()
-        )
         return [
-            PartCommit(r.version, r.source, r.cursor, r.mark, r.rows, tuple((m.part, m.run) for m in (r.manifest or [])))
-            for r in rows
+            PartCommit(
+                e["version"],
+                e.get("source"),
+                e.get("cursor"),
+                _ts(e.get("mark")),
+                e.get("rows"),
+                tuple((p, r) for p, r in e.get("manifest", [])),
+            )
+            for e in sorted(self._read_entries(), key=lambda e: e["version"])
         ]
 
     def part_path(self, run: int, part: str) -> str:
@@ -278,12 +319,18 @@ class PartitionedVersionedTable(VersionedTable):
     def commit_parts(
         self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, manifest: dict[str, int]
     ) -> Commit:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame(
-            [(version, now, source, cursor, mark, rows, [(p, r) for p, r in sorted(manifest.items())])], MONTH_COMMIT_SCHEMA
+        """Publish a run with the manifest of partition folders making up the table."""
+        ordered = sorted(manifest.items())
+        self._create_entry(
+            {
+                "version": version,
+                "source": source,
+                "cursor": cursor,
+                "mark": _iso(mark),
+                "rows": rows,
+                "manifest": [[p, r] for p, r in ordered],
+            }
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        commit = PartCommit(version, source, cursor, mark, rows, tuple(sorted(manifest.items())))
-        if self._commits is not None:
-            self._commits = sorted([c for c in self._commits if c.version != version] + [commit], key=lambda c: c.version)
+        commit = PartCommit(version, source, cursor, mark, rows, tuple(ordered))
+        self._remember(commit)
         return commit
