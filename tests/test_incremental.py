@@ -192,3 +192,15 @@ def test_gated_load_keeps_rows_with_null_type(spark, data_root):
     # The set rule skips NULLs: a post without a type passes the gate.
     data = os.path.join(data_root, "odd")
     assert_same(P.gated_incremental_load(spark, data), data, P.GATED_INCREMENTAL_LOAD_SQL)
+
+
+def test_second_writer_cannot_commit_the_same_version(spark):
+    path = f"{work_dir(spark, 'test_commit_race')}/t"
+    a, b = VersionedTable(spark, path), VersionedTable(spark, path)
+    df = spark.createDataFrame([(1, _t(0), 1, "x")], SCHEMA)
+    a.write_version(df, 0)
+    a.commit(0, "writer-a", None, None, 1)
+    a.commit(0, "writer-a", None, None, 1)  # a retried commit of the same run is accepted
+    with pytest.raises(RuntimeError):
+        b.commit(0, "writer-b", None, None, 1)
+    assert [c.source for c in VersionedTable(spark, path).commits()] == ["writer-a"]
