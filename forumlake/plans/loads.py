@@ -351,7 +351,7 @@ def silver_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _STAGED_LIST = ", ".join(STAGED_COLUMNS)
-_TIE_ORDER = ", ".join(
+TIE_BREAK_ORDER_SQL = ", ".join(
     f"{c} DESC NULLS LAST" for c in ["LastActivityDate", "Score", *[c for c in STAGED_COLUMNS if c not in ("LastActivityDate", "Score")]]
 )
 
@@ -419,7 +419,7 @@ init AS ({initial}),
 {passing},
 reduced AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY batch_id, PostId ORDER BY {_TIE_ORDER}) AS rn
+    SELECT *, row_number() OVER (PARTITION BY batch_id, PostId ORDER BY {TIE_BREAK_ORDER_SQL}) AS rn
     FROM passing WHERE PostId IS NOT NULL
   ) WHERE rn = 1
 ),
