@@ -41,8 +41,9 @@ class PartitionedUpsertLoader(IncrementalLoader):
         cursor: str = "LastActivityDate",
         month_of: str = "CreationDate",
         tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK,
+        lookback=None,
     ):
-        super().__init__(PartitionedVersionedTable(spark, path, PARTITION_COLUMN), key, cursor, None, tie_break)
+        super().__init__(PartitionedVersionedTable(spark, path, PARTITION_COLUMN), key, cursor, lookback, tie_break)
         self.month_of = month_of
 
     def _month(self):

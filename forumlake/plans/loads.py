@@ -71,16 +71,23 @@ def monthly_layout(spark: SparkSession, rows: int) -> bool:
     return rows >= (int(limit) if limit is not None else MONTHLY_LAYOUT_ROWS)
 
 
-def activity_loader(spark: SparkSession, path: str, monthly: bool) -> I.IncrementalLoader:
-    """The LastActivityDate-cursor loader over the staged table at ``path``.
+def staged_loader(
+    spark: SparkSession, path: str, monthly: bool, cursor: str = "LastActivityDate", lookback: dt.timedelta | None = None
+) -> I.IncrementalLoader:
+    """A PostId loader with ``cursor`` over the staged table at ``path``.
 
     Small tables are rewritten whole each run (one version folder per run);
     large ones use the month-partitioned layout, where a run writes only its
     months.  Both commit atomically through the table's log.
     """
     if monthly:
-        return PartitionedUpsertLoader(spark, path, key="PostId", cursor="LastActivityDate")
-    return I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor="LastActivityDate")
+        return PartitionedUpsertLoader(spark, path, key="PostId", cursor=cursor, lookback=lookback)
+    return I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor=cursor, lookback=lookback)
+
+
+def activity_loader(spark: SparkSession, path: str, monthly: bool) -> I.IncrementalLoader:
+    """The LastActivityDate-cursor loader over the staged table at ``path``."""
+    return staged_loader(spark, path, monthly)
 
 
 def _activity_load(spark: SparkSession, data_dir: str, name: str, audit_path: str | None = None):
@@ -96,10 +103,11 @@ def _activity_load(spark: SparkSession, data_dir: str, name: str, audit_path: st
 
 def silver_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts upserted on PostId with the creation date as cursor (first run refreshes)."""
-    table = VersionedTable(spark, f"{work_dir(spark, 'silver_posts')}/stg_posts")
-    loader = I.IncrementalLoader(table, key="PostId", cursor="CreationDate")
-    replay_extracts(loader, inputs.post_versions(spark, data_dir))
-    return table.read()
+    versions = inputs.post_versions(spark, data_dir)
+    monthly = monthly_layout(spark, versions.count())
+    loader = staged_loader(spark, f"{work_dir(spark, 'silver_posts')}/stg_posts", monthly, cursor="CreationDate")
+    replay_extracts(loader, versions)
+    return loader.table.read()
 
 
 def incremental_load_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,10 +118,12 @@ def incremental_load_by_activity(spark: SparkSession, data_dir: str) -> DataFram
 
 def incremental_load_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation-date cursor with a 60-day lookback, so late posts still arrive."""
-    table = VersionedTable(spark, f"{work_dir(spark, 'silver_lookback')}/stg_posts")
-    loader = I.IncrementalLoader(table, key="PostId", cursor="CreationDate", lookback=LOOKBACK)
-    replay_extracts(loader, inputs.post_versions(spark, data_dir))
-    return table.read()
+    versions = inputs.post_versions(spark, data_dir)
+    monthly = monthly_layout(spark, versions.count())
+    path = f"{work_dir(spark, 'silver_lookback')}/stg_posts"
+    loader = staged_loader(spark, path, monthly, cursor="CreationDate", lookback=LOOKBACK)
+    replay_extracts(loader, versions)
+    return loader.table.read()
 
 
 def incremental_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

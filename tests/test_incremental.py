@@ -177,7 +177,10 @@ def test_dump_upserts_run_after_the_extracts(spark, data_root):
     assert ids.join(stored.groupBy("Id").count().withColumnRenamed("count", "n"), "Id").where("count > n").count() == 0
 
 
-@pytest.mark.parametrize("name", ["incremental_load_by_activity", "incremental_load_audit", "snapshot_read", "silver_restart_after_stop"])
+@pytest.mark.parametrize(
+    "name",
+    ["incremental_load_by_activity", "incremental_load_audit", "snapshot_read", "silver_restart_after_stop", "silver_posts_load", "incremental_load_lookback"],
+)
 def test_loads_in_monthly_layout_match_reference_sql(spark, data_root, name):
     data = os.path.join(data_root, "sf0.001")
     spark.conf.set("forumlake.load.monthlyLayoutRows", "0")
