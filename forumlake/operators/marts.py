@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from forumlake.functions import month_start, normalize_location, reputation_band
 from forumlake.operators.joins import skew_aware_join
 from forumlake.operators.ranking import top_ranks
-from forumlake.runtime import broadcast_if_small
+from forumlake.runtime import broadcast_if_small, work_dir
 from forumlake.schemas import POST_COLUMNS, USER_COLUMNS
 
 # Relative standard error of the sketches used for large groups (HyperLogLog++).
@@ -37,9 +37,14 @@ def estimate_distinct(pairs: DataFrame, group: str, id_col: str, out: str, rsd:
     * all other groups are counted exactly with a distinct aggregation that
       never sees a large group, so no task receives a hot group.
     """
-    stats = pairs.groupBy(group).agg(
+    spark = pairs.sparkSession
+    path = f"{work_dir(spark, 'distinct_estimate')}/stats"
+    # One row per group: written once, so the pairs are aggregated a single
+    # time for the sketch pass and the large-group list is read back cheaply.
+    pairs.groupBy(group).agg(
         F.count(id_col).alias("_ids"), F.approx_count_distinct(id_col, rsd).alias("_estimate")
-    )
+    ).write.parquet(path)
+    stats = spark.read.parquet(path)
     large = stats.where(F.col("_ids") >= exact_below).select(group)
     n_large = large.count()
     small_pairs = pairs.join(broadcast_if_small(large, n_large), group, "left_anti")
