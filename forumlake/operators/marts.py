@@ -134,7 +134,7 @@ def posts_users_wide(staged: DataFrame, users: DataFrame) -> DataFrame:
     """
     posts = staged.withColumnRenamed("CreationDate", "PostCreationDate")
     user_side = users.select(*USER_COLUMNS).withColumnRenamed("CreationDate", "UserCreationDate")
-    return skew_aware_join(posts, user_side, "OwnerUserId", "Id", "left")
+    return skew_aware_join(posts, user_side, "OwnerUserId", "Id", "left", wide_right=True)
 
 
 def tag_engagement(staged: DataFrame) -> DataFrame:

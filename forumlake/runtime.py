@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # Largest row count of a join side that may be broadcast.  A side is only
 # hinted after its row count has been measured (or is bounded by design).
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Row limit for broadcasting whole wide rows (such as user records with
+# profile text) rather than keys.
+WIDE_BROADCAST_ROWS = 100_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,16 +37,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/forumlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_rows(spark: SparkSession) -> int:
+def broadcast_rows(spark: SparkSession, wide: bool = False) -> int:
+    """Row limit for broadcasts: ``forumlake.broadcast.maxRows`` for key-like
+    rows, ``forumlake.broadcast.maxWideRows`` for whole wide rows."""
+    if wide:
+        value = spark.conf.get("forumlake.broadcast.maxWideRows", None)
+        return int(value) if value else WIDE_BROADCAST_ROWS
     value = spark.conf.get("forumlake.broadcast.maxRows", None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
-# Row limit for broadcasting whole wide rows (such as user records with
-# profile text) rather than keys.
-WIDE_BROADCAST_ROWS = 100_000
-
-
 def broadcast_if_small(
     df: DataFrame, rows: int, spark: SparkSession | None = None, limit: int | None = None
 ) -> DataFrame:

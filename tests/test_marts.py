@@ -110,3 +110,15 @@ def test_estimate_distinct_bounds_on_both_paths(spark, sf001, exact_below):
     floor = 20 if exact_below == 1 else 1
     errors = [abs(est[t] - exact[t]) / exact[t] for t in exact if exact[t] >= floor]
     assert errors and max(errors) <= 0.25
+
+
+@pytest.mark.parametrize("name", ["gold_posts_users_mart", "tags_by_location", "user_demographics"])
+def test_join_marts_with_hot_key_splitting(spark, sf001, name):
+    # Small limits force the split path: NULL owners, broadcast hot authors, shuffled rest.
+    spark.conf.set("forumlake.broadcast.maxRows", "10")
+    spark.conf.set("forumlake.broadcast.maxWideRows", "10")
+    try:
+        assert_same(getattr(P, name)(spark, sf001), sf001, getattr(P, name.upper() + "_SQL"))
+    finally:
+        spark.conf.unset("forumlake.broadcast.maxRows")
+        spark.conf.unset("forumlake.broadcast.maxWideRows")
