@@ -88,3 +88,18 @@ def test_broadcast_hint_respects_measured_size(spark):
     hinted = left.join(broadcast_if_small(small, 10, spark, limit=100), "id")._jdf.queryExecution().optimizedPlan().toString()
     plain = left.join(broadcast_if_small(big, 1000, spark, limit=100), "id")._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
+def test_catalog_table_replace_and_read(spark):
+    from forumlake.runtime import work_dir
+    from forumlake.sources.tables import read_table, save_as_table
+
+    path = f"{work_dir(spark, 'test_catalog')}/marts_top_tags"
+    first = spark.createDataFrame([("sql", 3)], "tag_exploded string, tags_count bigint")
+    save_as_table(first, "test_marts_top_tags", path)
+    second = spark.createDataFrame([("sql", 4), ("c++", 1)], "tag_exploded string, tags_count bigint")
+    save_as_table(second, "test_marts_top_tags", path)
+    assert spark.catalog.tableExists("test_marts_top_tags")
+    assert sorted(map(tuple, read_table(spark, "test_marts_top_tags").collect())) == [("c++", 1), ("sql", 4)]
+    assert read_table(spark, path).count() == 2
+    spark.sql("DROP TABLE test_marts_top_tags")
