@@ -184,3 +184,26 @@ def test_incremental_upsert_one_call(spark):
     assert sorted((r.PostId, r.Score) for r in table.read().collect()) == [(1, 1), (2, 1), (3, 1)]
     incremental_upsert(table, later, "PostId", "CreationDate", full_refresh=True)
     assert table.read().count() == 2
+
+
+def test_file_reader_handles_records_across_lines(spark):
+    folder = work_dir(spark, "test_multiline")
+    os.makedirs(folder)
+    # Made-up dump: one record spread over three lines, one with a bad number.
+    text = "\n".join(
+        [
+            '<?xml version="1.0" encoding="utf-8"?>',
+            "<posts>",
+            '  <row Id="1" PostTypeId="1"',
+            '       CreationDate="2020-01-02T03:04:05.678"',
+            '       Tags="|a|b|" Body="x &amp; y" />',
+            '  <row Id="2" Score="abc" />',
+            "</posts>",
+        ]
+    )
+    with open(os.path.join(folder, "p.xml"), "w", encoding="utf-8") as fh:
+        fh.write(text + "\n")
+    rows = {r.Id: r for r in D.read_dump_xml(spark, folder, POST_FIELDS).collect()}
+    assert rows[1].reason is None and rows[1].Body == "x & y" and rows[1].Tags == "|a|b|"
+    assert rows[1].CreationDate == dt.datetime(2020, 1, 2, 3, 4, 5, 678000)
+    assert (rows[2].reason, rows[2].column_name) == ("bad_value", "Score")
