@@ -32,6 +32,7 @@ FLANK = STARTS - 1
 # by one, so that a passage in a third of all documents fills no single task.
 CROWD = 20_000
 MAX_LOG2_BITS = 28
+DOC_LOG2_BITS = 26  # 8 MB to tell documents with repeats from others
 ROWS = 100_000  # pieces sorted at once
 
 
@@ -219,5 +220,25 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
             out.append((doc_id, len(data), gone, spans, sha256(out_data).hexdigest()))
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    joined = docs.join(find_repeats(documents), "row", "left").select("doc_id", "text", "starts")
-    return map_texts(joined, clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    root = work_dir(documents.sparkSession, "repeats")
+    find_repeats(documents).write.parquet(f"{root}/starts")
+    starts = documents.sparkSession.read.parquet(f"{root}/starts")
+    # Texts without a repeat are whole as they are and need not travel to the join.
+    slot = F.expr(f"shiftrightunsigned(row, {64 - DOC_LOG2_BITS})")
+    sent = documents.sparkSession.sparkContext.broadcast(bit_array(starts.select(slot.alias("slot")), DOC_LOG2_BITS))
+
+    @F.pandas_udf("boolean")
+    def touched(slots: pd.Series) -> pd.Series:
+        return pd.Series(is_set(sent.value, slots.to_numpy(np.int64)))
+
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.where(~touched(slot)).select(
+        "doc_id",
+        F.octet_length(text).cast("long").alias("n_bytes"),
+        F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"),
+        F.sha2(text, 256).alias("kept_sha256"),
+    )
+    joined = docs.where(touched(slot)).join(starts, "row", "left").select("doc_id", "text", "starts")
+    cut = map_texts(joined, clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return whole.unionByName(cut)
