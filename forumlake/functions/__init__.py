@@ -6,6 +6,7 @@ from forumlake.functions.columns import (
     post_type_label,
     reputation_band,
     split_tags,
+    timestamp_literal,
     week_start,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "post_type_label",
     "reputation_band",
     "split_tags",
+    "timestamp_literal",
     "week_start",
 ]

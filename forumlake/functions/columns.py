@@ -6,6 +6,7 @@ the scan; none of them evaluates Python per row.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from itertools import chain
 
@@ -39,6 +40,11 @@ def post_type_label(type_id: Column | str) -> Column:
     return F.try_element_at(mapping, _col(type_id).cast("bigint"))
 
 
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A constant timestamp without time zone, the same in every session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_start(ts: Column | str) -> Column:
     """First day of the calendar month, as a date."""
     return F.trunc(F.to_date(_col(ts)), "month")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions import month_start
+from forumlake.functions import month_start, timestamp_literal
 from forumlake.operators.incremental import reduce_source
 
 # Relative accuracy parameter of the percentile sketches (1/accuracy error).
@@ -23,7 +23,7 @@ PERCENTILE_ACCURACY = 10_000
 def questions(staged: DataFrame) -> DataFrame:
     """One row per question id (its latest stored version), with a creation date."""
     q = staged.where((F.col("PostTypeId") == 1) & F.col("PostId").isNotNull() & F.col("CreationDate").isNotNull())
-    return reduce_source(q, "PostId")
+    return reduce_source(q.drop("Body", "Title"), "PostId")
 
 
 def first_answers(staged: DataFrame) -> DataFrame:
@@ -45,8 +45,10 @@ def answer_times(staged: DataFrame) -> DataFrame:
 
 
 def _hours(later: str, earlier: str):
-    seconds = F.unix_micros(F.col(later).cast("timestamp")) - F.unix_micros(F.col(earlier).cast("timestamp"))
-    return F.when(seconds >= 0, seconds / F.lit(3_600_000_000.0))
+    """Hours between two timestamps without time zone; NULL when ``later`` comes first."""
+    gap = F.col(later) - F.col(earlier)
+    seconds = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60
+    return F.when(F.col(later) >= F.col(earlier), (seconds + F.extract(F.lit("SECOND"), gap)).cast("double") / 3600)
 
 
 def answer_latency(staged: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
@@ -61,7 +63,10 @@ def answer_latency(staged: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> Da
     map-side; a latency is left out when the answer predates the question.
     """
     q = questions(staged).select("PostId", "CreationDate", "AcceptedAnswerId", "TagsArray")
-    joined = q.join(first_answers(staged), "PostId", "left").join(answer_times(staged), "AcceptedAnswerId", "left")
+    q = q.join(first_answers(staged), "PostId", "left")
+    # Most questions have no accepted answer; they would all meet in one task of the join.
+    chosen = q.where(F.col("AcceptedAnswerId").isNotNull()).join(answer_times(staged), "AcceptedAnswerId", "left")
+    joined = chosen.unionByName(q.where(F.col("AcceptedAnswerId").isNull()), allowMissingColumns=True)
     rows = joined.select(
         F.explode("TagsArray").alias("tag_exploded"),
         month_start("CreationDate").alias("month"),
@@ -84,7 +89,7 @@ def unanswered_questions(staged: DataFrame, as_of: dt.datetime, grace: dt.timede
     """Per tag and question month: questions old enough to judge (created at
     least ``grace`` before ``as_of``) and those with no answer and no accepted
     answer."""
-    q = questions(staged).where(F.col("CreationDate") <= F.lit(as_of - grace).cast("timestamp_ntz"))
+    q = questions(staged).where(F.col("CreationDate") <= timestamp_literal(as_of - grace))
     answered = first_answers(staged).select("PostId", F.lit(True).alias("has_answer"))
     flagged = q.join(answered, "PostId", "left").select(
         F.explode("TagsArray").alias("tag_exploded"),

@@ -3,10 +3,11 @@
 The merge is expressed with plain DataFrame operators (no table format is
 needed): target rows whose key appears in the source are dropped with an
 anti-join and the source rows are appended with a union.  Each run of a
-load writes a complete new version of the table and commits it through the
-table's log (:class:`~forumlake.sources.tables.VersionedTable`), so a run is
-atomic, a stopped run leaves no trace, and a rerun resumes after the last
-committed run.
+load writes its reduced increment only and commits it through the table's
+log (:class:`~forumlake.sources.tables.VersionedTable`), which merges on
+read; so a run's cost in writes follows its increment, a run is atomic, a
+stopped run leaves no trace, and a rerun resumes after the last committed
+run.  A full refresh with the table's own rows folds the increments in.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from forumlake.functions import timestamp_literal
 from forumlake.runtime import broadcast_if_small
 from forumlake.sources.tables import VersionedTable
 
@@ -37,7 +39,7 @@ def cursor_filter(df: DataFrame, cursor: str, mark, lookback: dt.timedelta | Non
     if mark is None:
         return df
     bound = mark - lookback if lookback else mark
-    return df.where(F.col(cursor) > F.lit(bound).cast(df.schema[cursor].dataType))
+    return df.where(F.col(cursor) > (timestamp_literal(bound) if isinstance(bound, dt.datetime) else F.lit(bound)))
 
 
 def reduce_source(df: DataFrame, key: str, tie_break: tuple[str, ...] = DEFAULT_TIE_BREAK) -> DataFrame:
@@ -47,18 +49,24 @@ def reduce_source(df: DataFrame, key: str, tie_break: tuple[str, ...] = DEFAULT_
     every other column in output order, NULL lowest.  This is one ``max``
     over a struct whose field order encodes that ordering, which Spark
     combines map-side before the shuffle.  Rows with a NULL key are kept,
-    with exact repeats removed.
+    with exact repeats removed: they are grouped by their whole content.
     """
     cols = df.columns
     order = [c for c in tie_break if c in cols] + [c for c in cols if c not in tie_break]
-    best = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(*order)).alias("_best"))
-        .select(*[F.col(f"_best.{c}").alias(c) for c in cols])
-    )
-    nulls = df.where(F.col(key).isNull()).dropDuplicates()
-    return best.unionByName(nulls)
+    content = F.when(F.col(key).isNull(), F.struct(*cols)).alias("_content")
+    best = df.groupBy(F.col(key).alias("_key"), content).agg(F.max(F.struct(*order)).alias("_best"))
+    return best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+
+
+def align_columns(target: DataFrame, source: DataFrame, add_new_columns: bool = False) -> DataFrame:
+    """``source`` with the target's columns and types, new columns last if they are allowed."""
+    extra = [c for c in source.columns if c not in target.columns]
+    if extra and not add_new_columns:
+        raise ValueError(f"source has columns the target lacks: {extra}")
+    missing = [c for c in target.columns if c not in source.columns]
+    if missing:
+        raise ValueError(f"source lacks target columns: {missing}")
+    return source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns], *extra)
 
 
 def merge_upsert(
@@ -79,21 +87,12 @@ def merge_upsert(
     source may carry columns the target lacks: they are appended and older
     rows get NULL.  Shared columns keep the target's types.
     """
-    extra = [c for c in source.columns if c not in target.columns]
-    if extra and not add_new_columns:
-        raise ValueError(f"source has columns the target lacks: {extra}")
-    missing = [c for c in target.columns if c not in source.columns]
-    if missing:
-        raise ValueError(f"source lacks target columns: {missing}")
-    tschema = target.schema
-    aligned = source.select(
-        *[F.col(c).cast(tschema[c].dataType).alias(c) for c in target.columns], *extra
-    )
+    aligned = align_columns(target, source, add_new_columns)
     keys = aligned.where(F.col(key).isNotNull()).select(key)
     if source_rows is not None:
         keys = broadcast_if_small(keys, source_rows, target.sparkSession)
     kept = target.join(keys, key, "left_anti")
-    return kept.unionByName(aligned, allowMissingColumns=bool(extra))
+    return kept.unionByName(aligned, allowMissingColumns=add_new_columns)
 
 
 @dataclass(frozen=True)
@@ -176,8 +175,8 @@ class IncrementalLoader:
 
     Each :meth:`apply` is one run: the high-water mark of ``cursor`` is taken
     from the table, source rows strictly after it (minus ``lookback``) are
-    reduced to one row per key and merged; the merged table is written as a
-    new version and committed.  When no row passes, nothing is written.
+    reduced to one row per key, written as an increment and committed.  When
+    no row passes, nothing is committed.
 
     Runs are labelled by their source (an extract's batch id, a dump file
     name).  With ``once=True`` a source already committed is skipped, which
@@ -246,44 +245,52 @@ class IncrementalLoader:
             raise FileNotFoundError("target table missing: run a full refresh first")
         mark = self.mark()
         version = head.version + 1
-        increment, rows_read, rows_past, source_rows = self._stage_increment(source_df, version, mark)
+        increment, rows_read, rows_past, source_rows, newest = self._stage_increment(source_df, version, mark)
         if rows_past == 0:
             return PreparedRun(version, source, mark, mark, rows_read, 0, 0, 0, head.rows or 0)
-        return self._merge_and_write(head, version, source, mark, increment, rows_read, rows_past, source_rows)
+        return self._merge_and_write(head, version, source, mark, increment, rows_read, rows_past, source_rows, newest)
 
     def _stage_increment(self, source_df: DataFrame, version: int, mark):
         """Filter by the cursor, reduce to one row per key and write the result
-        to a staging folder (cutting the lineage); counts come from the write."""
-        staging = f"{self.table.path}/_staging/run-{version:06d}"
-        read_obs = Observation(f"read_{version}")
+        as this run's increment; counts and the newest cursor come from the write."""
+        staging = self._increment_path(version)
+        source_df = align_columns(self.table.empty(), source_df, self.add_new_columns)
         pass_obs = Observation(f"pass_{version}")
         reduced_obs = Observation(f"reduced_{version}")
-        counted = source_df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        passing = self._passing(counted, mark).observe(pass_obs, F.count(F.lit(1)).alias("rows"))
-        reduced = reduce_source(passing, self.key, self.tie_break).observe(reduced_obs, F.count(F.lit(1)).alias("rows"))
+        # Counted apart, so that the cursor filter reaches the scan.
+        rows_read = source_df.count()
+        passing = self._passing(source_df, mark).observe(pass_obs, F.count(F.lit(1)).alias("rows"))
+        reduced = reduce_source(passing, self.key, self.tie_break).observe(reduced_obs, *self._run_metrics())
         reduced.write.mode("overwrite").parquet(staging)
-        rows_read = int(read_obs.get.get("rows", 0) or 0)
         rows_past = int(pass_obs.get.get("rows", 0) or 0)
         source_rows = int(reduced_obs.get.get("rows", 0) or 0)
-        return self.spark.read.parquet(staging), rows_read, rows_past, source_rows
-
-    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows) -> PreparedRun:
-        target = self.table.read(head.version)
-        counts = merge_counts(target, increment, self.key, source_rows, head.rows)
-        merged = merge_upsert(target, increment, self.key, counts.source_rows, self.add_new_columns)
-        out_obs = Observation(f"merge_{version}")
-        self.table.write_version(merged.observe(out_obs, *self._run_metrics()), version)
-        m = out_obs.get
+        return self.spark.read.parquet(staging), rows_read, rows_past, source_rows, reduced_obs.get.get("mark")
+
+    def _increment_path(self, version: int) -> str:
+        return self.table.own_path(version)
+
+    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows, newest) -> PreparedRun:
+        """Count what the written increment replaces; the rest of the table is only read by key and cursor."""
+        keys = increment.where(F.col(self.key).isNotNull()).select(self.key, F.lit(True).alias("_replaced"))
+        columns = [self.key] if self.cursor in (None, self.key) else [self.key, self.cursor]
+        seen = self.table.read(head.version, columns).join(broadcast_if_small(keys, source_rows, self.spark), self.key, "left")
+        kept_mark = F.max(F.when(F.col("_replaced").isNull(), F.col(self.cursor))) if self.cursor else F.lit(None)
+        counts = seen.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("_replaced").alias("updated"),
+            F.count_distinct(F.when(F.col("_replaced"), F.col(self.key))).alias("matched"),
+            kept_mark.alias("mark"),
+        ).first()
         return PreparedRun(
             version=version,
             source=source,
             mark_before=mark,
-            mark_after=m.get("mark"),
+            mark_after=max([m for m in (counts["mark"], newest) if m is not None], default=None),
             rows_read=rows_read,
             rows_past_cursor=rows_past,
-            inserted_rows=counts.inserted_rows,
-            updated_rows=counts.updated_rows,
-            rows_after=int(m.get("rows", 0) or 0),
+            inserted_rows=source_rows - counts["matched"],
+            updated_rows=counts["updated"],
+            rows_after=counts["rows"] - counts["updated"] + source_rows,
         )
 
     def commit(self, run: PreparedRun) -> RunReport:
@@ -303,7 +310,7 @@ class IncrementalLoader:
         )
 
     def _publish(self, run: PreparedRun) -> None:
-        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after)
+        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after, self.key)
 
     def apply(self, source_df: DataFrame, source: str, once: bool = True) -> RunReport | None:
         """One run; None when ``once`` and this source was already committed."""

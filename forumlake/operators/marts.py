@@ -13,45 +13,21 @@ from pyspark.sql import functions as F
 from forumlake.functions import month_start, normalize_location, reputation_band
 from forumlake.operators.joins import skew_aware_join
 from forumlake.operators.ranking import top_ranks
-from forumlake.runtime import broadcast_if_small, work_dir
+from forumlake.runtime import broadcast_if_small
 from forumlake.schemas import POST_COLUMNS, USER_COLUMNS
 
-# Relative standard error of the sketches used for large groups (HyperLogLog++).
-APPROX_RSD = 0.02
-# Groups with fewer non-null ids than this are counted exactly.
-EXACT_BELOW = 10_000
+# Base-2 logarithm of the registers of a distinct-count sketch; 12 gives a
+# relative standard error of 1.6%, and small groups are counted exactly.
+SKETCH_LOG2 = 12
 
 
-def estimate_distinct(pairs: DataFrame, group: str, id_col: str, out: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct non-null ``id_col`` per ``group`` value, exact for small groups.
+def estimate_distinct(pairs: DataFrame, group: str, id_col: str, out: str, log2_registers: int = SKETCH_LOG2) -> DataFrame:
+    """Estimated distinct non-null ``id_col`` per ``group`` value; 0 for a group without any.
 
-    A HyperLogLog++ sketch is exact in expectation but a small group can lose
-    ids to register collisions (two ids of a two-post tag landing in one
-    register read as one).  So, much like the sketch's own sparse mode:
-
-    * one pass computes per group the non-null id count (an upper bound on
-      the distinct count) and a sketch; sketches merge map-side;
-    * groups with at least ``exact_below`` ids are "large": at most
-      rows / ``exact_below`` of them exist, so their key list has a proven
-      size bound and is broadcast to exclude them;
-    * all other groups are counted exactly with a distinct aggregation that
-      never sees a large group, so no task receives a hot group.
+    Sketches merge map-side, so a hot group is one row per task.
     """
-    spark = pairs.sparkSession
-    path = f"{work_dir(spark, 'distinct_estimate')}/stats"
-    # One row per group: written once, so the pairs are aggregated a single
-    # time for the sketch pass and the large-group list is read back cheaply.
-    pairs.groupBy(group).agg(
-        F.count(id_col).alias("_ids"), F.approx_count_distinct(id_col, rsd).alias("_estimate")
-    ).write.parquet(path)
-    stats = spark.read.parquet(path)
-    large = stats.where(F.col("_ids") >= exact_below).select(group)
-    n_large = large.count()
-    small_pairs = pairs.join(broadcast_if_small(large, n_large), group, "left_anti")
-    exact = small_pairs.groupBy(group).agg(F.count_distinct(id_col).alias("_exact"))
-    return stats.join(exact, group, "left").select(
-        group, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias(out)
-    )
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(id_col, log2_registers))
+    return pairs.groupBy(group).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(out))
 
 
 def explode_tags(staged: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -62,11 +38,10 @@ def explode_tags(staged: DataFrame, extra: list[str] | None = None) -> DataFrame
     return staged.select("PostId", *(extra or []), F.explode("TagsArray").alias("tag_exploded"))
 
 
-def tag_post_counts(staged: DataFrame, exact: bool = True, rsd: float = APPROX_RSD) -> DataFrame:
+def tag_post_counts(staged: DataFrame, exact: bool = True) -> DataFrame:
     """Distinct non-null PostIds per tag, most popular first, ties by tag.
 
-    ``exact=False`` estimates large tags with HyperLogLog++ sketches and
-    counts small tags exactly (see :func:`estimate_distinct`).
+    ``exact=False`` estimates the counts with sketches (see :func:`estimate_distinct`).
     """
     pairs = explode_tags(staged)
     if exact:
@@ -74,7 +49,7 @@ def tag_post_counts(staged: DataFrame, exact: bool = True, rsd: float = APPROX_R
             F.count_distinct("PostId").alias("tags_count")
         )
     else:
-        counts = estimate_distinct(pairs, "tag_exploded", "PostId", "tags_count", rsd)
+        counts = estimate_distinct(pairs, "tag_exploded", "PostId", "tags_count")
     return counts.orderBy(F.desc("tags_count"), F.asc("tag_exploded"))
 
 
@@ -227,10 +202,10 @@ def user_signups_monthly(users: DataFrame) -> DataFrame:
     return monthly.withColumn("cumulative_users", F.sum("signups").over(w).cast("bigint"))
 
 
-def tag_authors_approx(staged: DataFrame, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def tag_authors_approx(staged: DataFrame) -> DataFrame:
     """Estimated distinct non-null authors per tag (0 when none)."""
     rows = staged.select("OwnerUserId", F.explode("TagsArray").alias("tag_exploded"))
-    return estimate_distinct(rows, "tag_exploded", "OwnerUserId", "authors", rsd, exact_below)
+    return estimate_distinct(rows, "tag_exploded", "OwnerUserId", "authors")
 
 
 def user_engagement(posts: DataFrame) -> DataFrame:

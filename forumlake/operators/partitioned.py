@@ -61,19 +61,24 @@ class PartitionedUpsertLoader(IncrementalLoader):
         self.table.commit_parts(version, source, self.cursor, m.get("mark"), rows, {p: version for p in parts})
         return RunReport(source, None, rows, rows, rows, 0, rows, True, version)
 
-    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows) -> PreparedRun:
+    def _increment_path(self, version: int) -> str:
+        return f"{self.table.path}/_staging/{self.table.own_path(version).rsplit('/', 1)[-1]}"
+
+    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows, newest) -> PreparedRun:
         manifest = self.table.manifest(head.version)
-        keys = broadcast_if_small(increment.where(F.col(self.key).isNotNull()).select(self.key), source_rows, self.spark)
-        # One pass over the table's key and date columns: the replaced rows,
-        # the matched keys, and the months holding them (a small set).
+        keys = increment.where(F.col(self.key).isNotNull()).select(self.key, F.lit(True).alias("_replaced"))
+        # One pass over the table's key, cursor and date columns: the replaced
+        # rows, the matched keys, the months holding them (a small set), and
+        # the greatest cursor value that stays.
         target = self.table.read(head.version)
         hits = (
-            target.select(self.key, F.coalesce(self._month(), F.lit(NULL_PART)).alias("_part"))
-            .join(keys, self.key, "inner")
+            target.select(self.key, F.col(self.cursor).alias("_cursor"), F.coalesce(self._month(), F.lit(NULL_PART)).alias("_part"))
+            .join(broadcast_if_small(keys, source_rows, self.spark), self.key, "left")
             .agg(
-                F.count(F.lit(1)).alias("updated"),
-                F.count_distinct(self.key).alias("matched"),
-                F.collect_set("_part").alias("parts"),
+                F.count("_replaced").alias("updated"),
+                F.count_distinct(F.when(F.col("_replaced"), F.col(self.key))).alias("matched"),
+                F.collect_set(F.when(F.col("_replaced"), F.col("_part"))).alias("parts"),
+                F.max(F.when(F.col("_replaced").isNull(), F.col("_cursor"))).alias("mark"),
             )
             .first()
         )
@@ -82,17 +87,15 @@ class PartitionedUpsertLoader(IncrementalLoader):
         touched |= {r[0] for r in increment.select(F.coalesce(self._month(), F.lit(NULL_PART))).distinct().collect()}
         affected = self.table.read(head.version, parts={None if p == NULL_PART else p for p in touched})
         merged = merge_upsert(affected, increment, self.key, source_rows)
-        obs = Observation(f"partitioned_merge_{version}")
-        written = self.table.write_parts(merged.observe(obs, F.max(self.cursor).alias("mark")), version, self._month())
+        written = self.table.write_parts(merged, version, self._month())
         new_manifest = {p: r for p, r in manifest.items() if p not in touched}
         new_manifest.update({p: version for p in written})
-        new_mark = obs.get.get("mark")
         rows_after = (head.rows or 0) - updated + source_rows
         return PreparedRun(
             version=version,
             source=source,
             mark_before=mark,
-            mark_after=max([m for m in (mark, new_mark) if m is not None], default=None),
+            mark_after=max([m for m in (hits["mark"], newest) if m is not None], default=None),
             rows_read=rows_read,
             rows_past_cursor=rows_past,
             inserted_rows=source_rows - matched,

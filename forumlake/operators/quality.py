@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumlake.functions import timestamp_literal
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -59,18 +61,19 @@ class Rule:
 
 
 def _as_col(v) -> Column:
+    if isinstance(v, dt.datetime):
+        return timestamp_literal(v)
     return v if isinstance(v, Column) else F.lit(v)
 
 
 def _describe(v) -> str:
-    return "per-row bound" if isinstance(v, Column) else str(v)
+    """A constant as text, or the name of the column that holds each row's bound."""
+    return str(v).removeprefix("Column<'").removesuffix("'>")
 
 
 def posts_suite(bound) -> list[Rule]:
     """The four-rule posts suite: id and creation date present, no date after
     ``bound`` (a timestamp, or a Column for a per-row bound), type 1-4."""
-    if isinstance(bound, dt.datetime):
-        bound = F.lit(bound).cast("timestamp_ntz")
     return [
         Rule("id_not_null", "Id", "not_null"),
         Rule("created_not_null", "CreationDate", "not_null"),

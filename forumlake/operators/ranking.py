@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.runtime import broadcast_if_small
-
 
 def top_ranks(
     counts: DataFrame,
@@ -20,28 +18,9 @@ def top_ranks(
     The rank is 1 plus the number of rows of the same group with a strictly
     greater value, so ties share a rank and the next rank is skipped.
 
-    A window over the raw rows would sort a hot group (say, a tag on a third
-    of all posts) inside one task.  Instead the ranks are computed on the
-    distribution of values: one row per (group, distinct value) with its
-    multiplicity.  Because the distinct values of a group's counts sum to at
-    most the group's total, a group with N units has fewer than sqrt(2N)
-    distinct counts, which bounds every window partition.  The kept
-    (group, value, rank) rows are joined back on (group, value).
+    Spark cuts every task's rows to the leading ranks before the shuffle
+    (``WindowGroupLimit``), so a hot group reaches its window as a few rows
+    per task.
     """
-    dist = counts.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
-    if group_cols:
-        w = Window.partitionBy(*group_cols).orderBy(F.desc(value_col))
-        ranked = dist.withColumn(
-            rank_col,
-            (F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).cast("int"),
-        ).where(F.col(rank_col) <= k)
-        return counts.join(ranked.drop("_n"), [*group_cols, value_col], "inner")
-    # One global group: only the k greatest distinct values can hold a rank <= k.
-    top = dist.orderBy(F.desc(value_col)).limit(k)
-    w = Window.orderBy(F.desc(value_col))
-    ranked = top.withColumn(
-        rank_col,
-        (F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1).cast("int"),
-    ).where(F.col(rank_col) <= k)
-    # At most k rows by construction.
-    return counts.join(broadcast_if_small(ranked.drop("_n"), k), [value_col], "inner")
+    order = Window.partitionBy(*group_cols).orderBy(F.desc(value_col))
+    return counts.withColumn(rank_col, F.rank().over(order)).where(F.col(rank_col) <= k)

@@ -60,41 +60,15 @@ def replay_extracts(
     return reports
 
 
-# Row count from which the staged table is stored by creation month, so a run
-# rewrites only the months it touches instead of the whole table.
-MONTHLY_LAYOUT_ROWS = 50_000_000
-
-
-def monthly_layout(spark: SparkSession, rows: int) -> bool:
-    """Whether a staged table of ``rows`` rows is kept in the month-partitioned layout."""
-    limit = spark.conf.get("forumlake.load.monthlyLayoutRows", None)
-    return rows >= (int(limit) if limit is not None else MONTHLY_LAYOUT_ROWS)
-
-
-def staged_loader(
-    spark: SparkSession, path: str, monthly: bool, cursor: str = "LastActivityDate", lookback: dt.timedelta | None = None
-) -> I.IncrementalLoader:
-    """A PostId loader with ``cursor`` over the staged table at ``path``.
-
-    Small tables are rewritten whole each run (one version folder per run);
-    large ones use the month-partitioned layout, where a run writes only its
-    months.  Both commit atomically through the table's log.
-    """
-    if monthly:
-        return PartitionedUpsertLoader(spark, path, key="PostId", cursor=cursor, lookback=lookback)
+def staged_loader(spark: SparkSession, path: str, cursor: str = "LastActivityDate", lookback: dt.timedelta | None = None) -> I.IncrementalLoader:
+    """A PostId loader with ``cursor`` over the staged table at ``path``."""
     return I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor=cursor, lookback=lookback)
 
 
-def activity_loader(spark: SparkSession, path: str, monthly: bool) -> I.IncrementalLoader:
-    """The LastActivityDate-cursor loader over the staged table at ``path``."""
-    return staged_loader(spark, path, monthly)
-
-
 def _activity_load(spark: SparkSession, data_dir: str, name: str, audit_path: str | None = None):
     """Staged posts as run 0, then every extract with the LastActivityDate cursor."""
     snapshot = inputs.staged_posts(spark, data_dir)
-    monthly = monthly_layout(spark, inputs.posts(spark, data_dir).count())
-    loader = activity_loader(spark, f"{work_dir(spark, name)}/stg_posts", monthly)
+    loader = staged_loader(spark, f"{work_dir(spark, name)}/stg_posts")
     loader.full_refresh(snapshot, "snapshot")
     versions = inputs.post_versions(spark, data_dir)
     reports = replay_extracts(loader, versions, audit_path=audit_path)
@@ -104,8 +78,7 @@ def _activity_load(spark: SparkSession, data_dir: str, name: str, audit_path: st
 def silver_posts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracts upserted on PostId with the creation date as cursor (first run refreshes)."""
     versions = inputs.post_versions(spark, data_dir)
-    monthly = monthly_layout(spark, versions.count())
-    loader = staged_loader(spark, f"{work_dir(spark, 'silver_posts')}/stg_posts", monthly, cursor="CreationDate")
+    loader = staged_loader(spark, f"{work_dir(spark, 'silver_posts')}/stg_posts", cursor="CreationDate")
     replay_extracts(loader, versions)
     return loader.table.read()
 
@@ -119,9 +92,8 @@ def incremental_load_by_activity(spark: SparkSession, data_dir: str) -> DataFram
 def incremental_load_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation-date cursor with a 60-day lookback, so late posts still arrive."""
     versions = inputs.post_versions(spark, data_dir)
-    monthly = monthly_layout(spark, versions.count())
     path = f"{work_dir(spark, 'silver_lookback')}/stg_posts"
-    loader = staged_loader(spark, path, monthly, cursor="CreationDate", lookback=LOOKBACK)
+    loader = staged_loader(spark, path, cursor="CreationDate", lookback=LOOKBACK)
     replay_extracts(loader, versions)
     return loader.table.read()
 
@@ -154,14 +126,13 @@ def silver_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{work_dir(spark, 'silver_restart')}/stg_posts"
     versions = inputs.post_versions(spark, data_dir)
     batches = batch_ids(versions)
-    monthly = monthly_layout(spark, inputs.posts(spark, data_dir).count())
-    first = activity_loader(spark, path, monthly)
+    first = staged_loader(spark, path)
     first.full_refresh(inputs.staged_posts(spark, data_dir), "snapshot")
     half = len(batches) // 2
     replay_extracts(first, versions, batches[:half])
     if half < len(batches):
         first.prepare(extract_batch(versions, batches[half]), str(batches[half]))  # stopped before its commit
-    resumed = activity_loader(spark, path, monthly)
+    resumed = staged_loader(spark, path)
     replay_extracts(resumed, versions, batches)
     return resumed.table.read()
 
@@ -227,8 +198,7 @@ def gated_incremental_load(spark: SparkSession, data_dir: str, max_reject_ratio:
     in the history table, and only passing rows reach the cursor and merge.
     """
     root = work_dir(spark, "silver_gated")
-    monthly = monthly_layout(spark, inputs.posts(spark, data_dir).count())
-    loader = activity_loader(spark, f"{root}/stg_posts", monthly)
+    loader = staged_loader(spark, f"{root}/stg_posts")
     table = loader.table
     loader.full_refresh(inputs.staged_posts(spark, data_dir), "snapshot")
     versions = inputs.post_versions(spark, data_dir)

@@ -115,7 +115,8 @@ def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = f"{work_dir(spark, 'quality_history')}/posts_quality_history"
     versions = inputs.post_versions(spark, data_dir)
     record_batch_reports(validate_extracts(versions), history)
-    return spark.read.parquet(history).select(*HISTORY_COLUMNS)
+    # Partition values come back with the type that their folder names suggest.
+    return spark.read.parquet(history).withColumn("batch_id", F.col("batch_id").cast("bigint")).select(*HISTORY_COLUMNS)
 
 
 QUALITY_REPORT_HISTORY_SQL = _rule_rows_sql("post_versions", "extracted_at", group="batch_id")

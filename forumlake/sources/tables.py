@@ -2,23 +2,28 @@
 
 The versioned store keeps every committed run of a table readable:
 
-* each run writes its complete output to ``<path>/run-NNNNNN``;
-* the run becomes visible only when its commit entry, a small JSON file
-  ``<path>/_commits/<version>.json``, is created after the data write
-  succeeded.  Entries are created put-if-absent, so two writers can never
-  both commit the same version.
-
-Readers resolve the current version from the log, so output of a run that
-stopped before its commit is never read, a retried run simply overwrites its
-own uncommitted folder, and any earlier run stays readable by number.
+* each attempt at a run writes to a folder of its own, so writers never
+  touch each other's files;
+* a run is either the whole table or an increment: rows that replace those
+  with the same key and are added otherwise;
+* the run becomes visible when its commit entry, a small JSON file
+  ``<path>/_commits/<version>.json``, is renamed into place whole.  Renames
+  never replace an entry, so one writer at most commits a version.
+
+Readers resolve a version from the log: the last whole table up to it and
+the increments since.  Output of a run that stopped before its commit is
+never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,22 +56,28 @@ def _fs_path(spark: SparkSession, path: str):
 def create_text_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small UTF-8 file at ``path`` unless it exists (put-if-absent).
 
-    Returns False when the file was already there; on file systems with
-    atomic create this makes the first writer of a name the only one.
+    The text is written beside it and renamed, so the file is never seen
+    half written.  Returns False when the file was already there.
     """
     hpath, fs = _fs_path(spark, path)
     if fs.exists(hpath):
         return False
-    try:
-        out = fs.create(hpath, False)
-    except Exception:
-        if fs.exists(hpath):
-            return False
-        raise
+    jvm = spark.sparkContext._jvm
+    hpath = fs.makeQualified(hpath)
+    draft = jvm.org.apache.hadoop.fs.Path(f"{hpath}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(hpath.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, hpath, spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError:
+        fs.delete(draft, False)
+        if fs.exists(hpath):
+            return False
+        raise
     return True
 
 
@@ -147,6 +158,8 @@ class Commit:
     cursor: str | None
     mark: dt.datetime | None
     rows: int | None
+    folder: str | None = None
+    key: str | None = None  # of an increment; None for a whole table
 
 
 class VersionedTable:
@@ -158,9 +171,20 @@ class VersionedTable:
         self.log_path = f"{self.path}/_commits"
         # The log as last read or written by this writer; a new instance reads it afresh.
         self._commits: list[Commit] | None = None
+        self._writer = uuid.uuid4().hex[:12]
+        self._schemas: dict[int, T.StructType] = {}
+
+    def _own_folder(self, version: int) -> str:
+        return f"run-{version:06d}-{self._writer}"
+
+    def own_path(self, version: int) -> str:
+        """Where this writer puts its attempt at a run."""
+        return f"{self.path}/{self._own_folder(version)}"
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/run-{version:06d}"
+        """Where a run's files lie: the committed attempt's, or this writer's before any commit."""
+        folders = {c.version: c.folder for c in self.commits()}
+        return f"{self.path}/{folders.get(version) or self._own_folder(version)}"
 
     def commits(self) -> list[Commit]:
         """Committed runs in version order (one row per run, the log is tiny)."""
@@ -181,7 +205,7 @@ class VersionedTable:
 
     def _read_log(self) -> list[Commit]:
         return [
-            Commit(e["version"], e.get("source"), e.get("cursor"), _ts(e.get("mark")), e.get("rows"))
+            Commit(e["version"], e.get("source"), e.get("cursor"), _ts(e.get("mark")), e.get("rows"), e.get("folder"), e.get("key"))
             for e in sorted(self._read_entries(), key=lambda e: e["version"])
         ]
 
@@ -192,8 +216,12 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as committed by ``version`` (default: the latest run)."""
+    def read(self, version: int | None = None, columns: list[str] | None = None) -> DataFrame:
+        """The table as committed by ``version`` (default: the latest run).
+
+        ``columns``, which must include the key of increments, are the only
+        ones read then.
+        """
         if version is None:
             head = self.latest()
             if head is None:
@@ -201,16 +229,45 @@ class VersionedTable:
             version = head.version
         elif version not in {c.version for c in self.commits()}:
             raise FileNotFoundError(f"run {version} of {self.path} was never committed")
-        return self.spark.read.parquet(self.version_path(version))
+        runs = [c for c in self.commits() if c.version <= version]
+        start = max(i for i, c in enumerate(runs) if c.key is None)
+        base = self._open(runs[start].version).select(*(columns or "*"))
+        later = runs[start + 1 :]
+        if not later:
+            return base
+        # The newest row of each key in the increments stands for all older ones.
+        key = later[0].key
+        parts = [self._open(c.version).select(*(columns or "*")).withColumn("_run", F.lit(c.version)) for c in later]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        columns = [c for c in rows.columns if c != "_run"]
+        keyed = rows.where(F.col(key).isNotNull())
+        newest = keyed.groupBy(key).agg(F.max_by(F.struct(*columns), "_run").alias("row")).select("row.*")
+        kept = base.join(keyed.select(key), key, "left_anti").select(*base.columns)
+        added = newest.unionByName(rows.where(F.col(key).isNull()).select(*columns))
+        return kept.unionByName(added, allowMissingColumns=True)
+
+    def _open(self, version: int) -> DataFrame:
+        """One run's files; their schema is read from them once."""
+        reader = self.spark.read.schema(self._schemas[version]) if version in self._schemas else self.spark.read
+        df = reader.parquet(self.version_path(version))
+        self._schemas[version] = df.schema
+        return df
+
+    def empty(self) -> DataFrame:
+        """No rows, with the table's columns."""
+        last = self.latest()
+        return self.spark.createDataFrame([], self._open(last.version).schema)
 
     def write_version(self, df: DataFrame, version: int) -> None:
-        """Write a run's full output to its folder; invisible until committed."""
-        df.write.mode("overwrite").parquet(self.version_path(version))
-
-    def commit(self, version: int, source: str | None, cursor: str | None, mark, rows: int | None) -> Commit:
-        """Publish a written run by creating its commit entry."""
-        self._create_entry({"version": version, "source": source, "cursor": cursor, "mark": _iso(mark), "rows": rows})
-        commit = Commit(version, source, cursor, mark, rows)
+        """Write a run's output to this writer's folder; invisible until committed."""
+        df.write.mode("overwrite").parquet(self.own_path(version))
+
+    def commit(self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, key: str | None = None) -> Commit:
+        """Publish a written run by creating its commit entry; with ``key`` it is an increment."""
+        folder = self._own_folder(version)
+        entry = {"version": version, "source": source, "cursor": cursor, "mark": _iso(mark), "rows": rows, "folder": folder, "key": key}
+        self._create_entry(entry)
+        commit = Commit(version, source, cursor, mark, rows, entry["folder"], key)
         self._remember(commit)
         return commit
 
@@ -220,6 +277,7 @@ class VersionedTable:
             existing = json.loads(read_text(self.spark, self._entry_path(entry["version"])))
             if existing.get("source") != entry.get("source"):
                 raise RuntimeError(f"run {entry['version']} of {self.path} was committed by another writer")
+            entry["folder"] = existing.get("folder")  # an earlier attempt at the same run stands
 
     def _remember(self, commit: Commit) -> None:
         if self._commits is not None:
@@ -259,7 +317,8 @@ class PartitionedVersionedTable(VersionedTable):
                 e.get("cursor"),
                 _ts(e.get("mark")),
                 e.get("rows"),
-                tuple((p, r) for p, r in e.get("manifest", [])),
+                e.get("folder"),
+                manifest=tuple((p, r) for p, r in e.get("manifest", [])),
             )
             for e in sorted(self._read_entries(), key=lambda e: e["version"])
         ]
@@ -298,6 +357,9 @@ class PartitionedVersionedTable(VersionedTable):
             self._schema = self.spark.read.parquet(self.part_path(run, part)).schema
         return self._schema
 
+    def empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self._data_schema())
+
     def write_parts(self, df: DataFrame, version: int, part_value) -> list[str]:
         """Write ``df`` into run ``version``'s folder, one folder per partition value.
 
@@ -321,16 +383,16 @@ class PartitionedVersionedTable(VersionedTable):
     ) -> Commit:
         """Publish a run with the manifest of partition folders making up the table."""
         ordered = sorted(manifest.items())
-        self._create_entry(
-            {
-                "version": version,
-                "source": source,
-                "cursor": cursor,
-                "mark": _iso(mark),
-                "rows": rows,
-                "manifest": [[p, r] for p, r in ordered],
-            }
-        )
-        commit = PartCommit(version, source, cursor, mark, rows, tuple(ordered))
+        entry = {
+            "folder": self._own_folder(version),
+            "version": version,
+            "source": source,
+            "cursor": cursor,
+            "mark": _iso(mark),
+            "rows": rows,
+            "manifest": [[p, r] for p, r in ordered],
+        }
+        self._create_entry(entry)
+        commit = PartCommit(version, source, cursor, mark, rows, entry["folder"], manifest=tuple(ordered))
         self._remember(commit)
         return commit

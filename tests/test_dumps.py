@@ -164,7 +164,7 @@ def test_xml_round_trip_of_stored_posts(spark, sf001):
     )
     folder = f"{work_dir(spark, 'test_xml')}/posts_dump"
     D.write_dump_xml(ms, folder, "posts", POST_FIELDS)
-    back = D.read_dump_xml(spark, folder, POST_FIELDS)
+    back = D.parse_records(D.read_dump_files(spark, folder), POST_FIELDS)
     assert back.where(F.col("reason").isNotNull()).count() == 0
     assert Counter(map(tuple, back.select(*POST_COLUMNS).collect())) == Counter(map(tuple, ms.collect()))
 
@@ -186,24 +186,19 @@ def test_incremental_upsert_one_call(spark):
     assert table.read().count() == 2
 
 
-def test_file_reader_handles_records_across_lines(spark):
-    folder = work_dir(spark, "test_multiline")
+def test_record_line_holds_one_element_and_nothing_else(spark):
+    # Made-up lines: the first is a record, the others are not.
+    lines = ['<row Id="1" />', '<row Id="1"/><row Id="2"/>', '<row Id="3"/> trailing', '<row Id="4">text</row>']
+    numbered = spark.createDataFrame(list(enumerate(lines)), "line_no int, line string")
+    parsed = D.parse_records(numbered, POST_FIELDS, ["line_no"])
+    assert {r.line_no: r.reason for r in parsed.collect()} == {0: None, 1: "malformed", 2: "malformed", 3: "malformed"}
+
+
+def test_inferred_read_keeps_records_after_a_cut_one(spark):
+    folder = work_dir(spark, "test_cut")
     os.makedirs(folder)
-    # Made-up dump: one record spread over three lines, one with a bad number.
-    text = "\n".join(
-        [
-            '<?xml version="1.0" encoding="utf-8"?>',
-            "<posts>",
-            '  <row Id="1" PostTypeId="1"',
-            '       CreationDate="2020-01-02T03:04:05.678"',
-            '       Tags="|a|b|" Body="x &amp; y" />',
-            '  <row Id="2" Score="abc" />',
-            "</posts>",
-        ]
-    )
+    # Made-up dump whose second record is cut off.
+    lines = ['<?xml version="1.0"?>', "<posts>", '  <row Id="1" Score="5" />', '  <row Id="2" Sco', '  <row Id="3" Score="7" />', "</posts>"]
     with open(os.path.join(folder, "p.xml"), "w", encoding="utf-8") as fh:
-        fh.write(text + "\n")
-    rows = {r.Id: r for r in D.read_dump_xml(spark, folder, POST_FIELDS).collect()}
-    assert rows[1].reason is None and rows[1].Body == "x & y" and rows[1].Tags == "|a|b|"
-    assert rows[1].CreationDate == dt.datetime(2020, 1, 2, 3, 4, 5, 678000)
-    assert (rows[2].reason, rows[2].column_name) == ("bad_value", "Score")
+        fh.write("\n".join(lines) + "\n")
+    assert sorted(r.Id for r in D.read_dump_inferred(spark, folder).collect()) == [1, 3]

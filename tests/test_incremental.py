@@ -177,18 +177,28 @@ def test_dump_upserts_run_after_the_extracts(spark, data_root):
     assert ids.join(stored.groupBy("Id").count().withColumnRenamed("count", "n"), "Id").where("count > n").count() == 0
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["incremental_load_by_activity", "incremental_load_audit", "snapshot_read", "silver_restart_after_stop", "silver_posts_load", "incremental_load_lookback"],
-)
-def test_loads_in_monthly_layout_match_reference_sql(spark, data_root, name):
+@pytest.mark.parametrize("monthly", [False, True])
+def test_mark_falls_when_its_row_is_replaced(spark, monthly):
+    path = f"{work_dir(spark, 'test_mark')}/t"
+    schema = "PostId bigint, CreationDate timestamp_ntz, LastActivityDate timestamp_ntz, Score bigint"
+    options = {"cursor": "CreationDate", "lookback": dt.timedelta(days=60)}
+    loader = PartitionedUpsertLoader(spark, path, **options) if monthly else I.IncrementalLoader(VersionedTable(spark, path), **options)
+    loader.apply(spark.createDataFrame([(1, _t(0), _t(0), 0), (2, _t(200), _t(200), 0)], schema), "1")
+    loader.apply(spark.createDataFrame([(2, _t(150), _t(201), 0)], schema), "2")
+    # 60 days before the new mark of day 150, but not before the old one.
+    loader.apply(spark.createDataFrame([(3, _t(100), _t(202), 0)], schema), "3")
+    assert sorted(r.PostId for r in loader.table.read().collect()) == [1, 2, 3]
+    assert loader.mark() == _t(150)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_load_does_not_depend_on_the_session_zone(spark, data_root, zone):
     data = os.path.join(data_root, "sf0.001")
-    spark.conf.set("forumlake.load.monthlyLayoutRows", "0")
+    spark.conf.set("spark.sql.session.timeZone", zone)
     try:
-        df = getattr(P, name)(spark, data)
-        assert_same(df, data, getattr(P, name.upper() + "_SQL"))
+        assert_same(P.silver_posts_load(spark, data), data, P.SILVER_POSTS_LOAD_SQL)
     finally:
-        spark.conf.unset("forumlake.load.monthlyLayoutRows")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_gated_load_keeps_rows_with_null_type(spark, data_root):
@@ -207,3 +217,14 @@ def test_second_writer_cannot_commit_the_same_version(spark):
     with pytest.raises(RuntimeError):
         b.commit(0, "writer-b", None, None, 1)
     assert [c.source for c in VersionedTable(spark, path).commits()] == ["writer-a"]
+
+
+def test_losing_writer_leaves_the_committed_rows(spark):
+    path = f"{work_dir(spark, 'test_two_writers')}/t"
+    a, b = VersionedTable(spark, path), VersionedTable(spark, path)
+    a.write_version(spark.createDataFrame([(i, _t(0), 1, "a") for i in range(5)], SCHEMA), 0)
+    a.commit(0, "writer-a", None, None, 5)
+    b.write_version(spark.createDataFrame([(9, _t(0), 1, "b")], SCHEMA), 0)
+    with pytest.raises(RuntimeError):
+        b.commit(0, "writer-b", None, None, 1)
+    assert VersionedTable(spark, path).read().count() == 5

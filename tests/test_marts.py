@@ -94,22 +94,15 @@ def test_wide_mart_columns(spark, sf001):
     assert df.where(F.col("OwnerUserId").isNull() & F.col("Id").isNotNull()).count() == 0
 
 
-@pytest.mark.parametrize("exact_below", [1, 5, 1_000_000])
-def test_estimate_distinct_bounds_on_both_paths(spark, sf001, exact_below):
+def test_estimated_counts_are_close_for_every_tag(spark, sf001):
     from forumlake.operators.marts import estimate_distinct
     from forumlake.plans import inputs
 
     pairs = inputs.staged_posts(spark, sf001).select("PostId", F.explode("TagsArray").alias("tag_exploded"))
-    est = {r[0]: r[1] for r in estimate_distinct(pairs, "tag_exploded", "PostId", "n", 0.02, exact_below).collect()}
+    est = {r[0]: r[1] for r in estimate_distinct(pairs, "tag_exploded", "PostId", "n").collect()}
     exact = {r[0]: r[1] for r in pairs.groupBy("tag_exploded").agg(F.count_distinct("PostId")).collect()}
     assert set(est) == set(exact)
-    if exact_below == 1_000_000:
-        assert est == exact
-    # With every group on the sketch path, tiny groups may collide; the bound
-    # is checked on groups of at least 20 ids there.
-    floor = 20 if exact_below == 1 else 1
-    errors = [abs(est[t] - exact[t]) / exact[t] for t in exact if exact[t] >= floor]
-    assert errors and max(errors) <= 0.25
+    assert max(abs(est[t] - exact[t]) / max(exact[t], 1) for t in exact) <= 0.1
 
 
 @pytest.mark.parametrize("name", ["gold_posts_users_mart", "tags_by_location", "user_demographics"])
