@@ -23,7 +23,7 @@ WEIGHTS = (3.0, 1.0, 2.0)  # by source in code point order, repeated as needed
 SHARE = 1.5  # words of the mix per word of all documents
 MOST = 2.0  # times that a source's words may be taken
 BLOCK = 256  # words that stay together
-SHARD = 1 << 20  # blocks of one output shard, about
+SHARD = 1 << 17  # blocks of one output shard, about: 200 MB of text
 MIN_SHARDS = 16
 KEY_BITS = 60
 BLOCKS = ["shard", "place", "doc_id", "source", "block", "text"]
