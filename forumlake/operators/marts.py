@@ -7,10 +7,12 @@ author is spread over many tasks rather than landing in one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlake.functions import month_start, normalize_location, reputation_band
+from forumlake.functions import month_start, normalize_location, reputation_band, timestamp_literal
 from forumlake.operators.joins import skew_aware_join
 from forumlake.operators.ranking import top_ranks
 from forumlake.runtime import broadcast_if_small
@@ -109,7 +111,7 @@ def posts_users_wide(staged: DataFrame, users: DataFrame) -> DataFrame:
     """
     posts = staged.withColumnRenamed("CreationDate", "PostCreationDate")
     user_side = users.select(*USER_COLUMNS).withColumnRenamed("CreationDate", "UserCreationDate")
-    return skew_aware_join(posts, user_side, "OwnerUserId", "Id", "left", wide_right=True)
+    return skew_aware_join(posts, user_side, "OwnerUserId", "Id", "left")
 
 
 def tag_engagement(staged: DataFrame) -> DataFrame:
@@ -291,3 +293,49 @@ def duplicate_post_ids(posts: DataFrame) -> DataFrame:
     rows = keyed.select(*POST_COLUMNS).join(broadcast_if_small(repeated.select("Id"), n), "Id", "left_semi")
     distinct_rows = rows.groupBy(*POST_COLUMNS).count().groupBy("Id").agg(F.count(F.lit(1)).alias("distinct_rows"))
     return repeated.join(distinct_rows, "Id", "inner").select("Id", "row_count", "distinct_rows")
+
+
+def author_retention(posts: DataFrame, users: DataFrame, as_of: dt.datetime, months: int = 12) -> DataFrame:
+    """Per signup month and each of the ``months`` after it: the share of authors who posted then.
+
+    Authors are users with any post before ``as_of``; months that had not
+    ended by then are left out.  Posts are first reduced to the months in
+    which each author posted, so a busy author is a few hundred rows at most.
+    """
+    active = (
+        posts.where(F.col("OwnerUserId").isNotNull() & (F.col("CreationDate") < timestamp_literal(as_of)))
+        .select(F.col("OwnerUserId").alias("Id"), month_start("CreationDate").alias("month"))
+        .distinct()
+    )
+    signups = users.where(F.col("Id").isNotNull()).groupBy("Id").agg(month_start(F.min("CreationDate")).alias("signup_month"))
+    later = (F.months_between("month", "signup_month")).cast("int")
+    # One row per signup month and distance; distance NULL counts every author once.
+    by_author = active.join(signups, "Id").select("Id", "signup_month", later.alias("months_after"))
+    counts = by_author.groupBy("signup_month", "months_after").agg(F.count(F.lit(1)).alias("active_authors"))
+    cohorts = by_author.groupBy("signup_month").agg(F.count_distinct("Id").alias("authors"))
+    grid = cohorts.withColumn("months_after", F.explode(F.sequence(F.lit(1), F.lit(months)))).where(
+        F.add_months("signup_month", F.col("months_after") + 1) <= F.lit(as_of.date())
+    )
+    active_authors = F.coalesce("active_authors", F.lit(0))
+    return grid.join(counts, ["signup_month", "months_after"], "left").select(
+        "signup_month", "months_after", "authors", active_authors.alias("active_authors"), (active_authors / F.col("authors")).alias("retention")
+    )
+
+
+def related_tags(staged: DataFrame) -> DataFrame:
+    """Pairs of tags used on the same posts, with the share of their posts that carry both.
+
+    Tags are gathered per post, a handful each, and pairs are counted with a
+    map-side sum, so two tags found on every post are one row per task.  A
+    post stored in several rows counts a pair only if one row holds both.
+    """
+    rows = staged.where("PostId IS NOT NULL AND size(TagsArray) > 0").select("PostId", F.array_sort(F.array_distinct("TagsArray")).alias("tags"))
+    posts = rows.groupBy("PostId").agg(F.collect_set("tags").alias("versions"))
+    posts = posts.withColumn("tags", F.array_sort(F.array_distinct(F.flatten("versions"))))
+    tagged = posts.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("posts"))
+    pairs = posts.select("versions", "tags", F.explode("tags").alias("tag_a")).select("versions", "tag_a", F.explode("tags").alias("tag_b")).where("tag_a < tag_b")
+    both = F.expr("exists(versions, v -> array_contains(v, tag_a) AND array_contains(v, tag_b))")
+    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count_if(both).alias("posts_together"), F.count(F.lit(1)).alias("shared")).where("posts_together > 0")
+    counts = counts.join(tagged.select(F.col("tag").alias("tag_a"), F.col("posts").alias("a")), "tag_a")
+    counts = counts.join(tagged.select(F.col("tag").alias("tag_b"), F.col("posts").alias("b")), "tag_b")
+    return counts.select("tag_a", "tag_b", "posts_together", F.expr("posts_together / (a + b - shared)").alias("similarity"))

@@ -7,6 +7,8 @@ shared working folder and return a reader of what was written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,6 +278,54 @@ FROM (SELECT PostType, CAST(year(CreationDate) AS INTEGER) AS year,
 GROUP BY ROLLUP (PostType, year, month)
 """
 
+# The day up to which the stored posts are complete.
+SNAPSHOT_DATE = dt.datetime(2024, 7, 1)
+
+
+def author_retention(spark: SparkSession, data_dir: str, as_of: dt.datetime = SNAPSHOT_DATE) -> DataFrame:
+    """Share of each signup month's authors who post again in the twelve months after."""
+    return M.author_retention(inputs.posts(spark, data_dir), inputs.users(spark, data_dir), as_of)
+
+
+AUTHOR_RETENTION_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT OwnerUserId AS Id, date_trunc('month', CreationDate) AS month
+  FROM posts WHERE CreationDate < TIMESTAMP '{SNAPSHOT_DATE}'
+),
+s AS (SELECT Id, date_trunc('month', min(CreationDate)) AS signup FROM users WHERE Id IS NOT NULL GROUP BY Id),
+c AS (SELECT signup, count(*) AS authors FROM s WHERE Id IN (SELECT Id FROM p) GROUP BY 1),
+g AS (
+  SELECT signup, authors, CAST(k AS INTEGER) AS k FROM c, range(1, 13) r(k)
+  WHERE signup + to_months(CAST(k + 1 AS INTEGER)) <= TIMESTAMP '{SNAPSHOT_DATE}'
+),
+n AS (
+  SELECT signup, k, authors,
+         (SELECT count(*) FROM s JOIN p ON p.Id = s.Id WHERE s.signup = g.signup AND p.month = g.signup + to_months(g.k)) AS active
+  FROM g
+)
+SELECT CAST(signup AS DATE) AS signup_month, k AS months_after, authors, active AS active_authors, active / authors AS retention FROM n
+"""
+
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags used together on the same posts, and how closely each pair is related."""
+    return M.related_tags(inputs.staged_posts(spark, data_dir))
+
+
+RELATED_TAGS_SQL = f"""
+WITH {STAGED_CTE},
+r AS (SELECT PostId, list_distinct(TagsArray) AS tags FROM staged WHERE PostId IS NOT NULL),
+e AS (SELECT PostId, tags, unnest(tags) AS tag_a FROM r),
+ab AS (SELECT PostId, tag_a, unnest(tags) AS tag_b FROM e),
+pairs AS (SELECT tag_a, tag_b, count(DISTINCT PostId) AS n FROM ab WHERE tag_a < tag_b GROUP BY 1, 2),
+t AS (SELECT DISTINCT PostId, tag_a AS tag FROM e),
+one AS (SELECT tag, count(*) AS n FROM t GROUP BY 1),
+met AS (SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS n FROM t x JOIN t y ON x.PostId = y.PostId AND x.tag < y.tag GROUP BY 1, 2)
+SELECT pairs.tag_a, pairs.tag_b, pairs.n AS posts_together, pairs.n / (a.n + b.n - met.n) AS similarity
+FROM pairs JOIN one a ON a.tag = tag_a JOIN one b ON b.tag = tag_b
+JOIN met ON met.tag_a = pairs.tag_a AND met.tag_b = pairs.tag_b
+"""
+
 # --- consistency checks -------------------------------------------------------
 
 

@@ -12,13 +12,15 @@ POST_TYPE_CASE = (
     + " END"
 )
 
+# Packed tags as an array of names.
+TAGS_ARRAY = "list_filter(string_split(Tags, '|'), lambda x: x <> '')"
+
 STAGED_SELECT = ", ".join(
     "Id AS PostId" if c == "PostId" else c
     for c in STAGED_COLUMNS
     if c not in ("TagsArray", "PostType")
 ) + (
-    ", list_filter(string_split(Tags, '|'), lambda x: x <> '') AS TagsArray"
-    f", {POST_TYPE_CASE} AS PostType"
+    f", {TAGS_ARRAY} AS TagsArray, {POST_TYPE_CASE} AS PostType"
 )
 
 
@@ -31,3 +33,13 @@ def staged_from(table: str, lead: str = "") -> str:
 STAGED_CTE = f"staged AS ({staged_from('posts')})"
 
 RAW_POST_LIST = ", ".join(POST_COLUMNS)
+
+# One row per post id: the latest activity, then the best score, then the other columns in order.
+LATEST_FIRST = ", ".join(
+    f"{c} DESC NULLS LAST" for c in ["LastActivityDate", "Score", *[c for c in POST_COLUMNS if c not in ("LastActivityDate", "Score")]]
+)
+CURRENT_CTE = f"""cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY Id ORDER BY {LATEST_FIRST}) AS rn FROM posts WHERE Id IS NOT NULL
+  ) WHERE rn = 1
+)"""

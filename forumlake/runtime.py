@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count of a join side that may be broadcast.  A side is only
-# hinted after its row count has been measured (or is bounded by design).
+# Largest number of ids that may be broadcast.  A side is only hinted after
+# its row count has been measured (or is bounded by design).
 DEFAULT_BROADCAST_ROWS = 2_000_000
-# Row limit for broadcasting whole wide rows (such as user records with
-# profile text) rather than keys.
-WIDE_BROADCAST_ROWS = 100_000
+# Largest measured size of a side of whole rows (such as user records with
+# profile text) that may be broadcast.
+BROADCAST_BYTES = 64 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -37,24 +37,31 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/forumlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_rows(spark: SparkSession, wide: bool = False) -> int:
-    """Row limit for broadcasts: ``forumlake.broadcast.maxRows`` for key-like
-    rows, ``forumlake.broadcast.maxWideRows`` for whole wide rows."""
-    if wide:
-        value = spark.conf.get("forumlake.broadcast.maxWideRows", None)
-        return int(value) if value else WIDE_BROADCAST_ROWS
-    value = spark.conf.get("forumlake.broadcast.maxRows", None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all rows of ``df``, about: texts by their length, other values as eight bytes each."""
+    fixed = {"bigint", "int", "double", "boolean", "date", "timestamp", "timestamp_ntz"}
+    size = F.lit(8 * (len(df.columns) + 2))
+    for name, kind in df.dtypes:
+        if kind not in fixed:
+            size = size + F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    return int(df.agg(F.sum(size.cast("bigint"))).first()[0] or 0)
 
 
-def broadcast_if_small(
-    df: DataFrame, rows: int, spark: SparkSession | None = None, limit: int | None = None
-) -> DataFrame:
-    """Hint a broadcast only when the measured row count is within the limit.
+def broadcast_rows_if_small(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` with a broadcast hint, and True, if its measured bytes are within
+    ``forumlake.broadcast.maxBytes``; else ``df`` as it is, and False."""
+    limit = int(df.sparkSession.conf.get("forumlake.broadcast.maxBytes", None) or BROADCAST_BYTES)
+    small = measured_bytes(df) <= limit
+    return (F.broadcast(df) if small else df), small
 
-    ``limit`` overrides the session's key-side limit for wide rows.  Above
-    the limit the side is left to a shuffle join (and to AQE, which may
+
+def broadcast_if_small(keys: DataFrame, rows: int, spark: SparkSession | None = None, limit: int | None = None) -> DataFrame:
+    """Hint a broadcast of a set of ids only when its measured row count is within
+    ``limit`` (default: ``forumlake.broadcast.maxRows``).
+
+    Above the limit the side is left to a shuffle join (and to AQE, which may
     still convert it at run time from measured sizes).
     """
-    cap = broadcast_rows(spark or df.sparkSession) if limit is None else limit
-    return F.broadcast(df) if rows <= cap else df
+    if limit is None:
+        limit = int((spark or keys.sparkSession).conf.get("forumlake.broadcast.maxRows", None) or DEFAULT_BROADCAST_ROWS)
+    return F.broadcast(keys) if rows <= limit else keys

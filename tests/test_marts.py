@@ -29,6 +29,8 @@ EXACT = [
     "activity_drilldown",
     "orphaned_posts_check",
     "duplicate_post_ids",
+    "author_retention",
+    "related_tags",
 ]
 
 
@@ -108,10 +110,8 @@ def test_estimated_counts_are_close_for_every_tag(spark, sf001):
 @pytest.mark.parametrize("name", ["gold_posts_users_mart", "tags_by_location", "user_demographics"])
 def test_join_marts_with_hot_key_splitting(spark, sf001, name):
     # Small limits force the split path: NULL owners, broadcast hot authors, shuffled rest.
-    spark.conf.set("forumlake.broadcast.maxRows", "10")
-    spark.conf.set("forumlake.broadcast.maxWideRows", "10")
+    spark.conf.set("forumlake.broadcast.maxBytes", "10")
     try:
         assert_same(getattr(P, name)(spark, sf001), sf001, getattr(P, name.upper() + "_SQL"))
     finally:
-        spark.conf.unset("forumlake.broadcast.maxRows")
-        spark.conf.unset("forumlake.broadcast.maxWideRows")
+        spark.conf.unset("forumlake.broadcast.maxBytes")
