@@ -297,6 +297,8 @@ class IncrementalLoader:
         wrote = run.rows_past_cursor > 0
         if wrote:
             self._publish(run)
+        else:
+            self.table.note_idle(run_counts(run))
         return RunReport(
             run.source,
             run.mark_before,
@@ -310,7 +312,7 @@ class IncrementalLoader:
         )
 
     def _publish(self, run: PreparedRun) -> None:
-        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after, self.key)
+        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after, self.key, run_counts(run))
 
     def apply(self, source_df: DataFrame, source: str, once: bool = True) -> RunReport | None:
         """One run; None when ``once`` and this source was already committed."""
@@ -321,45 +323,59 @@ class IncrementalLoader:
         return self.commit(self.prepare(source_df, source))
 
 
-AUDIT_COLUMNS = [
-    "source",
-    "mark_before",
-    "rows_read",
-    "rows_past_cursor",
-    "inserted_rows",
-    "updated_rows",
-    "rows_after",
-    "wrote",
-]
-
-
-def append_audit(spark, path: str, report: RunReport, extra: dict | None = None) -> None:
-    """Append one audit row for a run to the Parquet table at ``path``."""
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        [
-            T.StructField("source", T.StringType()),
-            T.StructField("mark_before", T.TimestampNTZType()),
-            T.StructField("rows_read", T.LongType()),
-            T.StructField("rows_past_cursor", T.LongType()),
-            T.StructField("inserted_rows", T.LongType()),
-            T.StructField("updated_rows", T.LongType()),
-            T.StructField("rows_after", T.LongType()),
-            T.StructField("wrote", T.BooleanType()),
-        ]
-    )
-    row = (
-        report.source,
-        report.mark_before,
-        report.rows_read,
-        report.rows_past_cursor,
-        report.inserted_rows if report.wrote else 0,
-        report.updated_rows if report.wrote else 0,
-        report.rows_after,
-        report.wrote,
+AUDIT_SCHEMA = (
+    "source string, mark_before timestamp_ntz, rows_read bigint, rows_past_cursor bigint, "
+    "inserted_rows bigint, updated_rows bigint, rows_after bigint, wrote boolean"
+)
+
+
+def run_counts(run: PreparedRun) -> dict:
+    """The audit record of a run as kept in the table's log."""
+    return {
+        "source": run.source,
+        "mark_before": run.mark_before.isoformat() if run.mark_before is not None else None,
+        "rows_read": run.rows_read,
+        "rows_past_cursor": run.rows_past_cursor,
+        "inserted_rows": run.inserted_rows,
+        "updated_rows": run.updated_rows,
+        "rows_after": run.rows_after,
+        "wrote": run.rows_past_cursor > 0,
+    }
+
+
+def load_audit(table: VersionedTable) -> DataFrame:
+    """One row per run after the first load, read from the log that also commits the runs."""
+    rows = [{**c, "mark_before": c["mark_before"] and dt.datetime.fromisoformat(c["mark_before"])} for c in table.run_counts()]
+    return table.spark.createDataFrame([tuple(r.values()) for r in rows], AUDIT_SCHEMA)
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys that ``after`` inserts, updates or deletes, with their number of rows in ``before``.
+
+    ``after`` holds each key once.  A key stored several times before counts
+    as updated.  Rows are compared by digest, so whole texts are not shuffled.
+    """
+    content = F.sha2(F.to_json(F.struct(*before.columns)), 256)
+    old = before.where(F.col(key).isNotNull()).select(key, content.alias("old")).groupBy(key)
+    old = old.agg(F.count(F.lit(1)).alias("target_rows"), F.max("old").alias("old"))
+    new = after.where(F.col(key).isNotNull()).select(key, content.alias("new"))
+    action = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .when((F.col("target_rows") > 1) | (F.col("old") != F.col("new")), "update")
     )
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
+    rows = old.join(new, key, "full").select(key, action.alias("action"), F.coalesce("target_rows", F.lit(0)).alias("target_rows"))
+    return rows.where(F.col("action").isNotNull())
+
+
+def sync_with_dump(table: VersionedTable, dump: DataFrame, key: str, source: str) -> DataFrame:
+    """Make ``table`` hold exactly the rows of a full dump, in one committed run.
+
+    Returns the keys that changed; see :func:`changed_keys`.
+    """
+    before = table.read()
+    IncrementalLoader(table, key=key, cursor=None).full_refresh(dump.select(*before.columns), source)
+    return changed_keys(before, table.read(), key)
 
 
 def month_key(c: Column | str) -> Column:

@@ -23,6 +23,7 @@ from forumlake.operators.incremental import (
     RunReport,
     merge_upsert,
     month_key,
+    run_counts,
 )
 from forumlake.runtime import broadcast_if_small
 from forumlake.sources.tables import NULL_PART, PartitionedVersionedTable
@@ -105,4 +106,4 @@ class PartitionedUpsertLoader(IncrementalLoader):
         )
 
     def _publish(self, run: PreparedRun) -> None:
-        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows_after, run.manifest or {})
+        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows_after, run.manifest or {}, run_counts(run))

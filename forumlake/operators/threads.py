@@ -120,7 +120,7 @@ def broken_links(posts: DataFrame) -> DataFrame:
     )
 
 
-def expert_rank(posts: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 1e-4, steps: int = 6) -> DataFrame:
+def expert_rank(posts: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 5e-4, steps: int = 6) -> DataFrame:
     """Expertise of everyone who answered somebody or was answered, summing to 1.
 
     People pass ``damping`` of their expertise on to those who answered them,
@@ -130,6 +130,8 @@ def expert_rank(posts: DataFrame, folder: str, damping: float = 0.85, tolerance:
 
     ``steps`` rounds run as one job whose result is written to ``folder``;
     the jobs end when no score has grown by more than ``tolerance`` of itself.
+    What is missing then is smaller still, as growth at least halves from job
+    to job.
     """
     spark = posts.sparkSession
     questions = _of_type(posts, QUESTION).select(F.col("Id").alias("ParentId"), F.col("OwnerUserId").alias("asker"))
@@ -143,22 +145,22 @@ def expert_rank(posts: DataFrame, folder: str, damping: float = 0.85, tolerance:
     shares = pairs.join(received.withColumnRenamed("OwnerUserId", "asker"), "asker").select(
         "asker", "answerer", (F.col("n") / F.col("answers_received")).alias("share")
     )
-    people.withColumn("score", F.lit(1.0)).write.parquet(f"{folder}/scores-0")
+    people.write.parquet(f"{folder}/people")
+    people = spark.read.parquet(f"{folder}/people")
     shares.write.parquet(f"{folder}/shares")
     shares = spark.read.parquet(f"{folder}/shares")
-    people = spark.read.parquet(f"{folder}/scores-0").drop("score")
-    turn, grown = 0, 1.0
+    even = people.select("OwnerUserId", F.lit(1.0).alias("score"))
+    now, turn, grown = even, 0, 1.0
     while grown > tolerance:
-        before = spark.read.parquet(f"{folder}/scores-{turn}")
-        scores = before
+        before = now
         for _ in range(steps):
-            passed = shares.join(scores.select(F.col("OwnerUserId").alias("asker"), "score"), "asker")
-            passed = passed.groupBy(F.col("answerer").alias("OwnerUserId")).agg(F.sum(F.col("share") * F.col("score")).alias("passed"))
-            scores = people.join(passed, "OwnerUserId", "left").select(*people.columns, (1 + damping * F.coalesce("passed", F.lit(0.0))).alias("score"))
+            passed = shares.join(now.withColumnRenamed("OwnerUserId", "asker"), "asker")
+            passed = passed.select(F.col("answerer").alias("OwnerUserId"), (damping * F.col("share") * F.col("score")).alias("score"))
+            now = even.unionByName(passed).groupBy("OwnerUserId").agg(F.sum("score").alias("score"))
         turn += 1
-        scores.write.parquet(f"{folder}/scores-{turn}")
+        now.write.parquet(f"{folder}/scores-{turn}")
         now = spark.read.parquet(f"{folder}/scores-{turn}")
-        change = now.join(before.select("OwnerUserId", F.col("score").alias("old")), "OwnerUserId")
+        change = now.join(before.withColumnRenamed("score", "old"), "OwnerUserId")
         grown = change.agg(F.max(1 - F.col("old") / F.col("score"))).first()[0] or 0.0
     total = now.agg(F.sum("score")).first()[0] or 1.0
-    return now.select("OwnerUserId", "answers_given", "answers_received", (F.col("score") / total).alias("expertise"))
+    return people.join(now, "OwnerUserId").select("OwnerUserId", "answers_given", "answers_received", (F.col("score") / total).alias("expertise"))

@@ -42,7 +42,6 @@ def replay_extracts(
     loader: I.IncrementalLoader,
     versions: DataFrame,
     batches: list[int] | None = None,
-    audit_path: str | None = None,
 ) -> list[I.RunReport]:
     """Apply each extract batch in ascending order as one run of ``loader``.
 
@@ -52,11 +51,8 @@ def replay_extracts(
     reports = []
     for b in batches if batches is not None else batch_ids(versions):
         report = loader.apply(extract_batch(versions, b), str(b))
-        if report is None:
-            continue
-        reports.append(report)
-        if audit_path:
-            I.append_audit(loader.spark, audit_path, report)
+        if report is not None:
+            reports.append(report)
     return reports
 
 
@@ -65,13 +61,13 @@ def staged_loader(spark: SparkSession, path: str, cursor: str = "LastActivityDat
     return I.IncrementalLoader(VersionedTable(spark, path), key="PostId", cursor=cursor, lookback=lookback)
 
 
-def _activity_load(spark: SparkSession, data_dir: str, name: str, audit_path: str | None = None):
+def _activity_load(spark: SparkSession, data_dir: str, name: str):
     """Staged posts as run 0, then every extract with the LastActivityDate cursor."""
     snapshot = inputs.staged_posts(spark, data_dir)
     loader = staged_loader(spark, f"{work_dir(spark, name)}/stg_posts")
     loader.full_refresh(snapshot, "snapshot")
     versions = inputs.post_versions(spark, data_dir)
-    reports = replay_extracts(loader, versions, audit_path=audit_path)
+    reports = replay_extracts(loader, versions)
     return loader, versions, reports
 
 
@@ -100,11 +96,16 @@ def incremental_load_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit row per weekly run of the activity-cursor load."""
-    audit = f"{work_dir(spark, 'silver_audit')}/load_audit"
-    _activity_load(spark, data_dir, "silver_audited", audit_path=audit)
-    return spark.read.parquet(audit).select(
-        F.col("source").cast("bigint").alias("batch_id"), *I.AUDIT_COLUMNS[1:]
-    )
+    loader, _, _ = _activity_load(spark, data_dir, "silver_audited")
+    audit = I.load_audit(loader.table)
+    return audit.select(F.col("source").cast("bigint").alias("batch_id"), *audit.columns[1:])
+
+
+def staged_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that each weekly run inserted or replaced, before and after."""
+    loader, _, _ = _activity_load(spark, data_dir, "silver_feed")
+    feed = loader.table.changes()
+    return feed.select(F.col("source").cast("bigint").alias("batch_id"), *feed.columns[1:])
 
 
 def rerun_same_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,6 +486,23 @@ SELECT source_rows, source_rows - matched AS inserted_rows, matched AS matched_k
 FROM n, m, u, t
 """
 
+STAGED_CHANGE_FEED_SQL = _replay_ctes("LastActivityDate", _SNAPSHOT, 0) + f""",
+seen AS (SELECT *, lag(batch_id) OVER (PARTITION BY PostId ORDER BY batch_id) AS previous FROM reduced),
+old AS (
+  SELECT s.batch_id AS run, r.* FROM seen s JOIN reduced r ON r.PostId = s.PostId AND r.batch_id = s.previous
+)
+SELECT run AS batch_id, 'update_preimage' AS change_type, {_STAGED_LIST} FROM old
+UNION ALL
+SELECT s.batch_id, 'update_preimage', {", ".join(f"i.{c}" for c in STAGED_COLUMNS)}
+FROM seen s JOIN init i ON i.PostId = s.PostId WHERE s.previous IS NULL
+UNION ALL
+SELECT batch_id,
+       CASE WHEN previous IS NOT NULL OR PostId IN (SELECT PostId FROM init WHERE PostId IS NOT NULL)
+            THEN 'update_postimage' ELSE 'insert' END, {_STAGED_LIST}
+FROM seen
+UNION ALL SELECT batch_id, 'insert', {_STAGED_LIST} FROM nullrows
+"""
+
 INCREMENTAL_LOAD_AUDIT_SQL = _replay_ctes("LastActivityDate", _SNAPSHOT, 0) + """,
 src AS (
   SELECT batch_id, count(*) AS n

@@ -11,11 +11,11 @@ from forumlake.operators import incremental as I
 from forumlake.operators import marts as M
 from forumlake.operators.staging import stage_posts
 from forumlake.plans import inputs
-from forumlake.plans.ingest import load_dump
+from forumlake.plans.ingest import DumpLoad, load_dump
 from forumlake.plans.quality import SNAPSHOT_BOUND, validate_posts
 from forumlake.runtime import work_dir
-from forumlake.schemas import POST_FIELDS, USER_FIELDS
-from forumlake.sources.tables import VersionedTable, replace_table, save_as_table
+from forumlake.schemas import POST_FIELDS, STAGED_COLUMNS, USER_FIELDS
+from forumlake.sources.tables import VersionedTable, name_files, path_exists, replace_table, save_as_table
 
 
 def refresh(
@@ -35,21 +35,28 @@ def refresh(
     3. silver: the raw posts staged and upserted into the staged table
        (creation-date cursor; the first run is a full refresh);
     4. gold: the tag popularity mart and the one-big-table mart rebuilt from
-       the current staged table and the raw users, and registered in the
-       catalog (as ``<table_prefix>marts_top_tags`` and
-       ``<table_prefix>marts_posts_users``) at their explicit locations.
+       the current staged table and the raw users.
+
+    The tables are readable by name, with ``table_prefix`` before it:
+    ``raw_posts``, ``raw_users``, ``stg_posts``, ``marts_top_tags`` and
+    ``marts_posts_users``.  A later refresh under the same names replaces
+    each whole.  ``run_label`` must differ between refreshes of a warehouse.
     """
-    posts_load = load_dump(post_lines, POST_FIELDS, f"{warehouse}/bronze/posts")
-    users_load = load_dump(user_lines, USER_FIELDS, f"{warehouse}/bronze/users")
-    raw_posts = posts_load.table(spark)
-    raw_users = users_load.table(spark)
+    posts_load = load_dump(post_lines, POST_FIELDS, f"{warehouse}/bronze/posts-{run_label}")
+    users_load = load_dump(user_lines, USER_FIELDS, f"{warehouse}/bronze/users-{run_label}")
+    raw_posts = _name_raw(spark, posts_load, f"{table_prefix}raw_posts", warehouse)
+    raw_users = _name_raw(spark, users_load, f"{table_prefix}raw_users", warehouse)
 
-    report = replace_table(validate_posts(raw_posts, as_of), f"{warehouse}/quality/posts_report")
+    report = replace_table(validate_posts(raw_posts, as_of), f"{warehouse}/quality/posts_report-{run_label}")
     passed = report.agg(F.bool_and("success")).first()[0]
 
     loader = I.IncrementalLoader(VersionedTable(spark, f"{warehouse}/silver/stg_posts"), key="PostId", cursor="CreationDate")
     run = loader.apply(stage_posts(raw_posts), run_label, once=False)
-    staged = loader.table.read()
+    if loader.table.latest().key is not None:
+        # The marts read the whole table anyway; folding the increment in gives its name plain files.
+        loader.full_refresh(loader.table.read(), f"{run_label}, whole")
+    head = loader.table.version_path(loader.table.latest().version)
+    staged = name_files(spark, f"{table_prefix}stg_posts", head, STAGED_COLUMNS)
 
     top_tags = save_as_table(
         M.tag_post_counts(staged, exact=False), f"{table_prefix}marts_top_tags", f"{warehouse}/gold/marts_top_tags"
@@ -72,6 +79,23 @@ def refresh(
     )
 
 
+def _name_raw(spark: SparkSession, load: DumpLoad, name: str, warehouse: str) -> DataFrame:
+    if path_exists(spark, load.table_path):
+        return name_files(spark, name, load.table_path, load.columns)
+    return save_as_table(load.table(spark), name, f"{warehouse}/bronze/empty")
+
+
+def named_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all named tables from each month's dumps in turn; returns the posts-and-users mart."""
+    month = F.regexp_extract("dump_file", r"\d{4}-\d{2}", 0)
+    posts, users = inputs.post_dump_lines(spark, data_dir), inputs.user_dump_lines(spark, data_dir)
+    names = posts.select(month.alias("month")).union(users.select(month)).distinct()
+    warehouse = work_dir(spark, "named_tables")
+    for m in sorted(r[0] for r in names.collect()):  # one value per month
+        refresh(spark, posts.where(month == m), users.where(month == m), warehouse, run_label=m)
+    return spark.table("marts_posts_users")
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain over the stored dump lines into a fresh warehouse folder."""
     return refresh(

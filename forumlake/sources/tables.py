@@ -22,10 +22,11 @@ import json
 import uuid
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,15 +125,20 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def save_as_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace a catalog table stored at an explicit ``path``.
+    """Replace the named table by ``df``, stored in a new folder under ``path``.
 
-    An explicit location keeps the table readable from any session and lets
-    a rerun replace it; the catalog entry is recreated to point at it.
+    The name moves to the new files once they are complete, so readers see
+    the old table or the new one, and ``df`` may be built from the old one.
     """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    folder = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return name_files(df.sparkSession, name, folder, df.columns)
+
+
+def name_files(spark: SparkSession, name: str, path: str, columns: list[str]) -> DataFrame:
+    """Let ``name`` stand for the Parquet files at ``path``, whatever it stood for before."""
+    chosen = ", ".join(f"`{c}`" for c in columns)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {chosen} FROM parquet.`{path}`")
     return spark.table(name)
 
 
@@ -262,10 +268,61 @@ class VersionedTable:
         """Write a run's output to this writer's folder; invisible until committed."""
         df.write.mode("overwrite").parquet(self.own_path(version))
 
-    def commit(self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, key: str | None = None) -> Commit:
-        """Publish a written run by creating its commit entry; with ``key`` it is an increment."""
+    def changes(self) -> DataFrame:
+        """What each increment since the last whole table inserted or replaced.
+
+        Columns: ``source`` (the run's), ``change_type`` and the table's own.
+        A replaced row appears as ``update_preimage`` as it stood before, its
+        successor as ``update_postimage``, any other new row as ``insert``.
+        The feed is read from the committed increments themselves, so it
+        always agrees with the table.
+        """
+        runs = self.commits()
+        start = max(i for i, c in enumerate(runs) if c.key is None)
+        base, later = self._open(runs[start].version), runs[start + 1 :]
+        if not later:
+            return base.limit(0).select(F.lit("").alias("source"), F.lit("").alias("change_type"), "*")
+        key, columns = later[0].key, base.columns
+        row = F.struct(*columns)
+        parts = [self._open(c.version).select(F.lit(c.version).alias("_run"), F.lit(c.source).alias("source"), row.alias("row")) for c in later]
+        rows = reduce(DataFrame.unionByName, parts).withColumn("_key", F.col(f"row.{key}"))
+        order = Window.partitionBy("_key").orderBy("_run")
+        keyed = rows.where(F.col("_key").isNotNull()).withColumn("before", F.lag("row").over(order))
+        first = keyed.where(F.col("before").isNull()).select("_key", "source")
+        replaced = base.select(F.col(key).alias("_key"), row.alias("row")).join(first, "_key").select("_key", "source", "row")
+        known = replaced.select("_key").distinct().withColumn("stored", F.lit(True))
+        kind = F.when(F.col("before").isNotNull() | F.col("stored"), "update_postimage").otherwise("insert")
+
+        def feed(df: DataFrame, change) -> DataFrame:
+            return df.select("source", change.alias("change_type"), "row.*")
+
+        return (
+            feed(replaced, F.lit("update_preimage"))
+            .unionByName(feed(keyed.where(F.col("before").isNotNull()).select("source", F.col("before").alias("row")), F.lit("update_preimage")))
+            .unionByName(feed(keyed.join(known, "_key", "left"), kind))
+            .unionByName(feed(rows.where(F.col("_key").isNull()), F.lit("insert")))
+        )
+
+    def note_idle(self, counts: dict) -> None:
+        """Keep the counts of a run that had nothing to commit."""
+        create_text_once(self.spark, f"{self.path}/_idle/{quote(counts['source'], safe='')}.json", json.dumps(counts))
+
+    def run_counts(self) -> list[dict]:
+        """Counts of all increments and idle runs (one small entry a run)."""
+        idle = f"{self.path}/_idle"
+        return [e["counts"] for e in self._read_entries() if e.get("counts")] + [
+            json.loads(read_text(self.spark, f"{idle}/{n}")) for n in list_files(self.spark, idle, ".json")
+        ]
+
+    def commit(
+        self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, key: str | None = None, counts: dict | None = None
+    ) -> Commit:
+        """Publish a written run by creating its commit entry; with ``key`` it is an increment.
+
+        ``counts``, what the run read and changed, become part of the entry.
+        """
         folder = self._own_folder(version)
-        entry = {"version": version, "source": source, "cursor": cursor, "mark": _iso(mark), "rows": rows, "folder": folder, "key": key}
+        entry = {"version": version, "source": source, "cursor": cursor, "mark": _iso(mark), "rows": rows, "folder": folder, "key": key, "counts": counts}
         self._create_entry(entry)
         commit = Commit(version, source, cursor, mark, rows, entry["folder"], key)
         self._remember(commit)
@@ -379,7 +436,7 @@ class PartitionedVersionedTable(VersionedTable):
         return partition_values(self.spark, self.version_path(version), self.partition_column)
 
     def commit_parts(
-        self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, manifest: dict[str, int]
+        self, version: int, source: str | None, cursor: str | None, mark, rows: int | None, manifest: dict[str, int], counts: dict | None = None
     ) -> Commit:
         """Publish a run with the manifest of partition folders making up the table."""
         ordered = sorted(manifest.items())
@@ -391,6 +448,7 @@ class PartitionedVersionedTable(VersionedTable):
             "mark": _iso(mark),
             "rows": rows,
             "manifest": [[p, r] for p, r in ordered],
+            "counts": counts,
         }
         self._create_entry(entry)
         commit = PartCommit(version, source, cursor, mark, rows, entry["folder"], manifest=tuple(ordered))

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from forumlake.operators import incremental as I
+from forumlake.operators.marts import posts_users_wide
 from forumlake.operators.partitioned import PARTITION_COLUMN, PartitionedUpsertLoader
-from forumlake.plans import inputs
+from forumlake.operators.staging import stage_posts
+from forumlake.plans import inputs, pipeline
 from forumlake.plans import loads as P
+from forumlake.plans.ingest import load_dump
 from forumlake.runtime import work_dir
+from forumlake.schemas import POST_COLUMNS, POST_FIELDS, STAGED_COLUMNS, USER_COLUMNS, USER_FIELDS
 from forumlake.sources.tables import VersionedTable
 from tests.oracle import assert_same
 
@@ -156,6 +162,7 @@ LOADS = [
     "gated_incremental_load",
     "partitioned_upsert",
     "silver_drift_report",
+    "staged_change_feed",
 ]
 
 
@@ -165,16 +172,81 @@ def test_loads_match_reference_sql(spark, data_root, name):
     assert_same(getattr(P, name)(spark, data), data, getattr(P, name.upper() + "_SQL"))
 
 
-def test_dump_upserts_run_after_the_extracts(spark, data_root):
+def _rank(row, names):
+    """Sort key of a row by the named columns, NULL lowest."""
+    return [(row[c] is not None, row[c] if row[c] is not None else 0) for c in names]
+
+
+def _content(rows):
+    return Counter(repr(sorted(r.asDict().items())) for r in rows)
+
+
+def test_posts_dump_upsert_matches_a_replay(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    table = P.incremental_load_by_activity(spark, data).collect()
+    lines = inputs.post_dump_lines(spark, data)
+    load = load_dump(lines, POST_FIELDS, f"{work_dir(spark, 'test_replay')}/posts").records(spark)
+    order = ["LastActivityDate", "Score", *[c for c in STAGED_COLUMNS if c not in ("LastActivityDate", "Score")]]
+    for (name,) in sorted(lines.select("dump_file").distinct().collect()):
+        mark = max(r.LastActivityDate for r in table if r.LastActivityDate)
+        source = stage_posts(load.where(F.col("dump_file") == name).select(*POST_COLUMNS)).collect()
+        source = [r for r in source if r.LastActivityDate and r.LastActivityDate > mark]
+        best = {r.PostId: r for r in sorted(source, key=lambda r: _rank(r, order)) if r.PostId is not None}
+        nulls = {repr(r): r for r in source if r.PostId is None}
+        table = [r for r in table if r.PostId not in best] + list(best.values()) + list(nulls.values())
+    assert _content(P.posts_dump_upsert(spark, data).collect()) == _content(table)
+
+
+def test_users_dump_upsert_matches_a_replay(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    load = load_dump(inputs.user_dump_lines(spark, data), USER_FIELDS, f"{work_dir(spark, 'test_replay')}/users")
+    records = sorted(load.records(spark).collect(), key=lambda r: _rank(r, ["LastAccessDate", "dump_file", "line_no"]))
+    best = {r.Id: r for r in records if r.Id is not None}
+    expected = [r for r in inputs.users(spark, data).collect() if r.Id not in best]
+    expected += [Row(**{c: r[c] for c in USER_COLUMNS}) for r in [*best.values(), *[r for r in records if r.Id is None]]]
+    assert _content(P.users_dump_upsert(spark, data).collect()) == _content(expected)
+
+
+def test_audit_stands_with_its_commit(spark):
+    table = VersionedTable(spark, f"{work_dir(spark, 'test_audit')}/t")
+    loader = I.IncrementalLoader(table, cursor="LastActivityDate")
+    loader.apply(spark.createDataFrame([(1, _t(0), 1, "a")], SCHEMA), "0")
+    loader._publish(loader.prepare(spark.createDataFrame([(1, _t(1), 1, "b"), (2, _t(1), 1, "c")], SCHEMA), "1"))  # stopped right after its commit
+    again = I.IncrementalLoader(VersionedTable(spark, table.path), cursor="LastActivityDate")
+    again.apply(spark.createDataFrame([(1, _t(1), 1, "b")], SCHEMA), "2")
+    rows = [(r.source, r.mark_before, r.inserted_rows, r.updated_rows, r.rows_after, r.wrote) for r in I.load_audit(again.table).collect()]
+    assert rows == [("1", _t(0), 1, 1, 2, True), ("2", _t(1), 0, 0, 2, False)]
+
+
+def test_sync_with_dump_deletes_what_the_dump_lacks(spark):
+    table = VersionedTable(spark, f"{work_dir(spark, 'test_sync')}/t")
+    rows = [(1, _t(0), 1, "same"), (2, _t(0), 1, None), (3, _t(0), 1, "gone"), (4, _t(0), 1, "twice"), (4, _t(0), 1, "twice"), (None, _t(0), 1, "n")]
+    I.IncrementalLoader(table, cursor=None).full_refresh(spark.createDataFrame(rows, SCHEMA))
+    dump = spark.createDataFrame([(1, _t(0), 1, "same"), (2, _t(0), 1, ""), (4, _t(0), 1, "twice"), (5, _t(0), 1, "new")], SCHEMA)
+    changed = {tuple(r) for r in I.sync_with_dump(table, dump, "PostId", "dump").collect()}
+    assert changed == {(2, "update", 1), (3, "delete", 1), (4, "update", 2), (5, "insert", 0)}
+    assert _content(table.read().collect()) == _content(dump.collect())
+
+
+def test_named_tables_hold_the_last_refresh(spark, data_root):
     data = os.path.join(data_root, "sf0.001")
-    by_activity = P.incremental_load_by_activity(spark, data).count()
-    after_dumps = P.posts_dump_upsert(spark, data)
-    assert after_dumps.count() >= by_activity
-    users = P.users_dump_upsert(spark, data)
-    ids = users.where(F.col("Id").isNotNull()).groupBy("Id").count()
-    stored = inputs.users(spark, data)
-    assert users.columns == stored.columns
-    assert ids.join(stored.groupBy("Id").count().withColumnRenamed("count", "n"), "Id").where("count > n").count() == 0
+    got = pipeline.named_tables_refresh(spark, data)
+    root = work_dir(spark, "test_named")
+    posts = load_dump(inputs.post_dump_lines(spark, data), POST_FIELDS, f"{root}/posts").records(spark)
+    users = load_dump(inputs.user_dump_lines(spark, data), USER_FIELDS, f"{root}/users").records(spark)
+    months = sorted({r[0][6:13] for r in posts.select("dump_file").distinct().collect()})
+    staged = None
+    for m in months:
+        rows = stage_posts(posts.where(F.col("dump_file").contains(m)).select(*POST_COLUMNS))
+        if staged is not None:
+            rows = I.reduce_source(I.cursor_filter(rows, "CreationDate", I.high_water_mark(staged, "CreationDate")), "PostId")
+        staged = rows if staged is None else I.merge_upsert(staged, rows, "PostId")
+    last = users.where(F.col("dump_file").contains(months[-1])).select(*USER_COLUMNS)
+    assert _content(spark.table("raw_users").collect()) == _content(last.collect())
+    assert _content(spark.table("stg_posts").collect()) == _content(staged.collect())
+    assert _content(got.collect()) == _content(posts_users_wide(staged, last).collect())
+    summary = {r.table_name: r.rows for r in pipeline.end_to_end_refresh(spark, data).collect()}
+    assert summary["raw_posts"] == posts.count() == summary["stg_posts"] and summary["marts_top_tags"] == spark.table("qa_marts_top_tags").count()
 
 
 @pytest.mark.parametrize("monthly", [False, True])

@@ -96,10 +96,12 @@ def test_catalog_table_replace_and_read(spark):
 
     path = f"{work_dir(spark, 'test_catalog')}/marts_top_tags"
     first = spark.createDataFrame([("sql", 3)], "tag_exploded string, tags_count bigint")
-    save_as_table(first, "test_marts_top_tags", path)
+    old = save_as_table(first, "test_marts_top_tags", path)
     second = spark.createDataFrame([("sql", 4), ("c++", 1)], "tag_exploded string, tags_count bigint")
     save_as_table(second, "test_marts_top_tags", path)
     assert spark.catalog.tableExists("test_marts_top_tags")
     assert sorted(map(tuple, read_table(spark, "test_marts_top_tags").collect())) == [("c++", 1), ("sql", 4)]
-    assert read_table(spark, path).count() == 2
-    spark.sql("DROP TABLE test_marts_top_tags")
+    assert [tuple(r) for r in old.collect()] == [("sql", 3)]  # a reader that began before still finds its files
+    wider = read_table(spark, "test_marts_top_tags").withColumn("new", F.lit(1))
+    assert save_as_table(wider, "test_marts_top_tags", path).columns == ["tag_exploded", "tags_count", "new"]
+    spark.sql("DROP VIEW test_marts_top_tags")
