@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forumlake.llm.bits import bit_array, is_set
 from forumlake.llm.text import map_texts, mix, rolling, tokenize, word_table
-from forumlake.runtime import work_dir
+from forumlake.runtime import with_row_keys, work_dir
 
 # In any ten words of which eight are equal, at least one mask finds five equal ones.
 MASKS = [(0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 2, 3, 4)]
@@ -118,5 +118,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, log2_bits: int = LOG2
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that copy no benchmark item, with all their columns."""
-    leaks = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    rows = with_row_keys(documents, work_dir(documents.sparkSession, "clean"))
+    # Rows go by their own keys, as a doc_id may be null or stand in several rows.
+    leaks = find_leaks(rows.select(F.col("row").alias("doc_id"), "record.text"), benchmark).select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaks, "row", "left_anti").select("record.*")

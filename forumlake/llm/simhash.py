@@ -14,12 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.components import connected
 from forumlake.llm.text import map_texts
-from forumlake.runtime import work_dir
+from forumlake.runtime import with_row_keys, work_dir
 
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -50,12 +50,12 @@ def fingerprint(text: str, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every document; null texts count as empty."""
+    """``fingerprint`` of every document in place of its ``text``, with its other columns; null texts count as empty."""
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "fingerprint": [fingerprint(t, shingle) for t in frame["text"]]})
+        return frame.drop(columns="text").assign(fingerprint=[fingerprint(t, shingle) for t in frame["text"]])
 
-    return map_texts(documents.select("doc_id", "text"), run, "doc_id long, fingerprint long")
+    return map_texts(documents, run, ", ".join(f"{name} {kind}" for name, kind in [*documents.drop("text").dtypes, ("fingerprint", "long")]))
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
@@ -189,6 +189,19 @@ def links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFram
     return spread.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(run, "a long, b long")
 
 
+def group_firsts(prints: DataFrame, first: Column, radius: int, root: str) -> DataFrame:
+    """Each ``fingerprint`` with the least ``first``, a minimum over rows, of all fingerprints that links reach."""
+    spark = prints.sparkSession
+    links(prints, radius).write.parquet(f"{root}/links")
+    groups = connected(spark.read.parquet(f"{root}/links"), f"{root}/groups")
+    firsts = prints.groupBy("fingerprint").agg(first.alias("first"))
+    named = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    named.write.parquet(f"{root}/named")
+    named = spark.read.parquet(f"{root}/named")
+    lowest = named.groupBy("root").agg(F.min("first").alias("first"))
+    return named.drop("first").join(lowest, "root").select("fingerprint", "first")
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
     """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -199,20 +212,23 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, radius: int =
     """
     spark = documents.sparkSession
     root = work_dir(spark, "simhash")
-    fingerprints(documents, shingle).write.parquet(f"{root}/prints")
+    fingerprints(documents.select("doc_id", "text"), shingle).write.parquet(f"{root}/prints")
     prints = spark.read.parquet(f"{root}/prints")
-    links(prints, radius).write.parquet(f"{root}/links")
-    groups = connected(spark.read.parquet(f"{root}/links"), f"{root}/groups")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    named = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left").select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    named.write.parquet(f"{root}/named")
-    named = spark.read.parquet(f"{root}/named")
-    lowest = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = named.join(lowest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = group_firsts(prints, F.min("doc_id"), radius, root)
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_first(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each near-duplicate group, with all its columns."""
-    kept = near_duplicates(documents, shingle, radius).where("doc_id <=> component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One row of each near-duplicate group, with all its columns: that with the smallest ``doc_id``.
+
+    A row without a ``doc_id`` is kept only if its whole group has none; of
+    rows that share the smallest ``doc_id`` one is kept.
+    """
+    spark = documents.sparkSession
+    root = work_dir(spark, "first")
+    rows = with_row_keys(documents, f"{root}/rows")
+    # Nulls would turn the ids into floating-point numbers on their way through pandas.
+    order = [F.isnull("record.doc_id").alias("unnamed"), F.coalesce("record.doc_id", F.lit(0)).alias("doc_id"), "row"]
+    fingerprints(rows.select(*order, "record.text"), shingle).write.parquet(f"{root}/prints")
+    firsts = group_firsts(spark.read.parquet(f"{root}/prints"), F.min(F.struct("unnamed", "doc_id", "row")), radius, root)
+    return rows.join(firsts.select("first.row").distinct(), "row", "left_semi").select("record.*")
