@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.bits import bit_array, is_set
-from forumlake.llm.text import map_texts, mix, rolling, tokenize, word_table
+from forumlake.llm.text import map_texts, mix, rolling, split_unspaced, tokenize, word_table
 from forumlake.runtime import with_row_keys, work_dir
 
 # In any ten words of which eight are equal, at least one mask finds five equal ones.
 MASKS = [(0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 2, 3, 4)]
-MIN_WORDS = 10  # shorter items are too common to tell a copy
+MIN_WORDS = 5  # shorter items are too common to tell a copy
+CHANGEABLE = 10  # shorter items are copied only word for word: one other word makes another question
 WINDOW = 20  # words that are compared; the whole item if it is shorter
 SIMILARITY = 0.8
 LOG2_BITS = 24  # filter of benchmark seeds, 2 MB; longer benchmarks let more documents' seeds through to the join
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every lower-case word and the number of the text it stands in."""
-    t = tokenize(texts, word_table(), lower=True)
+    """Hash of every lower-case word and the number of the text it stands in; letters of unspaced scripts are words."""
+    t = split_unspaced(tokenize(texts, word_table(), lower=True))
     return rolling(t.codes)(t.starts, t.ends), t.text
 
 
@@ -45,23 +46,28 @@ def seeds(words: np.ndarray, text: np.ndarray) -> list[tuple[np.ndarray, np.ndar
 
 
 def overlap(a: np.ndarray, b: np.ndarray, shift: int) -> int:
-    """Most equal words in any window when b[i] stands beside a[i + shift]; 0 if too few are equal."""
+    """Most equal words in any window when b[i] stands beside a[i + shift]; 0 if too few are equal.
+
+    Words of b that stand beyond the edges of a count as unequal.
+    """
     size = min(len(b), WINDOW)
     low, high = max(0, -shift), min(len(b), len(a) - shift)
-    if high - low < size:
-        return 0
-    sums = np.concatenate([[0], np.cumsum(a[low + shift : high + shift] == b[low:high])])
+    first, last = max(0, low - size), min(len(b), high + size)
+    equal = np.zeros(last - first + 1, np.int64)
+    equal[low - first + 1 : high - first + 1] = a[low + shift : high + shift] == b[low:high]
+    sums = np.cumsum(equal)
     most = int((sums[size:] - sums[:-size]).max())
-    return most if most >= SIMILARITY * size else 0
+    return most if most >= (SIMILARITY * size if size >= CHANGEABLE else size) else 0
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, log2_bits: int = LOG2_BITS) -> DataFrame:
     """One row per document and benchmark item that it copies: ``doc_id``, ``item_id`` and ``words``.
 
     A copy is a window of 20 words, or the whole item if it is shorter, with
-    80% of the words equal in place.  Items of fewer than ten words, null
-    and empty texts match nothing.  ``words`` is the most equal words found
-    in a window.
+    80% of the words equal in place; a document may begin or end within the
+    window.  Items of five to nine words must be copied word for word.
+    Shorter items, null and empty texts match nothing.  ``words`` is the
+    most equal words found in a window.
     """
     spark = documents.sparkSession
     root = work_dir(spark, "leaks")

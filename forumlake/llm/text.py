@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame
 # the number of rows in an Arrow batch.
 SLICE_CHARS = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
+# Scripts written without spaces between words, as Unicode names their characters.
+UNSPACED = ("CJK ", "HIRAGANA ", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO ", "YI ", "THAI ", "LAO ", "KHMER ", "MYANMAR ", "TAI ", "NEW TAI ", "JAVANESE ", "BALINESE ")
 
 
 class Tokens(NamedTuple):
@@ -55,6 +58,24 @@ def tokenize(texts: list[str], kinds: np.ndarray, lower: bool = False) -> Tokens
     return Tokens(codes, offsets, starts, ends, np.searchsorted(offsets, starts, "right") - 1)
 
 
+@lru_cache(maxsize=1)
+def unspaced_table() -> np.ndarray:
+    """True for letters of scripts without spaces between words."""
+    return np.fromiter((unicodedata.name(chr(i), "").startswith(UNSPACED) for i in range(0x10000)), bool, 0x10000) & (word_table() == 1)
+
+
+def split_unspaced(t: Tokens) -> Tokens:
+    """The words in ``t``, with each letter of an unspaced script as a word of its own."""
+    low = np.minimum(t.codes, 0xFFFF)
+    single = unspaced_table()[low]
+    if not single.any():
+        return t
+    word = word_table()[low] == 1
+    cuts = np.flatnonzero((single[1:] | single[:-1]) & word[1:] & word[:-1]) + 1
+    starts, ends = (np.sort(np.concatenate([x, cuts])) for x in (t.starts, t.ends))
+    return t._replace(starts=starts, ends=ends, text=np.searchsorted(t.offsets, starts, "right") - 1)
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
