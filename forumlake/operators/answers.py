@@ -47,7 +47,8 @@ def answer_times(staged: DataFrame) -> DataFrame:
 def _hours(later: str, earlier: str):
     """Hours between two timestamps without time zone; NULL when ``later`` comes first."""
     gap = F.col(later) - F.col(earlier)
-    seconds = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60
+    # Days as a long: dates may lie a century apart.
+    seconds = (F.extract(F.lit("DAY"), gap).cast("long") * 24 + F.extract(F.lit("HOUR"), gap)) * 3600 + F.extract(F.lit("MINUTE"), gap) * 60
     return F.when(F.col(later) >= F.col(earlier), (seconds + F.extract(F.lit("SECOND"), gap)).cast("double") / 3600)
 
 

@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from forumlake.functions import timestamp_literal
 from forumlake.runtime import broadcast_if_small
-from forumlake.sources.tables import VersionedTable
+from forumlake.sources.tables import Commit, CommitConflict, VersionedTable
 
 DEFAULT_TIE_BREAK = ("LastActivityDate", "Score")
 
@@ -60,13 +62,16 @@ def reduce_source(df: DataFrame, key: str, tie_break: tuple[str, ...] = DEFAULT_
 
 def align_columns(target: DataFrame, source: DataFrame, add_new_columns: bool = False) -> DataFrame:
     """``source`` with the target's columns and types, new columns last if they are allowed."""
-    extra = [c for c in source.columns if c not in target.columns]
+    wanted, given = target.schema, source.schema
+    extra = [c for c in given.names if c not in wanted.names]
     if extra and not add_new_columns:
         raise ValueError(f"source has columns the target lacks: {extra}")
-    missing = [c for c in target.columns if c not in source.columns]
+    missing = [c for c in wanted.names if c not in given.names]
     if missing:
         raise ValueError(f"source lacks target columns: {missing}")
-    return source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns], *extra)
+    if [(f.name, f.dataType) for f in wanted] == [(f.name, f.dataType) for f in given]:
+        return source
+    return source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in wanted], *extra)
 
 
 def merge_upsert(
@@ -139,19 +144,49 @@ def merge_counts(
     )
 
 
+class ChangeCounts(NamedTuple):
+    """What one run did to the table."""
+
+    inserted_rows: int
+    updated_rows: int
+    rows_after: int
+
+
 @dataclass(frozen=True)
 class RunReport:
-    """Audit record of one run of an incremental load."""
+    """Audit record of one run of an incremental load.
 
+    What the run inserted and replaced is counted from the table's files when
+    it is first asked for, so loads that nobody audits pay nothing for it.
+    """
+
+    table: VersionedTable
     source: str
     mark_before: dt.datetime | None
     rows_read: int
     rows_past_cursor: int
-    inserted_rows: int
-    updated_rows: int
-    rows_after: int
+    version: int  # the table's version after the run
     wrote: bool
-    version: int | None
+    known: ChangeCounts | None = None
+
+    @cached_property
+    def counts(self) -> ChangeCounts:
+        if self.known is not None:
+            return self.known
+        counts = change_counts(self.table)[self.version]
+        return counts if self.wrote else ChangeCounts(0, 0, counts.rows_after)
+
+    @property
+    def inserted_rows(self) -> int:
+        return self.counts.inserted_rows
+
+    @property
+    def updated_rows(self) -> int:
+        return self.counts.updated_rows
+
+    @property
+    def rows_after(self) -> int:
+        return self.counts.rows_after
 
 
 @dataclass
@@ -164,10 +199,9 @@ class PreparedRun:
     mark_after: dt.datetime | None
     rows_read: int
     rows_past_cursor: int
-    inserted_rows: int
-    updated_rows: int
-    rows_after: int
+    rows: int | None = None  # in the table afterwards, or in the increment
     manifest: dict | None = None
+    known: ChangeCounts | None = None
 
 
 class IncrementalLoader:
@@ -236,7 +270,7 @@ class IncrementalLoader:
         m = obs.get
         rows = int(m.get("rows", 0) or 0)
         self.table.commit(version, source, self.cursor, m.get("mark"), rows)
-        return RunReport(source, None, rows, rows, rows, 0, rows, True, version)
+        return RunReport(self.table, source, None, rows, rows, version, True, ChangeCounts(rows, 0, rows))
 
     def prepare(self, source_df: DataFrame, source: str) -> PreparedRun | None:
         """Write one run's output without committing it."""
@@ -247,7 +281,7 @@ class IncrementalLoader:
         version = head.version + 1
         increment, rows_read, rows_past, source_rows, newest = self._stage_increment(source_df, version, mark)
         if rows_past == 0:
-            return PreparedRun(version, source, mark, mark, rows_read, 0, 0, 0, head.rows or 0)
+            return PreparedRun(head.version, source, mark, mark, rows_read, 0)
         return self._merge_and_write(head, version, source, mark, increment, rows_read, rows_past, source_rows, newest)
 
     def _stage_increment(self, source_df: DataFrame, version: int, mark):
@@ -264,63 +298,57 @@ class IncrementalLoader:
         reduced.write.mode("overwrite").parquet(staging)
         rows_past = int(pass_obs.get.get("rows", 0) or 0)
         source_rows = int(reduced_obs.get.get("rows", 0) or 0)
-        return self.spark.read.parquet(staging), rows_read, rows_past, source_rows, reduced_obs.get.get("mark")
+        return self.spark.read.schema(reduced.schema).parquet(staging), rows_read, rows_past, source_rows, reduced_obs.get.get("mark")
 
     def _increment_path(self, version: int) -> str:
         return self.table.own_path(version)
 
     def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows, newest) -> PreparedRun:
-        """Count what the written increment replaces; the rest of the table is only read by key and cursor."""
-        keys = increment.where(F.col(self.key).isNotNull()).select(self.key, F.lit(True).alias("_replaced"))
-        columns = [self.key] if self.cursor in (None, self.key) else [self.key, self.cursor]
-        seen = self.table.read(head.version, columns).join(broadcast_if_small(keys, source_rows, self.spark), self.key, "left")
-        kept_mark = F.max(F.when(F.col("_replaced").isNull(), F.col(self.cursor))) if self.cursor else F.lit(None)
-        counts = seen.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("_replaced").alias("updated"),
-            F.count_distinct(F.when(F.col("_replaced"), F.col(self.key))).alias("matched"),
-            kept_mark.alias("mark"),
-        ).first()
-        return PreparedRun(
-            version=version,
-            source=source,
-            mark_before=mark,
-            mark_after=max([m for m in (counts["mark"], newest) if m is not None], default=None),
-            rows_read=rows_read,
-            rows_past_cursor=rows_past,
-            inserted_rows=source_rows - counts["matched"],
-            updated_rows=counts["updated"],
-            rows_after=counts["rows"] - counts["updated"] + source_rows,
-        )
+        """The written increment as it is; the table is not read."""
+        newest = self._mark_after(head, increment, source_rows, newest)
+        return PreparedRun(version, source, mark, newest, rows_read, rows_past, source_rows)
+
+    def _mark_after(self, head, increment: DataFrame, source_rows: int, newest):
+        """Greatest cursor of the table once ``increment`` is in it.
+
+        Rows that pass a strict mark are newer than the whole table.  With a
+        lookback, the row that held the mark may be replaced by an older one,
+        so the table's keys and cursors are read.
+        """
+        if self.cursor is None or self.lookback is None:
+            return newest
+        keys = increment.where(F.col(self.key).isNotNull()).select(self.key)
+        stored = self.table.read(head.version, list({self.key: 0, self.cursor: 0}))
+        kept = high_water_mark(stored.join(broadcast_if_small(keys, source_rows, self.spark), self.key, "left_anti"), self.cursor)
+        return max([m for m in (kept, newest) if m is not None], default=None)
 
     def commit(self, run: PreparedRun) -> RunReport:
         wrote = run.rows_past_cursor > 0
         if wrote:
             self._publish(run)
         else:
-            self.table.note_idle(run_counts(run))
-        return RunReport(
-            run.source,
-            run.mark_before,
-            run.rows_read,
-            run.rows_past_cursor,
-            run.inserted_rows,
-            run.updated_rows,
-            run.rows_after,
-            wrote,
-            run.version if wrote else None,
-        )
+            self.table.note_idle(run_record(run))
+        return RunReport(self.table, run.source, run.mark_before, run.rows_read, run.rows_past_cursor, run.version, wrote, run.known)
 
     def _publish(self, run: PreparedRun) -> None:
-        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows_after, self.key, run_counts(run))
-
-    def apply(self, source_df: DataFrame, source: str, once: bool = True) -> RunReport | None:
-        """One run; None when ``once`` and this source was already committed."""
-        if once and source in self.applied_sources():
-            return None
-        if not self.table.exists():
-            return self.full_refresh(source_df, source)
-        return self.commit(self.prepare(source_df, source))
+        self.table.commit(run.version, run.source, self.cursor, run.mark_after, run.rows, self.key, run_record(run))
+
+    def apply(self, source_df: DataFrame, source: str, once: bool = True, refresh: bool = False) -> RunReport | None:
+        """One run; None when ``once`` and this source was already committed.
+
+        With ``refresh``, or when there is no table yet, the rows become the
+        whole table.  If another writer commits first, the run is done again
+        on top of that writer's, so neither loses rows.
+        """
+        while True:
+            if once and source in self.applied_sources():
+                return None
+            try:
+                if refresh or not self.table.exists():
+                    return self.full_refresh(source_df, source)
+                return self.commit(self.prepare(source_df, source))
+            except CommitConflict:
+                self.table.refresh()
 
 
 AUDIT_SCHEMA = (
@@ -329,24 +357,72 @@ AUDIT_SCHEMA = (
 )
 
 
-def run_counts(run: PreparedRun) -> dict:
-    """The audit record of a run as kept in the table's log."""
-    return {
+def run_record(run: PreparedRun) -> dict:
+    """What the table's log keeps of a run for its audit."""
+    record = {
         "source": run.source,
+        "version": run.version,
         "mark_before": run.mark_before.isoformat() if run.mark_before is not None else None,
         "rows_read": run.rows_read,
         "rows_past_cursor": run.rows_past_cursor,
-        "inserted_rows": run.inserted_rows,
-        "updated_rows": run.updated_rows,
-        "rows_after": run.rows_after,
         "wrote": run.rows_past_cursor > 0,
     }
+    return record | (run.known._asdict() if run.known is not None else {})
+
+
+def change_counts(table: VersionedTable) -> dict[int, ChangeCounts]:
+    """What every version of ``table`` inserted and replaced, by version.
+
+    One query for each whole table in the log compares the keys of the
+    increments since with the keys that it holds; no other column is read.
+    """
+    counts: dict[int, ChangeCounts] = {}
+    chain: list[Commit] = []
+    for commit in [*table.commits(), None]:
+        if chain and (commit is None or commit.key is None):
+            counts |= _chain_counts(table, chain)
+            chain = []
+        if commit is not None:
+            chain.append(commit)
+    return counts
+
+
+def _chain_counts(table: VersionedTable, chain: list[Commit]) -> dict[int, ChangeCounts]:
+    """Counts of a whole table and of the increments on top of it."""
+    whole, later = chain[0], chain[1:]
+    total = whole.rows if whole.rows is not None else table.read(whole.version).count()
+    counts = {whole.version: ChangeCounts(total, 0, total)}
+    if not later:
+        return counts
+    key = later[0].key
+    base = table.spark.read.parquet(table.version_path(whole.version))
+    runs = [table.spark.read.parquet(table.version_path(c.version)).select(key, F.lit(c.version).alias("run")) for c in later]
+    keys = reduce(DataFrame.unionByName, runs).where(F.col(key).isNotNull())
+    # How often the key was written before: by earlier increments, or else by the whole table.
+    nth = F.row_number().over(Window.partitionBy(key).orderBy("run"))
+    stored = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("stored"))
+    before = F.when(nth > 1, 1).otherwise(F.coalesce("stored", F.lit(0)))
+    replaced = keys.join(stored, key, "left").select("run", before.alias("before")).groupBy("run")
+    replaced = {r["run"]: r for r in replaced.agg(F.sum("before").alias("rows"), F.count_if(F.col("before") > 0).alias("keys")).collect()}
+    for commit in later:
+        hit = replaced.get(commit.version)
+        rows, matched = (hit["rows"], hit["keys"]) if hit else (0, 0)
+        total += commit.rows - rows
+        counts[commit.version] = ChangeCounts(commit.rows - matched, rows, total)
+    return counts
 
 
 def load_audit(table: VersionedTable) -> DataFrame:
-    """One row per run after the first load, read from the log that also commits the runs."""
-    rows = [{**c, "mark_before": c["mark_before"] and dt.datetime.fromisoformat(c["mark_before"])} for c in table.run_counts()]
-    return table.spark.createDataFrame([tuple(r.values()) for r in rows], AUDIT_SCHEMA)
+    """One row per run after the first load, from the log that also commits the runs."""
+    records = table.run_counts()
+    counts = {} if all("rows_after" in r for r in records) else change_counts(table)
+    rows = []
+    for r in records:
+        mark = dt.datetime.fromisoformat(r["mark_before"]) if r["mark_before"] else None
+        known = ChangeCounts(*(r[c] for c in ChangeCounts._fields)) if "rows_after" in r else counts[r["version"]]
+        changed = known[:2] if r["wrote"] else (0, 0)
+        rows.append((r["source"], mark, r["rows_read"], r["rows_past_cursor"], *changed, known.rows_after, r["wrote"]))
+    return table.spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
 def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
@@ -355,7 +431,9 @@ def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     ``after`` holds each key once.  A key stored several times before counts
     as updated.  Rows are compared by digest, so whole texts are not shuffled.
     """
-    content = F.sha2(F.to_json(F.struct(*before.columns)), 256)
+    # As text, timestamps keep their microseconds, which JSON would cut.
+    exact = [F.col(c).cast("string").alias(c) if kind.startswith("timestamp") else F.col(c) for c, kind in before.dtypes]
+    content = F.sha2(F.to_json(F.struct(*exact)), 256)
     old = before.where(F.col(key).isNotNull()).select(key, content.alias("old")).groupBy(key)
     old = old.agg(F.count(F.lit(1)).alias("target_rows"), F.max("old").alias("old"))
     new = after.where(F.col(key).isNotNull()).select(key, content.alias("new"))
@@ -396,6 +474,4 @@ def incremental_upsert(
     committed run or when asked, else a cursor-filtered merge on ``unique_key``
     (nothing is written when no row is newer than the table's mark)."""
     loader = IncrementalLoader(table, key=unique_key, cursor=updated_at)
-    if full_refresh or not table.exists():
-        return loader.full_refresh(df, source)
-    return loader.commit(loader.prepare(df, source))
+    return loader.apply(df, source, once=False, refresh=full_refresh)

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.incremental import (
     DEFAULT_TIE_BREAK,
+    ChangeCounts,
     IncrementalLoader,
     PreparedRun,
     RunReport,
     merge_upsert,
     month_key,
-    run_counts,
+    run_record,
 )
 from forumlake.runtime import broadcast_if_small
 from forumlake.sources.tables import NULL_PART, PartitionedVersionedTable
@@ -60,7 +61,7 @@ class PartitionedUpsertLoader(IncrementalLoader):
         m = obs.get
         rows = int(m.get("rows", 0) or 0)
         self.table.commit_parts(version, source, self.cursor, m.get("mark"), rows, {p: version for p in parts})
-        return RunReport(source, None, rows, rows, rows, 0, rows, True, version)
+        return RunReport(self.table, source, None, rows, rows, version, True, ChangeCounts(rows, 0, rows))
 
     def _increment_path(self, version: int) -> str:
         return f"{self.table.path}/_staging/{self.table.own_path(version).rsplit('/', 1)[-1]}"
@@ -99,11 +100,10 @@ class PartitionedUpsertLoader(IncrementalLoader):
             mark_after=max([m for m in (hits["mark"], newest) if m is not None], default=None),
             rows_read=rows_read,
             rows_past_cursor=rows_past,
-            inserted_rows=source_rows - matched,
-            updated_rows=updated,
-            rows_after=rows_after,
+            rows=rows_after,
             manifest=new_manifest,
+            known=ChangeCounts(source_rows - matched, updated, rows_after),
         )
 
     def _publish(self, run: PreparedRun) -> None:
-        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows_after, run.manifest or {}, run_counts(run))
+        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows, run.manifest or {}, run_record(run))

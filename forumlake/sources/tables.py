@@ -157,6 +157,10 @@ def _ts(value: str | None) -> dt.datetime | None:
     return dt.datetime.fromisoformat(value) if value else None
 
 
+class CommitConflict(RuntimeError):
+    """Another writer committed this version first."""
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -332,9 +336,8 @@ class VersionedTable:
         entry["committed_at"] = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None).isoformat()
         if not create_text_once(self.spark, self._entry_path(entry["version"]), json.dumps(entry)):
             existing = json.loads(read_text(self.spark, self._entry_path(entry["version"])))
-            if existing.get("source") != entry.get("source"):
-                raise RuntimeError(f"run {entry['version']} of {self.path} was committed by another writer")
-            entry["folder"] = existing.get("folder")  # an earlier attempt at the same run stands
+            if existing.get("folder") != entry["folder"]:
+                raise CommitConflict(f"run {entry['version']} of {self.path} was committed by another writer")
 
     def _remember(self, commit: Commit) -> None:
         if self._commits is not None:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from forumlake.operators.answers import answer_latency
+from forumlake.operators.staging import stage_posts
 from forumlake.plans import answers as P
 from forumlake.plans import inputs
+from forumlake.schemas import POST_FIELDS
 from tests.oracle import assert_same
 
 
@@ -66,3 +71,11 @@ def test_answer_latency_matches_brute_force(spark, data_root):
             (r.median_hours_to_accepted_answer, _pct(g["a"], 0.5)),
         ]:
             assert (have is None and want is None) or abs(have - want) < 1e-6, (k, have, want)
+
+
+def test_latency_of_posts_a_century_apart(spark):
+    rows = [(1, 1, None, dt.datetime(2024, 1, 1), "|a|"), (2, 2, 1, dt.datetime(2132, 1, 1), None)]
+    posts = spark.createDataFrame(rows, "Id bigint, PostTypeId bigint, ParentId bigint, CreationDate timestamp_ntz, Tags string")
+    missing = [F.lit(None).cast(t).alias(n) for n, t in POST_FIELDS if n not in posts.columns]
+    (row,) = answer_latency(stage_posts(posts.select("*", *missing))).collect()
+    assert row.median_hours_to_first_answer == (dt.datetime(2132, 1, 1) - dt.datetime(2024, 1, 1)).days * 24

@@ -300,3 +300,33 @@ def test_losing_writer_leaves_the_committed_rows(spark):
     with pytest.raises(RuntimeError):
         b.commit(0, "writer-b", None, None, 1)
     assert VersionedTable(spark, path).read().count() == 5
+
+
+def test_two_writers_with_one_label_both_load(spark):
+    path = f"{work_dir(spark, 'test_same_label')}/t"
+    first = spark.createDataFrame([(1, _t(0), 1, "first")], SCHEMA)
+    I.incremental_upsert(VersionedTable(spark, path), first, "PostId", "LastActivityDate")
+    a, b = VersionedTable(spark, path), VersionedTable(spark, path)
+    a.commits(), b.commits()  # both start from the same version
+    one = I.incremental_upsert(a, spark.createDataFrame([(2, _t(1), 1, "a")], SCHEMA), "PostId", "LastActivityDate")
+    two = I.incremental_upsert(b, spark.createDataFrame([(3, _t(2), 1, "b")], SCHEMA), "PostId", "LastActivityDate")
+    assert (one.version, two.version) == (1, 2) and two.inserted_rows == 1 and two.rows_after == 3
+    assert sorted(r.PostId for r in VersionedTable(spark, path).read().collect()) == [1, 2, 3]
+
+
+def test_counts_of_a_chain_of_runs(spark):
+    table = VersionedTable(spark, f"{work_dir(spark, 'test_counts')}/t")
+    loader = I.IncrementalLoader(table, cursor="LastActivityDate")
+    loader.full_refresh(spark.createDataFrame([(1, _t(0), 1, "a"), (1, _t(0), 1, "a"), (2, _t(0), 1, "b"), (None, _t(0), 1, "n")], SCHEMA))
+    runs = [[(1, _t(1), 1, "a"), (3, _t(1), 1, "c"), (None, _t(1), 1, "m")], [(3, _t(2), 1, "c"), (4, _t(2), 1, "d")]]
+    reports = [loader.apply(spark.createDataFrame(rows, SCHEMA), str(i)) for i, rows in enumerate(runs)]
+    loader.full_refresh(table.read(), "whole")
+    reports.append(loader.apply(spark.createDataFrame([(4, _t(3), 1, "d")], SCHEMA), "last"))
+    assert [tuple(r.counts) for r in reports] == [(2, 2, 5), (1, 1, 6), (0, 1, 6)]
+
+
+def test_sync_sees_a_change_below_a_millisecond(spark):
+    table = VersionedTable(spark, f"{work_dir(spark, 'test_sync_micros')}/t")
+    I.IncrementalLoader(table, cursor=None).full_refresh(spark.createDataFrame([(1, _t(0), 1, "x"), (2, _t(0), 1, "x")], SCHEMA))
+    dump = spark.createDataFrame([(1, _t(0) + dt.timedelta(microseconds=7), 1, "x"), (2, _t(0), 1, "x")], SCHEMA)
+    assert [tuple(r) for r in I.sync_with_dump(table, dump, "PostId", "dump").collect()] == [(1, "update", 1)]
