@@ -32,6 +32,14 @@ def user_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "user_dump_lines")
 
 
+def user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "user_versions")
+
+
+def post_xml_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table(spark, data_dir, "post_xml_lines")
+
+
 def staged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table staged (tags array, PostId key, post type label)."""
     return stage_posts(posts(spark, data_dir))

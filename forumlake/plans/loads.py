@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlake.operators import incremental as I
@@ -241,20 +241,20 @@ def reduce_user_records(records: DataFrame) -> DataFrame:
     return best.select(*USER_COLUMNS).unionByName(nulls)
 
 
-def users_dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the users table up to date from the users dump files, one row per dumped id."""
-    root = work_dir(spark, "users_upsert")
+def load_user_dumps(spark: SparkSession, data_dir: str, root: str) -> VersionedTable:
+    """A users table with the stored users as version 0 and the users dump files upserted as version 1."""
     dumps = load_dump(inputs.user_dump_lines(spark, data_dir), USER_FIELDS, f"{root}/raw_user_dumps")
-    source = reduce_user_records(dumps.records(spark))
     table = VersionedTable(spark, f"{root}/users")
-    loader = I.IncrementalLoader(table, key="Id", cursor=None)
-    loader.full_refresh(inputs.users(spark, data_dir).select(*USER_COLUMNS), "stored")
-    target = table.read()
-    n = source.count()
-    merged = I.merge_upsert(target, source, "Id", n)
-    table.write_version(merged, 1)
-    table.commit(1, "user_dumps", None, None, None)
-    return table.read()
+    I.IncrementalLoader(table, key="Id", cursor=None).full_refresh(inputs.users(spark, data_dir).select(*USER_COLUMNS), "stored")
+    rows = Observation("user_dumps")
+    table.write_version(reduce_user_records(dumps.records(spark)).observe(rows, F.count(F.lit(1)).alias("rows")), 1)
+    table.commit(1, "user_dumps", None, None, rows.get["rows"], "Id")
+    return table
+
+
+def users_dump_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the users table up to date from the users dump files, one row per dumped id."""
+    return load_user_dumps(spark, data_dir, work_dir(spark, "users_upsert")).read()
 
 
 def dedupe_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from forumlake.plans import inputs
 from forumlake.plans.sqlparts import RAW_POST_LIST, STAGED_CTE, staged_from
 from forumlake.runtime import work_dir
 from forumlake.schemas import STAGED_COLUMNS, USER_COLUMNS
-from forumlake.sources.tables import replace_table
+from forumlake.sources.tables import save_as_table
 
 # --- staging and the tag bridge ---------------------------------------------
 
@@ -53,7 +53,7 @@ FROM pairs GROUP BY tag_exploded
 def gold_top_tags_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tag mart: estimated distinct posts per tag, most popular first."""
     mart = M.tag_post_counts(inputs.staged_posts(spark, data_dir), exact=False)
-    written = replace_table(mart, f"{work_dir(spark, 'marts_top_tags')}/marts_top_tags")
+    written = save_as_table(mart, "marts_top_tags", work_dir(spark, "marts_top_tags"))
     return written.orderBy(F.desc("tags_count"), F.asc("tag_exploded"))
 
 
@@ -360,7 +360,7 @@ GROUP BY Id HAVING sum(n) > 1
 def gold_posts_users_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the one-big-table mart: staged posts with their author's columns."""
     wide = M.posts_users_wide(inputs.staged_posts(spark, data_dir), inputs.users(spark, data_dir))
-    return replace_table(wide, f"{work_dir(spark, 'marts_posts_users')}/marts_posts_users")
+    return save_as_table(wide, "marts_posts_users", work_dir(spark, "marts_posts_users"))
 
 
 _WIDE_POST_COLS = ", ".join(

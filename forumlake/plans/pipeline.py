@@ -11,11 +11,11 @@ from forumlake.operators import incremental as I
 from forumlake.operators import marts as M
 from forumlake.operators.staging import stage_posts
 from forumlake.plans import inputs
-from forumlake.plans.ingest import DumpLoad, load_dump
+from forumlake.plans.ingest import load_dump, publish_raw
 from forumlake.plans.quality import SNAPSHOT_BOUND, validate_posts
 from forumlake.runtime import work_dir
 from forumlake.schemas import POST_FIELDS, STAGED_COLUMNS, USER_FIELDS
-from forumlake.sources.tables import VersionedTable, name_files, path_exists, replace_table, save_as_table
+from forumlake.sources.tables import VersionedTable, name_files, replace_table, save_as_table
 
 
 def refresh(
@@ -44,8 +44,8 @@ def refresh(
     """
     posts_load = load_dump(post_lines, POST_FIELDS, f"{warehouse}/bronze/posts-{run_label}")
     users_load = load_dump(user_lines, USER_FIELDS, f"{warehouse}/bronze/users-{run_label}")
-    raw_posts = _name_raw(spark, posts_load, f"{table_prefix}raw_posts", warehouse)
-    raw_users = _name_raw(spark, users_load, f"{table_prefix}raw_users", warehouse)
+    raw_posts = publish_raw(spark, posts_load, f"{table_prefix}raw_posts")
+    raw_users = publish_raw(spark, users_load, f"{table_prefix}raw_users")
 
     report = replace_table(validate_posts(raw_posts, as_of), f"{warehouse}/quality/posts_report-{run_label}")
     passed = report.agg(F.bool_and("success")).first()[0]
@@ -79,12 +79,6 @@ def refresh(
     )
 
 
-def _name_raw(spark: SparkSession, load: DumpLoad, name: str, warehouse: str) -> DataFrame:
-    if path_exists(spark, load.table_path):
-        return name_files(spark, name, load.table_path, load.columns)
-    return save_as_table(load.table(spark), name, f"{warehouse}/bronze/empty")
-
-
 def named_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all named tables from each month's dumps in turn; returns the posts-and-users mart."""
     month = F.regexp_extract("dump_file", r"\d{4}-\d{2}", 0)

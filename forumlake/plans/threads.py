@@ -8,7 +8,7 @@ from forumlake.operators import threads as T
 from forumlake.plans import inputs
 from forumlake.plans.sqlparts import CURRENT_CTE, TAGS_ARRAY
 from forumlake.runtime import work_dir
-from forumlake.sources.tables import replace_table
+from forumlake.sources.tables import replace_table, save_as_table
 
 
 def _current(spark: SparkSession, data_dir: str, folder: str, columns: list[str]) -> DataFrame:
@@ -21,7 +21,7 @@ def question_answers_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_dir(spark, "question_answers")
     columns = ["PostTypeId", "ParentId", "AcceptedAnswerId", "Title", "Tags", "Score", "CreationDate", "OwnerUserId"]
     threads = T.question_threads(_current(spark, data_dir, folder, columns))
-    return replace_table(threads, f"{folder}/marts_question_answers")
+    return save_as_table(threads, "marts_question_answers", folder)
 
 
 _LINKED = f"""

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["posts", "users", "post_versions", "post_dump_lines", "user_dump_lines"]
+TABLES = ["posts", "users", "post_versions", "post_dump_lines", "user_dump_lines", "user_versions"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
