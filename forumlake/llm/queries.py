@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm import decontaminate, licenses, mixing, repeats, secret_scan, simhash, token_counts, toxicity, urls, vectors
+from forumlake.llm import alignment, decontaminate, licenses, mixing, packing, phrases, repeats, secret_scan, simhash, token_counts, toxicity, urls, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,27 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.taken_words(_table(spark, data_dir, "documents"))
+
+
+def phrases_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.top_collocations(_table(spark, data_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document stands in sequences of 4096 tokens, with a checksum of its ids."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), file)
+    pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(pieces)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens of each document correspond, with a checksum of the groups."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), os.path.join(folder, "byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("groups")
+    scored = alignment.link_strength(aligned, alignment.vocabulary_size(pieces))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
