@@ -162,6 +162,7 @@ def align_tokens(documents: DataFrame, byte_level_file: str, piece_file: str) ->
         side_by_side = aligner(*sent.value)
         return pd.DataFrame([side_by_side.align(t or "") for t in texts], columns=names)
 
+    align = align.asNondeterministic()  # evaluated once, however many of its fields are used
     others = [c for c in documents.columns if c != "text" and c not in names]
     return documents.select(*others, align("text").alias("_aligned")).select(*others, "_aligned.*")
 

@@ -9,16 +9,20 @@ independently, so no task sees more than one group.
 
 from __future__ import annotations
 
+import json
+import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumlake.llm.token_counts import SEPARATORS, chunks
+from forumlake.llm.token_counts import END, SEPARATORS, WORD, byte_signs, chunks
 from forumlake.runtime import work_dir
 
 LENGTH = 4096  # tokens of a sequence
@@ -27,45 +31,73 @@ GROUP = 10_000  # pieces packed together, about
 MAX_KNOWN = 500_000  # words whose ids a worker remembers, at most
 LONG_WORD = 64  # characters from which a word is not remembered
 SLICE = 1 << 18  # characters encoded at once
+# Words of Latin letters that stay letters in lower case, and words of letters, digits and
+# signs without the bar and the angle bracket that special strings begin with.
+LETTERS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]{1,200}").fullmatch
+LATIN = re.compile(r"[!-;=-{}~\u00c0-\u017f]{1,200}").fullmatch
 
 
 class WordIds:
     """Token ids of texts, with the ids of each word between white space remembered.
 
     For a tokenizer that drops white space, a text's ids are those of its
-    words.  New words are encoded together, with a bar between them.
+    words.  New words are encoded together, with a bar between them.  Words
+    of the Latin script, nearly all, take a faster encoder with the same
+    vocabulary; there a NUL stands for the end of a word.
     """
 
     def __init__(self, spec: str) -> None:
         self.tokenizer = Tokenizer.from_str(spec)
         (self.bar,) = self.tokenizer.encode("|", add_special_tokens=False).ids
+        vocab = json.loads(spec)
+        special = {t["content"] for t in vocab["added_tokens"]}
+        codes = {sign: byte for byte, sign in enumerate(byte_signs())}
+        ranks = {}
+        for token, i in vocab["model"]["vocab"].items():
+            if token not in special:
+                ended = token.endswith(END)
+                ranks[bytes(codes[c] for c in token[: -len(END) if ended else None]) + b"\0" * ended] = i
+        self.fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ended = np.zeros(max(ranks.values()) + 1, bool)  # tokens that end a word
+        self.ended[[i for piece, i in ranks.items() if piece[1:].endswith(b"\0")]] = True
         self.known: dict[str, bytes] = {}
 
-    def learn(self, words: list[str]) -> None:
-        plain = [w for w in words if "|" not in w]
+    def learn(self, words: set[str]) -> None:
+        plain = [w for w in words if LETTERS(w)]
         if plain:
-            ids = np.array(self.tokenizer.encode(" | ".join(plain), add_special_tokens=False).ids, "<u4")
-            cuts = np.flatnonzero(ids == self.bar).tolist()
-            raw = ids.tobytes()
-            self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(plain, [0, *[c + 1 for c in cuts]], [*cuts, len(ids)]))
-        for word in set(words).difference(plain):
+            ids = self.fast.encode_to_numpy(unicodedata.normalize("NFC", "\0".join(plain)).lower() + "\0")
+            self.keep(plain, ids, np.flatnonzero(self.ended[ids]) + 1, 0)
+            words = words.difference(plain)
+        latin = [w for w in words if LATIN(w)]
+        if latin:
+            text = unicodedata.normalize("NFC", " | ".join(latin)).lower()
+            ids = self.fast.encode_to_numpy("\0".join(WORD.findall(text)) + "\0")
+            self.keep(latin, ids, np.append(np.flatnonzero(ids == self.bar), len(ids)), 1)
+            words = words.difference(latin)
+        for word in words:
             self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        """Remember the ids of ``words``, which stand in ``ids`` up to ``ends`` with ``gap`` ids between them."""
+        raw, ends = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+        self.known.update(zip(words, [raw[a:b] for a, b in zip([0, *[e + 4 * gap for e in ends]], ends)]))
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian 32-bit numbers."""
-        out = []
-        for part in chunks(text, SLICE):
+        out, known = [], self.known
+        for part in chunks(text, SLICE) if len(text) > SLICE else (text,):
             # str.split() also cuts at a few control characters, the tokenizer does not.
             words = regex.split(r"\s+", part) if any(c in part for c in SEPARATORS) else part.split()
-            if len(self.known) > MAX_KNOWN:
-                self.known.clear()
-            new = list(set(words).difference(self.known))
-            if new:
+            ids = list(map(known.get, words))
+            if None in ids:
+                new = {w for w, i in zip(words, ids) if i is None}
                 self.learn(new)
-            out.append(b"".join(map(self.known.__getitem__, words)))
-            for word in new:
-                if len(word) >= LONG_WORD:
-                    del self.known[word]
+                ids = list(map(known.__getitem__, words))
+                for word in [w for w in new if len(w) >= LONG_WORD]:
+                    del known[word]
+                if len(known) > MAX_KNOWN:
+                    known.clear()
+            out.append(b"".join(ids))
         return b"".join(out)
 
 
@@ -92,6 +124,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
         ids = (encoder.encode(t or "") + end for t in texts)
         return pd.Series([[x[i : i + size] for i in range(0, len(x), size)] for x in ids])
 
+    cut = cut.asNondeterministic()  # else Spark repeats it in a filter on empty arrays
     others = [c for c in documents.columns if c not in ("text", "start", "length", "ids", "doc_tokens")]
     cuts = documents.select(*others, cut("text").alias("_cuts"))
     tokens = F.expr(f"(size(_cuts) - 1L) * {length} + octet_length(element_at(_cuts, -1)) div 4")
