@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forumlake.llm.token_counts import END, SEPARATORS, WORD, byte_signs, chunks
+from forumlake.llm.text import slices
 from forumlake.runtime import work_dir
 
 LENGTH = 4096  # tokens of a sequence
@@ -30,7 +32,7 @@ CLOSING = 2  # token id after each document
 GROUP = 10_000  # pieces packed together, about
 MAX_KNOWN = 500_000  # words whose ids a worker remembers, at most
 LONG_WORD = 64  # characters from which a word is not remembered
-SLICE = 1 << 18  # characters encoded at once
+SLICE = 1 << 20  # characters encoded at once
 # Words of Latin letters that stay letters in lower case, and words of letters, digits and
 # signs without the bar and the angle bracket that special strings begin with.
 LETTERS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]{1,200}").fullmatch
@@ -82,23 +84,26 @@ class WordIds:
         raw, ends = ids.astype("<u4").tobytes(), (4 * ends).tolist()
         self.known.update(zip(words, [raw[a:b] for a, b in zip([0, *[e + 4 * gap for e in ends]], ends)]))
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian 32-bit numbers."""
-        out, known = [], self.known
-        for part in chunks(text, SLICE) if len(text) > SLICE else (text,):
-            # str.split() also cuts at a few control characters, the tokenizer does not.
-            words = regex.split(r"\s+", part) if any(c in part for c in SEPARATORS) else part.split()
-            ids = list(map(known.get, words))
-            if None in ids:
-                new = {w for w, i in zip(words, ids) if i is None}
-                self.learn(new)
-                ids = list(map(known.__getitem__, words))
-                for word in [w for w in new if len(w) >= LONG_WORD]:
-                    del known[word]
-                if len(known) > MAX_KNOWN:
-                    known.clear()
-            out.append(b"".join(ids))
-        return b"".join(out)
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit numbers."""
+        for a, b in slices(np.fromiter(map(len, texts), np.int64, len(texts)), SLICE):
+            if len(texts[a]) > SLICE:
+                yield b"".join(self.encode_slice([part])[0] for part in chunks(texts[a], SLICE))
+            else:
+                yield from self.encode_slice(texts[a:b])
+
+    def encode_slice(self, texts: list[str]) -> list[bytes]:
+        # str.split() also cuts at a few control characters, the tokenizer does not.
+        words = [regex.split(r"\s+", t) if any(c in t for c in SEPARATORS) else t.split() for t in texts]
+        if len(self.known) > MAX_KNOWN:
+            self.known.clear()
+        new = set().union(*words).difference(self.known)
+        if new:
+            self.learn(new)
+        ids = [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
+        for word in [w for w in new if len(w) >= LONG_WORD]:
+            del self.known[word]
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -121,7 +126,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, length: int = LENGTH
     @F.pandas_udf("array<binary>")
     def cut(texts: pd.Series) -> pd.Series:
         encoder = word_ids(sent.value)
-        ids = (encoder.encode(t or "") + end for t in texts)
+        ids = (x + end for x in encoder.encode([t or "" for t in texts]))
         return pd.Series([[x[i : i + size] for i in range(0, len(x), size)] for x in ids])
 
     cut = cut.asNondeterministic()  # else Spark repeats it in a filter on empty arrays

@@ -63,7 +63,7 @@ def test_a_long_text_is_cut_into_slices(spark, monkeypatch):
     with open(file, encoding="utf-8") as f:
         spec = f.read()
     text = "some words, again and again. " * 500
-    whole = packing.WordIds(spec).encode(text)
+    (whole,) = packing.WordIds(spec).encode([text])
     monkeypatch.setattr(packing, "SLICE", 100)
-    assert packing.WordIds(spec).encode(text) == whole
+    assert list(packing.WordIds(spec).encode([text, "", text])) == [whole, b"", whole]
     assert np.frombuffer(whole, "<u4").tolist() == Tokenizer.from_str(spec).encode(text, add_special_tokens=False).ids
