@@ -33,10 +33,10 @@ GROUP = 10_000  # pieces packed together, about
 MAX_KNOWN = 500_000  # words whose ids a worker remembers, at most
 LONG_WORD = 64  # characters from which a word is not remembered
 SLICE = 1 << 20  # characters encoded at once
-# Words of Latin letters that stay letters in lower case, and words of letters, digits and
-# signs without the bar and the angle bracket that special strings begin with.
-LETTERS = re.compile(r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]{1,200}").fullmatch
-LATIN = re.compile(r"[!-;=-{}~\u00c0-\u017f]{1,200}").fullmatch
+# Words of Latin letters that stay letters in lower case, with a NUL between them, and words of
+# letters, digits and signs without the bar and the angle bracket that special strings begin with.
+LETTERS = re.compile(r"[\0A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f]+").fullmatch
+LATIN = re.compile(r"[!-;=-{}~\u00c0-\u017f]+").fullmatch
 
 
 class WordIds:
@@ -65,9 +65,13 @@ class WordIds:
         self.known: dict[str, bytes] = {}
 
     def learn(self, words: set[str]) -> None:
-        plain = [w for w in words if LETTERS(w)]
+        plain = list(filter(str.isalpha, words))
+        text = "\0".join(plain)
+        if not LETTERS(text):
+            plain = [w for w in plain if LETTERS(w)]
+            text = "\0".join(plain)
         if plain:
-            ids = self.fast.encode_to_numpy(unicodedata.normalize("NFC", "\0".join(plain)).lower() + "\0")
+            ids = self.fast.encode_to_numpy(unicodedata.normalize("NFC", text).lower() + "\0")
             self.keep(plain, ids, np.flatnonzero(self.ended[ids]) + 1, 0)
             words = words.difference(plain)
         latin = [w for w in words if LATIN(w)]
@@ -77,7 +81,7 @@ class WordIds:
             self.keep(latin, ids, np.append(np.flatnonzero(ids == self.bar), len(ids)), 1)
             words = words.difference(latin)
         for word in words:
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            self.known[word] = self.spelled_out(word)
 
     def keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
         """Remember the ids of ``words``, which stand in ``ids`` up to ``ends`` with ``gap`` ids between them."""
@@ -98,13 +102,19 @@ class WordIds:
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
         new = set().union(*words).difference(self.known)
-        if new:
-            self.learn(new)
+        long = [w for w in new if len(w) >= LONG_WORD]
+        for word in long:
+            self.known[word] = self.spelled_out(word)
+        if len(new) > len(long):
+            self.learn(new.difference(long))
         ids = [b"".join(map(self.known.__getitem__, of_text)) for of_text in words]
-        for word in [w for w in new if len(w) >= LONG_WORD]:
+        for word in long:
             del self.known[word]
         return ids
 
+    def spelled_out(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=2)
 def word_ids(spec: str) -> WordIds:
