@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from forumlake.runtime import broadcast_if_small, work_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder takes time in the square of such runs; texts with one go to the other encoder.
 LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
-MAX_KNOWN = 300_000  # windows that a worker remembers, at most
+MAX_KNOWN = 200_000  # windows that a worker remembers, at most
 LONG_WINDOW = 256  # bytes of ids from which a window is not remembered
 
 
@@ -36,18 +37,14 @@ class Vocabulary(NamedTuple):
     """Per token id: its bytes, their number, and whether they begin with a space."""
 
     pieces: list[bytes]
+    lengths: list[int]
     sizes: np.ndarray
     spaced: np.ndarray
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> Vocabulary:
-        return cls(pieces, np.array([len(p) for p in pieces]), np.array([p.startswith(b" ") for p in pieces]))
-
-
-class Window(NamedTuple):
-    text: str  # groups, as ids of both sides
-    groups: int
-    links: np.ndarray  # id pairs of overlapping tokens, each as one number
+        lengths = [len(p) for p in pieces]
+        return cls(pieces, lengths, np.array(lengths), np.array([p.startswith(b" ") for p in pieces]))
 
 
 NO_LINKS = np.zeros(0, np.int64)
@@ -70,7 +67,8 @@ class Aligner:
         self.a = Vocabulary.of(pieces)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.b = Vocabulary.of([self.spelled(i) for i in range(self.model.vocab_size())])
-        self.known: dict[tuple[bytes, bytes], Window] = {}
+        # Per window: its groups as text, and the id pairs of overlapping tokens, each as one number.
+        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def spelled(self, i: int) -> bytes:
         """Bytes that a token of B stands for."""
@@ -81,33 +79,40 @@ class Aligner:
         """Ids of both tokenizers; none unless the tokens of both spell the text."""
         spaced = " " + text
         raw = spaced.encode("utf-8")
-        first = self.steady.encode(spaced, add_special_tokens=False).ids if LONG_RUN.search(text) else self.fast.encode_ordinary(spaced)
+        if LONG_RUN.search(text):
+            first = np.array(self.steady.encode(spaced, add_special_tokens=False).ids, np.uint32)
+        else:
+            first = self.fast.encode_to_numpy(spaced)
         second = self.model.encode(text, num_threads=1)
-        for ids, side in ((first, self.a), (second, self.b)):
-            if b"".join(map(side.pieces.__getitem__, ids)) != raw:
-                return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-        return np.array(first, np.uint32), np.array(second, np.uint32)
+        # A byte-level vocabulary changes no byte, so A's tokens spell the text if none is missing.
+        if self.a.sizes[first].sum() != len(raw) or b"".join(map(self.b.pieces.__getitem__, second)) != raw:
+            return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
+        return first, np.array(second, np.uint32)
 
-    def window(self, a: bytes, b: bytes) -> Window:
+    def window(self, first: list[int], second: list[int]) -> tuple[str, bytes]:
         """Groups and links of two id sequences that spell the same bytes."""
-        first, second = np.frombuffer(a, np.uint32).tolist(), np.frombuffer(b, np.uint32).tolist()
-        sizes_a, sizes_b, width = self.a.sizes, self.b.sizes, len(self.b.pieces)
+        width = len(self.b.pieces)
+        if len(first) == 1 or len(second) == 1:  # one group, all linked
+            return f"{','.join(map(str, first))}|{','.join(map(str, second))}", array("q", [a * width + b for a in first for b in second]).tobytes()
+        sizes_a, sizes_b = self.a.lengths, self.b.lengths
         groups, links, from_a, from_b = [], [], 0, 0
         i = j = 0
-        end_a, end_b = int(sizes_a[first[0]]), int(sizes_b[second[0]])
+        ahead = sizes_a[first[0]] - sizes_b[second[0]]  # bytes by which A's current token ends behind B's
         while True:
             links.append(first[i] * width + second[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
+            if ahead == 0:
+                i, j = i + 1, j + 1
                 groups.append(f"{','.join(map(str, first[from_a:i]))}|{','.join(map(str, second[from_b:j]))}")
-                from_a, from_b = i, j
                 if i == len(first):
-                    return Window(";".join(groups), len(groups), np.array(links, np.int64))
-            if step_a:
-                end_a += int(sizes_a[first[i]])
-            if step_b:
-                end_b += int(sizes_b[second[j]])
+                    return ";".join(groups), array("q", links).tobytes()
+                from_a, from_b = i, j
+                ahead = sizes_a[first[i]] - sizes_b[second[j]]
+            elif ahead < 0:
+                i += 1
+                ahead += sizes_a[first[i]]
+            else:
+                j += 1
+                ahead -= sizes_b[second[j]]
 
     def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of A and B, groups, links, the groups as text, and the distinct id pairs with their numbers."""
@@ -121,21 +126,22 @@ class Aligner:
         anchor[anchor] = self.b.spaced[b[at[anchor] + 1]]
         cuts_a = [0, *(4 * np.flatnonzero(anchor) + 4).tolist(), 4 * len(a)]
         cuts_b = [0, *(4 * at[anchor] + 4).tolist(), 4 * len(b)]
-        raw_a, raw_b, known, windows = a.tobytes(), b.tobytes(), self.known, []
+        raw_a, raw_b, known, texts, links = a.tobytes(), b.tobytes(), self.known, [], []
         for i, i1, j, j1 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
             key = raw_a[i:i1], raw_b[j:j1]
             found = known.get(key)
             if found is None:
-                found = self.window(*key)
+                found = self.window(a[i // 4 : i1 // 4].tolist(), b[j // 4 : j1 // 4].tolist())
                 if i1 - i < LONG_WINDOW:
                     known[key] = found
-            windows.append(found)
+            texts.append(found[0])
+            links.append(found[1])
         if len(known) > MAX_KNOWN:
             known.clear()
-        texts, groups, links = zip(*windows)
-        links = np.concatenate(links)
+        groups = int((ends_b[at] == ends_a[:-1]).sum()) + 1
+        links = np.frombuffer(b"".join(links), np.int64)
         pairs, times = np.unique(links, return_counts=True)
-        return len(a), len(b), sum(groups), len(links), ";".join(texts), pairs, times
+        return len(a), len(b), groups, len(links), ";".join(texts), pairs, times
 
 
 @lru_cache(maxsize=1)
