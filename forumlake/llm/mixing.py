@@ -60,36 +60,66 @@ def targets(sizes: list[float], weights: tuple[float, ...] = WEIGHTS, share: flo
     return out
 
 
+def draw_marked(marked: int, others: int, take: int, rng: np.random.Generator) -> int:
+    """How many marked blocks are among ``take`` of all blocks: a hypergeometric draw for any numbers.
+
+    Inverts the distribution within twelve standard deviations of its mean;
+    neighbouring probabilities have a simple ratio, so no factorials are needed.
+    """
+    total = marked + others
+    mean = take * marked / total
+    reach = 12 * (mean * (others / total) * ((total - take) / max(total - 1, 1))) ** 0.5 + 12
+    low, high = max(take - others, 0, int(mean - reach)), min(marked, take, int(mean + reach) + 1)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log(marked - k) + np.log(take - k) - np.log(k + 1) - np.log(others - take + k + 1)
+    likely = np.cumsum(np.concatenate([[0.0], steps]))
+    below = np.cumsum(np.exp(likely - likely.max()))
+    return low + int(np.searchsorted(below, rng.random() * below[-1], "right"))
+
+
+def draw_each(quotas: np.ndarray, take: int, rng: np.random.Generator) -> np.ndarray:
+    """How many blocks of each source are among ``take`` blocks of the shuffled whole."""
+    total = int(quotas.sum())
+    if total < 10**9:
+        return rng.multivariate_hypergeometric(quotas, take)
+    out = np.zeros_like(quotas)  # numpy draws from fewer blocks only; source by source it is the same distribution
+    for i, quota in enumerate(quotas.tolist()):
+        total -= quota
+        out[i] = draw_marked(quota, total, take, rng) if quota and take else 0
+        take -= int(out[i])
+    return out
+
+
 def split(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
     """(shards, sources): blocks of each source in each shard, summing to the quotas."""
     if shards == 1:
         return quotas[None]
-    left, total = shards // 2, int(quotas.sum())
-    take = total * left // shards
-    if total < 10**9:
-        part = rng.multivariate_hypergeometric(quotas, take)
-    else:  # beyond what numpy draws exactly, chance moves a share by under 0.01%
-        part = quotas * left // shards
+    left = shards // 2
+    part = draw_each(quotas, int(quotas.sum()) * left // shards, rng)
     return np.concatenate([split(part, left, rng), split(quotas - part, shards - left, rng)])
 
 
-def block_keys(doc_ids: np.ndarray, sizes: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def block_keys(row_keys: np.ndarray, sizes: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, number in its document, random key, words) of every block."""
     count = -(-sizes // BLOCK)
     row = np.repeat(np.arange(len(sizes)), count)
     number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    key = mix(mix(doc_ids[row].astype(np.int64).view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64))
+    key = mix(mix(row_keys[row].astype(np.int64).view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15) + number.astype(np.uint64))
     return row, number, (mix(key) >> np.uint64(64 - KEY_BITS)).astype(np.int64), np.minimum(sizes[row] - number * BLOCK, BLOCK)
 
 
+# Tells rows apart whose ids are missing or repeated; only rows alike in id and text share it.
+ROW_KEY = "xxhash64(doc_id, text) AS row_key"
+
+
 def sized(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words between white space; 0 for null."""
+    """``doc_id``, ``row_key``, ``source`` and ``size``, the number of words between white space; 0 for null."""
     count = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return documents.select("doc_id", "source", F.coalesce(count, F.lit(0)).cast("long").alias("size"))
+    return documents.select("doc_id", F.expr(ROW_KEY), "source", F.coalesce(count, F.lit(0)).cast("long").alias("size"))
 
 
 def plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: float = MOST, seed: int = 11) -> tuple[Plan, DataFrame]:
-    """Settle targets, quotas and shard ranges for rows of (doc_id, source, size).
+    """Settle targets, quotas and shard ranges for rows of (row_key, source, size).
 
     One row per source reaches the driver, and one per source and shard.
     Also returns the rows with ``source_no``, ``source_size`` and ``target``.
@@ -105,11 +135,11 @@ def plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
 
     def spread(frames):
         for f in frames:
-            row, _, key, size = block_keys(f["doc_id"].fillna(-1).to_numpy(), f["size"].to_numpy(), seed)
+            row, _, key, size = block_keys(f["row_key"].to_numpy(), f["size"].to_numpy(), seed)
             yield pd.DataFrame({"source_no": f["source_no"].to_numpy()[row], "key": key, "words": size})
 
     # Order each source's blocks by key in 1024 ranges of keys, so that a large source is no single task.
-    blocks = rows.select("doc_id", "size", "source_no").mapInPandas(spread, "source_no int, key long, words long")
+    blocks = rows.select("row_key", "size", "source_no").mapInPandas(spread, "source_no int, key long, words long")
     blocks = blocks.withColumn("range", F.expr(f"cast(shiftright(key, {KEY_BITS - 10}) as int)"))
     inside = Window.partitionBy("source_no", "range").orderBy("key")
     ranked = blocks.select("*", F.row_number().over(inside).alias("nth"), F.sum("words").over(inside.rowsBetween(Window.unboundedPreceding, -1)).alias("ahead"))
@@ -143,9 +173,9 @@ def plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
     return Plan(pd.DataFrame(table, columns=["source", "source_no", "source_size", "target"]), limits, seed), rows
 
 
-def draw(doc_ids: np.ndarray, sizes: np.ndarray, sources: np.ndarray, limits: list[np.ndarray], seed: int, passes: int = int(MOST) + 1) -> pd.DataFrame:
+def draw(row_keys: np.ndarray, sizes: np.ndarray, sources: np.ndarray, limits: list[np.ndarray], seed: int, passes: int = int(MOST) + 1) -> pd.DataFrame:
     """The blocks taken of the given documents: row, number, words, shard and place in the shard."""
-    row, number, key, size = block_keys(doc_ids, sizes, seed)
+    row, number, key, size = block_keys(row_keys, sizes, seed)
     out = []
     for turn in range(passes):
         at = key + (turn << KEY_BITS)
@@ -165,7 +195,8 @@ def taken_words(documents: DataFrame) -> DataFrame:
 
     ``taken`` counts the words that the mix takes of the document, repeats
     included: at most twice its size.  Null and empty texts have size 0 and
-    give nothing; a null source is a source of its own.
+    give nothing; a null source is a source of its own.  Ids may be missing or
+    repeated; rows alike in id and text are taken alike.
     """
     spark = documents.sparkSession
     root = work_dir(spark, "mix")
@@ -174,12 +205,12 @@ def taken_words(documents: DataFrame) -> DataFrame:
     sent = spark.sparkContext.broadcast((settled.limits, settled.seed))
 
     @F.pandas_udf("long")
-    def taken(doc_id: pd.Series, size: pd.Series, source: pd.Series) -> pd.Series:
+    def taken(row_key: pd.Series, size: pd.Series, source: pd.Series) -> pd.Series:
         limits, seed = sent.value
-        drawn = draw(doc_id.fillna(-1).to_numpy(), size.to_numpy(), source.to_numpy(), limits, seed)
+        drawn = draw(row_key.to_numpy(), size.to_numpy(), source.to_numpy(), limits, seed)
         return pd.Series(np.bincount(drawn["row"], drawn["words"], len(size)).astype(np.int64))
 
-    return rows.select("doc_id", "size", "source_size", "target", taken("doc_id", "size", "source_no").alias("taken"))
+    return rows.select("doc_id", "size", "source_size", "target", taken("row_key", "size", "source_no").alias("taken"))
 
 
 def mixed_blocks(documents: DataFrame) -> DataFrame:
@@ -196,22 +227,24 @@ def mixed_blocks(documents: DataFrame) -> DataFrame:
 
     def cut(frame: pd.DataFrame) -> pd.DataFrame:
         limits, seed, numbers = sent.value
-        texts, ids, names = list(frame["text"]), frame["doc_id"], frame["source"].to_numpy()
+        texts, ids, names = list(frame["text"]), frame["doc_id"].to_numpy(), frame["source"].to_numpy()
         visible = np.ones(0x10000, np.uint8)
         visible[[0, 0x20, *range(9, 14)]] = 0
         # A NUL belongs to a word, but ends a text in the token arrays.
         t = tokenize([x.replace("\0", "\1") for x in texts], visible)
         size = np.bincount(t.text, minlength=len(texts))
         first = np.cumsum(size) - size
-        drawn = draw(ids.fillna(-1).to_numpy(), size, np.array([numbers[None if pd.isna(s) else s] for s in names]), limits, seed)
+        drawn = draw(frame["row_key"].to_numpy(), size, np.array([numbers[None if pd.isna(s) else s] for s in names]), limits, seed)
         begin = t.starts - t.offsets[t.text]
         parts = []
         for row, number in zip(drawn["row"], drawn["number"]):
             a, b = first[row] + number * BLOCK, first[row] + (number + 1) * BLOCK
             parts.append(texts[row][begin[a] if number else 0 : begin[b] if b < first[row] + size[row] else None])
         row = drawn["row"].to_numpy()
-        return drawn.assign(doc_id=ids.to_numpy()[row], source=names[row], text=parts).rename(columns={"number": "block"})[BLOCKS]
+        return drawn.assign(doc_id=ids[row], source=names[row], text=parts).rename(columns={"number": "block"})[BLOCKS]
 
-    schema = "shard int, place long, doc_id long, source string, block int, text string"
-    blocks = map_texts(documents.select("doc_id", "source", "text"), cut, schema)
+    # Ids pass through pandas as text: a column of whole numbers with gaps would lose digits.
+    schema = "shard int, place long, doc_id string, source string, block int, text string"
+    blocks = map_texts(documents.select(F.col("doc_id").cast("string"), F.expr(ROW_KEY), "source", "text"), cut, schema)
+    blocks = blocks.withColumn("doc_id", F.col("doc_id").cast("long"))
     return blocks.repartition("shard").sortWithinPartitions("shard", "place")
