@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from forumlake.plans.ingest import load_dump, publish_raw
 from forumlake.plans.quality import SNAPSHOT_BOUND, validate_posts
 from forumlake.runtime import work_dir
 from forumlake.schemas import POST_FIELDS, STAGED_COLUMNS, USER_FIELDS
-from forumlake.sources.tables import VersionedTable, name_files, replace_table, save_as_table
+from forumlake.sources.tables import VersionedTable, create_text_once, list_files, name_files, read_text, replace_table, save_as_table
 
 
 def refresh(
@@ -65,6 +68,10 @@ def refresh(
         M.posts_users_wide(staged, raw_users), f"{table_prefix}marts_posts_users", f"{warehouse}/gold/marts_posts_users"
     )
 
+    replaced = {"raw_posts": raw_posts, "raw_users": raw_users, "marts_top_tags": top_tags, "marts_posts_users": wide}
+    copies = {name: posixpath.dirname(table.inputFiles()[0]) for name, table in replaced.items()}
+    create_text_once(spark, f"{warehouse}/copies/{run_label}.json", json.dumps(copies))
+
     rows = [
         ("bronze", "raw_posts", raw_posts.count(), posts_load.rejects(spark).count()),
         ("bronze", "raw_users", raw_users.count(), users_load.rejects(spark).count()),
@@ -79,17 +86,47 @@ def refresh(
     )
 
 
-def named_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all named tables from each month's dumps in turn; returns the posts-and-users mart."""
+def replaced_copies(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stored copies of the named tables in ``warehouse`` that a later refresh has replaced.
+
+    One row per table and refresh (``run_label``) with the copy's rows and its
+    folder.  No name stands for these copies any more, so their owner can
+    remove them once nobody reads them; nothing is removed here.
+    """
+    labels = [n.removesuffix(".json") for n in list_files(spark, f"{warehouse}/copies", ".json")]
+    copies = [(label, json.loads(read_text(spark, f"{warehouse}/copies/{label}.json"))) for label in labels]
+    current = set(copies[-1][1].values()) if copies else set()
+    parts = [spark.createDataFrame([], "table_name string, run_label string, table_rows bigint, location string")]
+    for label, of_run in copies:
+        for name, location in of_run.items():
+            if location not in current:
+                count = spark.read.parquet(location).agg(F.count(F.lit(1)).alias("table_rows"))
+                parts.append(count.select(F.lit(name).alias("table_name"), F.lit(label).alias("run_label"), "table_rows", F.lit(location).alias("location")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def refresh_by_month(spark: SparkSession, data_dir: str) -> str:
+    """Refresh all named tables from each month's dumps in turn; returns the warehouse folder."""
     month = F.regexp_extract("dump_file", r"\d{4}-\d{2}", 0)
     posts, users = inputs.post_dump_lines(spark, data_dir), inputs.user_dump_lines(spark, data_dir)
     names = posts.select(month.alias("month")).union(users.select(month)).distinct()
     warehouse = work_dir(spark, "named_tables")
     for m in sorted(r[0] for r in names.collect()):  # one value per month
         refresh(spark, posts.where(month == m), users.where(month == m), warehouse, run_label=m)
+    return warehouse
+
+
+def named_tables_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts-and-users mart, read by name after a refresh from each month's dumps."""
+    refresh_by_month(spark, data_dir)
     return spark.table("marts_posts_users")
 
 
+def replaced_copies_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the monthly refreshes of the named tables left behind, by the month that wrote it."""
+    return replaced_copies(spark, refresh_by_month(spark, data_dir)).withColumnRenamed("run_label", "month")
+
+
 def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain over the stored dump lines into a fresh warehouse folder."""
     return refresh(

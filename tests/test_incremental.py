@@ -330,3 +330,14 @@ def test_sync_sees_a_change_below_a_millisecond(spark):
     I.IncrementalLoader(table, cursor=None).full_refresh(spark.createDataFrame([(1, _t(0), 1, "x"), (2, _t(0), 1, "x")], SCHEMA))
     dump = spark.createDataFrame([(1, _t(0) + dt.timedelta(microseconds=7), 1, "x"), (2, _t(0), 1, "x")], SCHEMA)
     assert [tuple(r) for r in I.sync_with_dump(table, dump, "PostId", "dump").collect()] == [(1, "update", 1)]
+
+
+def test_replaced_copies_are_listed_and_kept(spark, data_root):
+    data = os.path.join(data_root, "sf0.001")
+    copies = pipeline.replaced_copies_report(spark, data).collect()
+    months = sorted({r[0] for r in inputs.post_dump_lines(spark, data).select(F.substring("dump_file", 7, 7)).distinct().collect()})
+    names = ["marts_posts_users", "marts_top_tags", "raw_posts", "raw_users"]
+    assert sorted((c.table_name, c.month) for c in copies) == [(n, m) for n in names for m in months[:-1]]
+    current = {os.path.dirname(f) for n in names for f in spark.table(n).inputFiles()}
+    for c in copies:
+        assert c.location not in current and spark.read.parquet(c.location).count() == c.table_rows
