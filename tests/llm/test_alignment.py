@@ -42,7 +42,7 @@ def reference(text, files):
 
 def test_alignment_matches_brute_force(spark, files):
     rng = random.Random(8)
-    words = ["the", "Tokenization", "naïve", "\n", "  ", "don't", "12345", "🙂", "语言", "</s>", "<|endoftext|>", "x" * 40, "!!", "▁"[:0] + "a_b"]
+    words = ["the", "Tokenization", "naïve", "\n", "  ", "don't", "12345", "🙂", "语言", "</s>", "<|endoftext|>", "x" * 40, "!!", "a_b"]
     texts = [None, "", " ", "a", "under▁score", "tab\tand\0nul", "é", "y" * 1500, " leading", "trailing  "]
     texts += [rng.choice(["", " "]).join(rng.choice(words) + " " * rng.randint(0, 1) for _ in range(rng.randint(1, 30))) for _ in range(60)]
     texts += texts[10:20]
