@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.operators import marts as M
+from forumlake.operators.overlap import tag_author_overlap as find_author_overlap
 from forumlake.plans import inputs
 from forumlake.plans.sqlparts import RAW_POST_LIST, STAGED_CTE, staged_from
 from forumlake.runtime import work_dir
@@ -326,6 +327,25 @@ FROM pairs JOIN one a ON a.tag = tag_a JOIN one b ON b.tag = tag_b
 JOIN met ON met.tag_a = pairs.tag_a AND met.tag_b = pairs.tag_b
 """
 
+
+def tag_author_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags that share a community: authors that each pair has in common."""
+    return find_author_overlap(inputs.staged_posts(spark, data_dir))
+
+
+# Exact counts, which the estimates equal while no tag has more authors than are kept of it.
+TAG_AUTHOR_OVERLAP_SQL = f"""
+WITH {STAGED_CTE},
+t AS (SELECT DISTINCT unnest(TagsArray) AS tag, OwnerUserId AS author FROM staged WHERE OwnerUserId IS NOT NULL),
+one AS (SELECT tag, count(*) AS n FROM t GROUP BY 1),
+met AS (
+  SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS n FROM t x JOIN t y ON x.author = y.author AND x.tag < y.tag
+  GROUP BY 1, 2 HAVING count(*) >= 10
+)
+SELECT tag_a, tag_b, met.n AS authors_both, a.n + b.n - met.n AS authors_either
+FROM met JOIN one a ON a.tag = tag_a JOIN one b ON b.tag = tag_b
+"""
+
 # --- consistency checks -------------------------------------------------------
 
 

@@ -31,6 +31,7 @@ EXACT = [
     "duplicate_post_ids",
     "author_retention",
     "related_tags",
+    "tag_author_overlap",
 ]
 
 
