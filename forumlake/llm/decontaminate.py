@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.bits import bit_array, is_set
-from forumlake.llm.text import map_texts, mix, rolling, split_unspaced, tokenize, word_table
-from forumlake.runtime import with_row_keys, work_dir
+from forumlake.llm.text import map_texts, mix, rolling, split_unspaced, tokenize, with_row_keys, word_table
+from forumlake.runtime import work_dir
 
 # In any ten words of which eight are equal, at least one mask finds five equal ones.
 MASKS = [(0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 1, 2, 3, 4)]
@@ -83,7 +83,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, log2_bits: int = LOG2
                 rows.append((item, words[a:b].view(np.int64), np.concatenate([v for _, v in own]).view(np.int64), np.concatenate([p for p, _ in own])))
         return pd.DataFrame(rows, columns=["item_id", "item_words", "seeds", "places"])
 
-    map_texts(benchmark.select("item_id", "text"), item_seeds, "item_id long, item_words array<long>, seeds array<long>, places array<int>").withColumn(
+    map_texts(benchmark.select("item_id", "text"), item_seeds, "item_id long, item_words array<long>, seeds array<long>, places array<int>", "item_id").withColumn(
         "item", F.monotonically_increasing_id()
     ).write.parquet(f"{root}/items")
     items = spark.read.parquet(f"{root}/items")
@@ -106,7 +106,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, log2_bits: int = LOG2
             rows.append((ids[own], words[first:last].view(np.int64), value[a:b].view(np.int64), place[a:b] - first))
         return pd.DataFrame(rows, columns=["doc_id", "words", "seeds", "places"])
 
-    map_texts(documents.select("doc_id", "text"), regions, "doc_id long, words array<long>, seeds array<long>, places array<int>").withColumn(
+    map_texts(documents.select("doc_id", "text"), regions, "doc_id long, words array<long>, seeds array<long>, places array<int>", "doc_id").withColumn(
         "region", F.monotonically_increasing_id()
     ).write.parquet(f"{root}/regions")
     found = spark.read.parquet(f"{root}/regions")
@@ -123,7 +123,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, log2_bits: int = LOG2
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that copy no benchmark item, with all their columns."""
+    """The documents that copy no benchmark item, with all their columns.
+
+    Each row is judged by its own text: null and empty texts stay, and so do
+    repeated rows that copy nothing, whatever their ids.
+    """
     rows = with_row_keys(documents, work_dir(documents.sparkSession, "clean"))
     # Rows go by their own keys, as a doc_id may be null or stand in several rows.
     leaks = find_leaks(rows.select(F.col("row").alias("doc_id"), "record.text"), benchmark).select(F.col("doc_id").alias("row")).distinct()

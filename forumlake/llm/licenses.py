@@ -191,11 +191,12 @@ def find_notices(text: str, notices: list[Notice], coverage: float) -> list[tupl
             if len(pairs) >= needed:
                 start, end = tighten(words, pairs)
                 found.append((-len(pairs), -len(pairs) / size, spans[start][0], spans[end][1], notice.name))
-    kept: list[tuple[str, float, int, int]] = []
+    kept: list[tuple[int, int, str, float]] = []  # in the order of the text
     for _, share, start, end, name in sorted(found):
-        if all(end <= a or start >= b for _, _, a, b in kept):
-            kept.append((name, -share, start, end))
-    return sorted(kept, key=lambda k: k[2])
+        at = bisect_left(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, name, -share))
+    return [(name, share, start, end) for start, end, name, share in kept]
 
 
 def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
@@ -210,4 +211,4 @@ def scan_licenses(documents: DataFrame, notices: dict[str, list[str]] | None = N
         rows = [(d, *hit) for d, t in zip(frame["doc_id"], frame["text"]) for hit in find_notices(t, prepared, coverage)]
         return pd.DataFrame(rows, columns=["doc_id", "license", "coverage", "start", "end"])
 
-    return map_texts(documents.select("doc_id", "text"), run, "doc_id long, license string, coverage double, start int, end int")
+    return map_texts(documents.select("doc_id", "text"), run, "doc_id long, license string, coverage double, start int, end int", "doc_id")

@@ -34,6 +34,7 @@ CROWD = 20_000
 MAX_LOG2_BITS = 28
 DOC_LOG2_BITS = 26  # 8 MB to tell documents with repeats from others
 ROWS = 100_000  # pieces sorted at once
+RANGE = 1 << 20  # starts of strings handled at once, so that memory does not grow with one text
 
 
 def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -71,6 +72,16 @@ def pieces(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return key, first, last, core - FLANK
 
 
+def ranges(data: bytes, ends: np.ndarray) -> Iterator[tuple[int, bytes, np.ndarray]]:
+    """(offset, bytes, ends of the texts from there) of ranges that hold every 200-byte string once.
+
+    A piece cut in two at an edge is two pieces with one core, each with
+    the strings that start in it.
+    """
+    for at in range(0, max(len(data) - LENGTH + 1, 1), RANGE):
+        yield at, data[at : at + RANGE + LENGTH - 1], ends - at
+
+
 def repeated(group: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Bit i of each row: its string at start i also occurs in another row of its group.
 
@@ -129,8 +140,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         return b"".join(texts), np.cumsum([len(t) for t in texts])
 
     def cores(frame: pd.DataFrame) -> pd.DataFrame:
-        data, ends = read(frame)
-        return pd.DataFrame({"key": pieces(np.frombuffer(data, np.uint8), ends)[0].view(np.int64)})
+        keys = [pieces(np.frombuffer(data, np.uint8), ends)[0] for _, data, ends in ranges(*read(frame))]
+        return pd.DataFrame({"key": np.concatenate(keys).view(np.int64)})
 
     counts = map_texts(docs, cores, "key long").groupBy("key").count().where("count > 1")
     counts.write.parquet(f"{root}/cores")
@@ -142,7 +153,10 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     crowded = spark.sparkContext.broadcast(bit_array(counts.where(F.col("count") > CROWD).select(slot), log2_bits))
 
     def candidates(frame: pd.DataFrame) -> pd.DataFrame:
-        data, ends = read(frame)
+        rows = frame["row"].to_numpy()
+        return pd.concat([strings(rows, *part) for part in ranges(*read(frame))])
+
+    def strings(rows: np.ndarray, offset: int, data: bytes, ends: np.ndarray) -> pd.DataFrame:
         codes = np.frombuffer(data, np.uint8)
         key, first, last, base = pieces(codes, ends)
         slots = key >> np.uint64(64 - log2_bits)
@@ -162,8 +176,8 @@ def find_repeats(documents: DataFrame) -> DataFrame:
                 "lead": np.concatenate([first - base, none]),
                 "trail": np.concatenate([last - base, none]),
                 "flanks": flanks + [b""] * len(single),
-                "row": frame["row"].to_numpy()[text],
-                "begin": begin - np.concatenate([[0], ends])[text],
+                "row": rows[text],
+                "begin": begin - np.concatenate([[-offset], ends])[text],
             }
         )
 
@@ -190,9 +204,20 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     return starts.groupBy("row").agg(F.collect_set(F.struct("begin", "mask")).alias("starts"))
 
 
+def marked(begin: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    """Starts that the masks mark; bit i stands for the start i places behind ``begin``."""
+    found = []
+    for i in range(0, len(begin), ROWS):
+        at, bit = np.nonzero(mask[i : i + ROWS, None] >> np.arange(STARTS) & 1)
+        found.append(begin[i + at] + bit)
+    return np.concatenate(found)
+
+
 def removed(length: int, starts: np.ndarray) -> np.ndarray:
     """Which bytes of a text of ``length`` bytes lie in a string that begins at one of ``starts``."""
-    edge = np.bincount(starts, minlength=length + 1) - np.bincount(starts + LENGTH, minlength=length + 1)
+    edge = np.zeros(length + LENGTH, np.int8)
+    edge[starts] = 1
+    edge[LENGTH:] -= edge[:-LENGTH].copy()
     return np.cumsum(edge[:length]) > 0
 
 
@@ -211,8 +236,7 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
             data, gone, spans = text.encode("utf-8"), 0, 0
             if starts is not None:
                 begin, mask = np.array([(s["begin"], s["mask"]) for s in starts], np.int64).T
-                at, bit = np.nonzero(mask[:, None] >> np.arange(STARTS) & 1)
-                cut = removed(len(data), begin[at] + bit)
+                cut = removed(len(data), marked(begin, mask))
                 gone, spans = int(cut.sum()), int(cut[0]) + int((np.diff(cut.astype(np.int8)) == 1).sum())
                 out_data = np.frombuffer(data, np.uint8)[~cut].tobytes()
             else:
@@ -240,5 +264,5 @@ def drop_repeats(documents: DataFrame) -> DataFrame:
         F.sha2(text, 256).alias("kept_sha256"),
     )
     joined = docs.where(touched(slot)).join(starts, "row", "left").select("doc_id", "text", "starts")
-    cut = map_texts(joined, clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    cut = map_texts(joined, clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", "doc_id")
     return whole.unionByName(cut)

@@ -10,6 +10,8 @@ of documents.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from typing import NamedTuple
 from zlib import crc32
 
@@ -141,7 +143,7 @@ def _windows(frame: pd.DataFrame) -> pd.DataFrame:
             mixed = ids[a:b].copy()
             mixed[:, 0] |= np.where(states[a:b] > 0, BOTH_CASES, 0)
             rows.append((mixed.ravel(), states[a:b]))
-    return pd.DataFrame(rows, columns=["ids", "states"])
+    return pd.DataFrame([(crc32(x.tobytes()), x, y) for x, y in rows], columns=["key", "ids", "states"])
 
 
 def _sums(scores: np.ndarray, moves: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -264,13 +266,20 @@ def _model_spans(texts: list[str], field: Field) -> list[list[tuple[int, int]]]:
 
 
 def train(documents: DataFrame, max_docs: int = TRAIN_DOCS) -> Field:
-    """Fit the field on at most ``max_docs`` documents in which a pattern may match."""
+    """Fit the field on at most ``max_docs`` documents in which a pattern may match, and four times as many windows."""
     hint = r"(?i)password|passwd|secret|token|api_?key|AKIA[A-Z0-9]{16}|[0-9a-f]{24}"
     docs = documents.select("doc_id", "text")
     chosen = docs.where(F.col("text").rlike(hint)).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    windows = map_texts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), _windows, "ids array<long>, states array<long>").toPandas()
-    order = sorted(range(len(windows)), key=lambda i: crc32(np.asarray(windows["ids"][i]).tobytes()))[: 4 * max_docs]
-    return fit([windows["ids"][i] for i in order], [windows["states"][i] for i in order])
+    windows = map_texts(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), _windows, "key long, ids array<long>, states array<long>")
+    windows = windows.orderBy("key", "ids", "states").limit(4 * max_docs).toPandas()
+    return fit(list(windows["ids"]), list(windows["states"]))
+
+
+def apart(added: list[tuple[int, int]], found: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The spans in ``added`` that overlap none of the pattern spans in ``found``, which are sorted."""
+    starts = [start for start, _, _ in found]
+    reach = [0, *accumulate((end for _, _, end in found), max)]  # of the first spans, how far they go
+    return [(a, b) for a, b in added if reach[bisect_left(starts, b)] <= a]
 
 
 def find_secrets(documents: DataFrame, field: Field) -> DataFrame:
@@ -287,11 +296,11 @@ def find_secrets(documents: DataFrame, field: Field) -> DataFrame:
         out = []
         for text, added in zip(texts, model_spans(texts, sent.value)):
             found = pattern_spans(text)
-            found += [(a, 3, b) for a, b in added if all(b <= start or a >= end for start, _, end in found)]
+            found += [(a, 3, b) for a, b in apart(added, found)]
             out.append([(KINDS[kind], start, end) for start, kind, end in sorted(found)])
         return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "spans": out})
 
-    return map_texts(documents.select("doc_id", "text"), scan, "doc_id long, spans array<struct<kind:string,start:int,end:int>>")
+    return map_texts(documents.select("doc_id", "text"), scan, "doc_id long, spans array<struct<kind:string,start:int,end:int>>", "doc_id")
 
 
 def redact(documents: DataFrame, field: Field, mark: str = "<SECRET>") -> DataFrame:

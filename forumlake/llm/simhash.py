@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.llm.components import connected
-from forumlake.llm.text import map_texts
-from forumlake.runtime import with_row_keys, work_dir
+from forumlake.llm.text import map_texts, with_row_keys
+from forumlake.runtime import work_dir
 
 LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -55,7 +55,8 @@ def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         return frame.drop(columns="text").assign(fingerprint=[fingerprint(t, shingle) for t in frame["text"]])
 
-    return map_texts(documents, run, ", ".join(f"{name} {kind}" for name, kind in [*documents.drop("text").dtypes, ("fingerprint", "long")]))
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*documents.drop("text").dtypes, ("fingerprint", "long")])
+    return map_texts(documents, run, schema, "doc_id")
 
 
 def bit_planes(values: np.ndarray) -> np.ndarray:
@@ -227,7 +228,6 @@ def keep_first(documents: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
     spark = documents.sparkSession
     root = work_dir(spark, "first")
     rows = with_row_keys(documents, f"{root}/rows")
-    # Nulls would turn the ids into floating-point numbers on their way through pandas.
     order = [F.isnull("record.doc_id").alias("unnamed"), F.coalesce("record.doc_id", F.lit(0)).alias("doc_id"), "row"]
     fingerprints(rows.select(*order, "record.text"), shingle).write.parquet(f"{root}/prints")
     firsts = group_firsts(spark.read.parquet(f"{root}/prints"), F.min(F.struct("unnamed", "doc_id", "row")), radius, root)

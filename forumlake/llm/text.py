@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -10,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Characters handled at once, so that a task's arrays stay small whatever
 # the number of rows in an Arrow batch.
@@ -113,8 +115,23 @@ def slices(lengths: np.ndarray, limit: int = SLICE_CHARS) -> Iterator[tuple[int,
         yield begin, len(lengths)
 
 
-def map_texts(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply ``fn`` to slices of rows whose ``text`` is a string, null read as empty."""
+def with_row_keys(df: DataFrame, folder: str) -> DataFrame:
+    """``row``, a number of its own for each row, and ``record``, the row itself.
+
+    They are written to ``folder``, a new shared folder, and read from there,
+    so a task that runs again or a second use of ``df`` cannot renumber them.
+    """
+    df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def map_texts(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str, ids: str | None = None) -> DataFrame:
+    """Apply ``fn`` to slices of rows whose ``text`` is a string, null read as empty.
+
+    ``ids`` names a column of whole numbers that ``fn`` only passes on.  It
+    travels as text: pandas would turn a column with a null into
+    floating-point numbers, which cannot tell large ids apart.
+    """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -122,4 +139,7 @@ def map_texts(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
             for a, b in slices(frame["text"].str.len().to_numpy()):
                 yield fn(frame.iloc[a:b])
 
-    return df.mapInPandas(run, schema)
+    if ids is None:
+        return df.mapInPandas(run, schema)
+    as_text = re.sub(rf"\b{ids} (long|bigint)\b", f"{ids} string", schema)
+    return df.withColumn(ids, F.col(ids).cast("string")).mapInPandas(run, as_text).withColumn(ids, F.col(ids).cast("long"))

@@ -26,6 +26,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+
 LIMIT = 2048
 CHUNK = 1 << 16  # characters that one transducer run reads at most before its next white space
 MAX_KNOWN = 500_000  # words remembered by a worker, at most
+LONG_PIECE = 64  # characters from which a word is not remembered
 MAX_STATES = 250_000
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # str.split() cuts at these, the tokenizer does not
 NEVER = 1 << 60
@@ -161,14 +162,16 @@ class Transducer:
 
 
 class Known(dict):
-    """Tokens of each piece between white space met so far; the transducer runs on new ones only."""
+    """Tokens of each short piece between white space met so far; the transducer runs on new and long ones only."""
 
     def __init__(self, transducer: Transducer) -> None:
         super().__init__()
         self.transducer = transducer
 
     def __missing__(self, piece: str) -> int:
-        n = self[piece] = sum(map(self.transducer.count, WORD.findall(piece)))
+        n = sum(map(self.transducer.count, WORD.findall(piece)))
+        if len(piece) < LONG_PIECE:
+            self[piece] = n
         return n
 
 

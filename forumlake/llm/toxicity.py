@@ -156,12 +156,16 @@ def score(documents: DataFrame, model: Classifier, threshold: float = THRESHOLD)
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "score": predict(list(frame["text"]), sent.value)})
 
-    scored = map_texts(documents.select("doc_id", "text"), run, "doc_id long, score double")
+    scored = map_texts(documents.select("doc_id", "text"), run, "doc_id long, score double", "doc_id")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def drop_toxic(documents: DataFrame, model: Classifier, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns.
+
+    Each row is judged by its text alone; null and empty texts score what a
+    text without any known feature scores, and repeated rows go or stay together.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
