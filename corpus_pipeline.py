@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  All but
-the last return the columns of the documents table.
+the last return the columns of the documents table.  Null texts count as
+empty and stay null, ids may be null or repeated, and an empty table gives
+an empty one.
 """
 
 from __future__ import annotations
@@ -14,18 +16,18 @@ from forumlake.runtime import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that the toxicity classifier rejects."""
+    """Remove documents that the toxicity classifier rejects; repeated rows go or stay together."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
+    """Keep one document of each near-duplicate group; all texts without words are one group."""
     return simhash.keep_first(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents that copy a benchmark item."""
+    """Remove documents that copy a benchmark item, row by row."""
     return decontaminate.drop_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
