@@ -37,16 +37,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/forumlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def with_row_keys(df: DataFrame, folder: str) -> DataFrame:
-    """``row``, a number of its own for each row, and ``record``, the row itself.
-
-    They are written to ``folder``, a new shared folder, and read from there,
-    so a task that runs again or a second use of ``df`` cannot renumber them.
-    """
-    df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("record")).write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def measured_bytes(df: DataFrame) -> int:
     """Bytes of all rows of ``df``, about: texts by their length, other values as eight bytes each."""
     fixed = {"bigint", "int", "double", "boolean", "date", "timestamp", "timestamp_ntz"}
