@@ -30,7 +30,7 @@ from forumlake.runtime import work_dir
 LENGTH = 4096  # tokens of a sequence
 CLOSING = 2  # token id after each document
 GROUP = 10_000  # pieces packed together, about
-MAX_KNOWN = 500_000  # words whose ids a worker remembers, at most
+MAX_KNOWN = 1_000_000  # words whose ids a worker remembers, at most
 LONG_WORD = 64  # characters from which a word is not remembered
 SLICE = 1 << 20  # characters encoded at once
 # Words of Latin letters that stay letters in lower case, with a NUL between them, and words of
