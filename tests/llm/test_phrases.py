@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,14 @@ def test_products_beyond_64_bits_are_exact(spark):
     rows = [("en", 0, "", 10**12), ("en", 1, "x", left), ("en", 1, "y", right), ("en", 2, "x y", a)]
     (row,) = phrases.collocations(spark.createDataFrame(rows, "lang string, words int, phrase string, a long")).collect()
     assert row.score == 10**6 * a * a // (left * right)
+
+
+def test_filter_of_many_sequences_is_small_on_the_driver(spark, tmp_path):
+    words = F.expr("array_join(transform(sequence(0, 999), i -> concat('w', cast(id * 1000 + i as string))), ' ')")
+    texts = spark.range(100).select(words.alias("text"), F.lit("en").alias("lang"))
+    tracemalloc.start()
+    bits, log2_bits, _ = phrases.frequent_filter(texts, 1, str(tmp_path))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert log2_bits == 23
+    assert peak < 8 * bits.nbytes
