@@ -1,39 +1,31 @@
 """Incremental upserts into a table stored by creation month.
 
-For large tables a run should rewrite only what it touches.  The table is
-a :class:`~forumlake.sources.tables.PartitionedVersionedTable` partitioned by
-the calendar month of the creation date.  A run reads only the key and date
-columns of the table to find the rows its increment replaces, reads the
-months concerned (those of the increment and of the replaced rows), merges
-them and writes just those months into its own folder; the commit entry
-points every other month at its existing files.  Runs stay atomic, older
-versions stay readable, and the cost of a run follows the months it
-touches, not the size of the table.
+The table is a :class:`~forumlake.sources.tables.PartitionedVersionedTable`
+partitioned by the calendar month of the creation date.  A run writes its
+increment to the months that it concerns.  Rewriting these months whole in
+every run would copy nearly the entire table each time, as edits reach most
+months of a large one.  So the increments wait beside the months, where
+readers merge them, until :meth:`PartitionedUpsertLoader.fold` rewrites each
+month that changed, once for all runs since the last fold; every other month
+keeps its files.  Runs and folds are atomic and older versions stay readable.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from forumlake.operators.incremental import (
-    DEFAULT_TIE_BREAK,
-    ChangeCounts,
-    IncrementalLoader,
-    PreparedRun,
-    RunReport,
-    merge_upsert,
-    month_key,
-    run_record,
-)
+from forumlake.operators.incremental import DEFAULT_TIE_BREAK, ChangeCounts, IncrementalLoader, PreparedRun, RunReport, month_key, run_record
 from forumlake.runtime import broadcast_if_small
-from forumlake.sources.tables import NULL_PART, PartitionedVersionedTable
+from forumlake.sources.tables import NULL_PART, CommitConflict, PartitionedVersionedTable
 
 PARTITION_COLUMN = "creation_month"
 
 
 class PartitionedUpsertLoader(IncrementalLoader):
-    """Cursor-based upserts that rewrite only the touched creation months."""
+    """Cursor-based upserts that write only to the creation months they touch."""
 
     def __init__(
         self,
@@ -63,47 +55,33 @@ class PartitionedUpsertLoader(IncrementalLoader):
         self.table.commit_parts(version, source, self.cursor, m.get("mark"), rows, {p: version for p in parts})
         return RunReport(self.table, source, None, rows, rows, version, True, ChangeCounts(rows, 0, rows))
 
-    def _increment_path(self, version: int) -> str:
-        return f"{self.table.path}/_staging/{self.table.own_path(version).rsplit('/', 1)[-1]}"
-
-    def _merge_and_write(self, head, version, source, mark, increment, rows_read, rows_past, source_rows, newest) -> PreparedRun:
-        manifest = self.table.manifest(head.version)
-        keys = increment.where(F.col(self.key).isNotNull()).select(self.key, F.lit(True).alias("_replaced"))
-        # One pass over the table's key, cursor and date columns: the replaced
-        # rows, the matched keys, the months holding them (a small set), and
-        # the greatest cursor value that stays.
-        target = self.table.read(head.version)
-        hits = (
-            target.select(self.key, F.col(self.cursor).alias("_cursor"), F.coalesce(self._month(), F.lit(NULL_PART)).alias("_part"))
-            .join(broadcast_if_small(keys, source_rows, self.spark), self.key, "left")
-            .agg(
-                F.count("_replaced").alias("updated"),
-                F.count_distinct(F.when(F.col("_replaced"), F.col(self.key))).alias("matched"),
-                F.collect_set(F.when(F.col("_replaced"), F.col("_part"))).alias("parts"),
-                F.max(F.when(F.col("_replaced").isNull(), F.col("_cursor"))).alias("mark"),
-            )
-            .first()
-        )
-        updated, matched = int(hits["updated"] or 0), int(hits["matched"] or 0)
-        touched = set(hits["parts"] or [])
-        touched |= {r[0] for r in increment.select(F.coalesce(self._month(), F.lit(NULL_PART))).distinct().collect()}
-        affected = self.table.read(head.version, parts={None if p == NULL_PART else p for p in touched})
-        merged = merge_upsert(affected, increment, self.key, source_rows)
-        written = self.table.write_parts(merged, version, self._month())
-        new_manifest = {p: r for p, r in manifest.items() if p not in touched}
-        new_manifest.update({p: version for p in written})
-        rows_after = (head.rows or 0) - updated + source_rows
-        return PreparedRun(
-            version=version,
-            source=source,
-            mark_before=mark,
-            mark_after=max([m for m in (hits["mark"], newest) if m is not None], default=None),
-            rows_read=rows_read,
-            rows_past_cursor=rows_past,
-            rows=rows_after,
-            manifest=new_manifest,
-            known=ChangeCounts(source_rows - matched, updated, rows_after),
-        )
+    def _write_increment(self, rows: DataFrame, version: int) -> None:
+        self.table.write_parts(rows, version, self._month())
 
     def _publish(self, run: PreparedRun) -> None:
-        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows, run.manifest or {}, run_record(run))
+        parts = {p: run.version for p in self.table.written_parts(run.version)}
+        self.table.commit_parts(run.version, run.source, self.cursor, run.mark_after, run.rows, parts, self.key, run_record(run))
+
+    def fold(self) -> set[str]:
+        """Rewrite the months that runs since the last fold touched, and return them.
+
+        These are the months of the runs' rows and those of the rows that
+        they replaced, so no replaced row stays in its old month's files.
+        """
+        while True:
+            head = self.table.latest()
+            whole, later = self.table.chain(head.version)
+            if not later:
+                return set()
+            keys = reduce(DataFrame.unionByName, [self.table.open_run(c.version).select(self.key) for c in later])
+            stored = self.table.open_run(whole.version).select(self.key, F.coalesce(self._month(), F.lit(NULL_PART)).alias("part"))
+            replaced = stored.join(broadcast_if_small(keys, sum(c.rows for c in later), self.spark), self.key, "left_semi")
+            touched = {r["part"] for r in replaced.select("part").distinct().collect()}.union(*(self.table.manifest(c.version) for c in later))
+            version = head.version + 1
+            written = self.table.write_parts(self.table.read_parts(touched), version, self._month())
+            manifest = {p: r for p, r in self.table.manifest(whole.version).items() if p not in touched} | {p: version for p in written}
+            try:
+                self.table.commit_parts(version, None, head.cursor, head.mark, None, manifest)
+                return touched
+            except CommitConflict:
+                self.table.refresh()

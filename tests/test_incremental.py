@@ -146,6 +146,29 @@ def test_partitioned_run_leaves_other_months_untouched(spark):
     assert PARTITION_COLUMN not in loader.read().columns
 
 
+def test_months_are_rewritten_once_for_many_runs(spark):
+    loader = PartitionedUpsertLoader(spark, f"{work_dir(spark, 'test_fold')}/t")
+    schema = "PostId bigint, CreationDate timestamp_ntz, LastActivityDate timestamp_ntz, Score bigint"
+    stored = [(i, dt.datetime(2024, 1 + i % 4, 5), _t(0), 0) for i in range(400)] + [(None, None, _t(0), 0)]
+    loader.full_refresh(spark.createDataFrame(stored, schema))
+    # A post moves from March to June, one of January is edited; others stay.
+    runs = [[(2, dt.datetime(2024, 6, 1), _t(1), 1)], [(4, dt.datetime(2024, 1, 5), _t(2), 1), (None, None, _t(2), 1)], [(2, dt.datetime(2024, 6, 1), _t(3), 2)]]
+    reports = [loader.apply(spark.createDataFrame(rows, schema), str(i)) for i, rows in enumerate(runs)]
+    for version, rows in enumerate(runs, 1):
+        assert spark.read.parquet(loader.table.version_path(version)).count() == len(rows)
+    assert [tuple(r.counts) for r in reports] == [(0, 1, 401), (1, 1, 402), (0, 1, 402)]
+    expected = sorted([r for r in stored if r[0] not in (2, 4)] + [runs[1][0], runs[1][1], runs[2][0]], key=str)
+    assert sorted(map(tuple, loader.read().collect()), key=str) == expected
+    before = loader.table.manifest(0)
+    assert loader.fold() == {"2024-01", "2024-03", "2024-06", "__null__"}
+    assert loader.fold() == set()
+    assert loader.table.manifest() == before | dict.fromkeys(["2024-01", "2024-03", "2024-06", "__null__"], 4)
+    assert 2 not in [r.PostId for r in loader.table.open_run(4, {"2024-03"}).collect()]
+    assert sorted(map(tuple, loader.read().collect()), key=str) == expected
+    assert loader.mark() == _t(3)
+    assert loader.apply(spark.createDataFrame([(4, dt.datetime(2024, 1, 5), _t(4), 3)], schema), "after").updated_rows == 1
+
+
 LOADS = [
     "merge_upsert",
     "upsert_metrics",
