@@ -199,6 +199,7 @@ def collocations(counts: DataFrame, inside: int = INSIDE) -> DataFrame:
     phrase.  Returns ``lang``, ``phrase``, ``a``, ``l``, ``r``, ``n`` (all words of the
     language) and ``score``.
     """
+    # Tables of phrases are joined by merging: broadcast, they would all pass through Spark's driver.
     phrases = counts.where("words > 1")
     total = counts.where("words = 0").select("lang", F.col("a").alias("n"))
     parts = counts.where(F.col("words").between(1, LONGEST - 1))
@@ -210,7 +211,7 @@ def collocations(counts: DataFrame, inside: int = INSIDE) -> DataFrame:
             left, right = F.substring_index("phrase", " ", k), F.substring_index("phrase", " ", k - size)
             for side, text in (("l", left), ("r", right)):
                 known = parts.select("lang", F.col("phrase").alias("part"), F.col("a").alias(f"{side}{k}"))
-                rows = rows.withColumn("part", text).join(known, ["lang", "part"]).drop("part")
+                rows = rows.withColumn("part", text).join(known.hint("merge"), ["lang", "part"]).drop("part")
             # Decimals hold the products exactly where longs would not.
             a, l, r = (f"cast({c} AS decimal(16, 0))" for c in ("a", f"l{k}", f"r{k}"))
             score = F.expr(f"({a} * {a} * 1000000BD) div ({l} * {r})")
@@ -223,7 +224,7 @@ def collocations(counts: DataFrame, inside: int = INSIDE) -> DataFrame:
         spans = [F.array_join(F.slice("w", i + 1, n), " ") for n in range(2, size) for i in range(size - n + 1)]
         longer.append(rows.select("lang", F.explode(F.array(*spans)).alias("phrase"), "a"))
     within = reduce(DataFrame.unionByName, longer).groupBy("lang", "phrase").agg(F.max("a").alias("within"))
-    whole = scored.join(within, ["lang", "phrase"], "left").where(F.col("within").isNull() | (100 * F.col("within") < inside * F.col("a")))
+    whole = scored.join(within.hint("merge"), ["lang", "phrase"], "left").where(F.col("within").isNull() | (100 * F.col("within") < inside * F.col("a")))
     return whole.join(F.broadcast(total), "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 

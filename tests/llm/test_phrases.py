@@ -82,3 +82,12 @@ def test_filter_of_many_sequences_is_small_on_the_driver(spark, tmp_path):
     tracemalloc.stop()
     assert log2_bits == 23
     assert peak < 8 * bits.nbytes
+
+
+def test_no_table_of_phrases_is_broadcast(spark, tmp_path):
+    rows = [("en", 0, "", 99), ("en", 1, "x", 9), ("en", 1, "y", 8), ("en", 2, "x y", 7), ("en", 2, "y x", 6), ("en", 3, "x y x", 5)]
+    spark.createDataFrame(rows, "lang string, words int, phrase string, a long").write.parquet(f"{tmp_path}/counts")
+    ranked = phrases.collocations(spark.read.parquet(f"{tmp_path}/counts"))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1  # the totals: one row per language
+    assert plan.count("SortMergeJoin") == 7
