@@ -1,16 +1,14 @@
 """Alignment of the tokens that two tokenizers make of the same texts.
 
-Both tokenizers read each text whole.  Where tokens of both end at the same
-byte and the next tokens of both begin with a space, the text is cut into
-windows.  Most windows are single words that recur all over the corpus, so
-a worker aligns each pair of id sequences once and remembers the result.
+Both tokenizers read each text whole.  The bytes at which their tokens end
+then say everything: where tokens of both end, a group ends, and between two
+neighbouring ends of either side lies exactly one pair of overlapping tokens.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -29,22 +27,17 @@ from forumlake.runtime import broadcast_if_small, work_dir
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast encoder takes time in the square of such runs; texts with one go to the other encoder.
 LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
-MAX_KNOWN = 200_000  # windows that a worker remembers, at most
-LONG_WINDOW = 256  # bytes of ids from which a window is not remembered
 
 
 class Vocabulary(NamedTuple):
-    """Per token id: its bytes, their number, and whether they begin with a space."""
+    """Per token id: its bytes and their number."""
 
     pieces: list[bytes]
-    lengths: list[int]
     sizes: np.ndarray
-    spaced: np.ndarray
 
     @classmethod
     def of(cls, pieces: list[bytes]) -> Vocabulary:
-        lengths = [len(p) for p in pieces]
-        return cls(pieces, lengths, np.array(lengths), np.array([p.startswith(b" ") for p in pieces]))
+        return cls(pieces, np.array([len(p) for p in pieces]))
 
 
 NO_LINKS = np.zeros(0, np.int64)
@@ -67,8 +60,9 @@ class Aligner:
         self.a = Vocabulary.of(pieces)
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.b = Vocabulary.of([self.spelled(i) for i in range(self.model.vocab_size())])
-        # Per window: its groups as text, and the id pairs of overlapping tokens, each as one number.
-        self.known: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        # Each id as written before another id of its side, at the end of A's side, and at the end of a group.
+        self.ids = max(len(self.a.pieces), len(self.b.pieces))
+        self.written = [f"{i}{sign}" for sign in ",|;" for i in range(self.ids)]
 
     def spelled(self, i: int) -> bytes:
         """Bytes that a token of B stands for."""
@@ -89,30 +83,15 @@ class Aligner:
             return np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         return first, np.array(second, np.uint32)
 
-    def window(self, first: list[int], second: list[int]) -> tuple[str, bytes]:
-        """Groups and links of two id sequences that spell the same bytes."""
-        width = len(self.b.pieces)
-        if len(first) == 1 or len(second) == 1:  # one group, all linked
-            return f"{','.join(map(str, first))}|{','.join(map(str, second))}", array("q", [a * width + b for a in first for b in second]).tobytes()
-        sizes_a, sizes_b = self.a.lengths, self.b.lengths
-        groups, links, from_a, from_b = [], [], 0, 0
-        i = j = 0
-        ahead = sizes_a[first[0]] - sizes_b[second[0]]  # bytes by which A's current token ends behind B's
-        while True:
-            links.append(first[i] * width + second[j])
-            if ahead == 0:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, first[from_a:i]))}|{','.join(map(str, second[from_b:j]))}")
-                if i == len(first):
-                    return ";".join(groups), array("q", links).tobytes()
-                from_a, from_b = i, j
-                ahead = sizes_a[first[i]] - sizes_b[second[j]]
-            elif ahead < 0:
-                i += 1
-                ahead += sizes_a[first[i]]
-            else:
-                j += 1
-                ahead -= sizes_b[second[j]]
+    def groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> str:
+        """The ids of all groups as text, given each group's last token on both sides."""
+        before_b, through_a = np.concatenate([[0], last_b[:-1] + 1]), last_a + 1
+        signs = np.empty(len(a) + len(b), np.int64)
+        for ids, last, others, sign in ((a, last_a, before_b, 1), (b, last_b, through_a, 2)):
+            written = ids.astype(np.int64)
+            written[last] += sign * self.ids
+            signs[np.arange(len(ids)) + np.repeat(others, np.diff(last, prepend=-1))] = written
+        return "".join(map(self.written.__getitem__, signs.tolist()))[:-1]
 
     def align(self, text: str) -> tuple[int, int, int, int, str, np.ndarray, np.ndarray]:
         """Tokens of A and B, groups, links, the groups as text, and the distinct id pairs with their numbers."""
@@ -120,33 +99,21 @@ class Aligner:
         if not len(a):
             return 0, 0, 0, 0, "", NO_LINKS, NO_LINKS
         ends_a, ends_b = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        # Where both end a token and go on with a space: an anchor.
-        at = np.searchsorted(ends_b, ends_a[:-1])
-        anchor = (ends_b[at] == ends_a[:-1]) & self.a.spaced[a[1:]]
-        anchor[anchor] = self.b.spaced[b[at[anchor] + 1]]
-        cuts_a = [0, *(4 * np.flatnonzero(anchor) + 4).tolist(), 4 * len(a)]
-        cuts_b = [0, *(4 * at[anchor] + 4).tolist(), 4 * len(b)]
-        raw_a, raw_b, known, texts, links = a.tobytes(), b.tobytes(), self.known, [], []
-        for i, i1, j, j1 in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            key = raw_a[i:i1], raw_b[j:j1]
-            found = known.get(key)
-            if found is None:
-                found = self.window(a[i // 4 : i1 // 4].tolist(), b[j // 4 : j1 // 4].tolist())
-                if i1 - i < LONG_WINDOW:
-                    known[key] = found
-            texts.append(found[0])
-            links.append(found[1])
-        if len(known) > MAX_KNOWN:
-            known.clear()
-        groups = int((ends_b[at] == ends_a[:-1]).sum()) + 1
-        links = np.frombuffer(b"".join(links), np.int64)
+        at = np.searchsorted(ends_b, ends_a)  # B's token that holds the last byte of each of A's
+        shared = ends_b[at] == ends_a
+        first = np.concatenate([[0], at[:-1] + shared[:-1]])  # and the one that holds its first byte
+        times = at - first + 1
+        total = int(times.sum())
+        linked = np.arange(total) + np.repeat(first - np.cumsum(times) + times, times)
+        links = np.repeat(a.astype(np.int64) * len(self.b.pieces), times) + b[linked]
+        last_a = np.flatnonzero(shared)
         pairs, times = np.unique(links, return_counts=True)
-        return len(a), len(b), groups, len(links), ";".join(texts), pairs, times
+        return len(a), len(b), len(last_a), total, self.groups(a, b, last_a, at[last_a]), pairs, times
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_level: str, model: bytes) -> Aligner:
-    """One aligner per worker process; what it has aligned is kept from task to task."""
+    """One aligner per worker process, kept from task to task."""
     return Aligner(byte_level, model)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -70,3 +71,19 @@ def test_alignment_matches_brute_force(spark, files):
         assert row.count_sum == sum(n * counts[pair] for pair, n in links[i].items())
         assert row.doc_id == (None if i == 3 else 2**60 + i)
     assert alignment.link_strength(alignment.align_tokens(documents.limit(0), *files), width).count() == 0
+
+
+def test_texts_of_new_words_align_faster_than_they_are_encoded(files):
+    with open(files[0], encoding="utf-8") as f, open(files[1], "rb") as g:
+        aligner = alignment.Aligner(f.read(), g.read())
+    rng, shares = random.Random(2), []
+    for _ in range(5):
+        texts = [" ".join("".join(rng.choices("aeioubdklmnrst", k=rng.randint(4, 9))) for _ in range(500)) for _ in range(60)]
+        start = time.process_time()
+        for text in texts:
+            aligner.tokens(text)
+        encoded = time.process_time()
+        for text in texts:
+            aligner.align(text)
+        shares.append((time.process_time() - encoded) / (encoded - start))
+    assert min(shares) < 2, shares  # aligning encodes once more
